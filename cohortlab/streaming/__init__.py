@@ -1,0 +1,7 @@
+"""Streaming.
+
+The jobs of this library are batch jobs over whole tables: readmission labels
+look forward 30 days and the common-concept thresholds need the whole cohort,
+so none of them has an incremental form.  This package is kept for a future
+incremental extract; it holds no operator today.
+"""
