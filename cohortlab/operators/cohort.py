@@ -49,36 +49,54 @@ def encounter_table(unit_stays: DataFrame) -> DataFrame:
     )
 
 
-def next_encounters(encounters: DataFrame) -> DataFrame:
-    """Each encounter with the same person's next encounter by number and its admission time."""
-    base = encounters.select("encounter", "person_id", "hospital_admission_time")
+def person_encounters(unit_stays: DataFrame) -> DataFrame:
+    """Distinct (person, encounter) pairs with the admission time.
+
+    An encounter normally belongs to one person; if the export lists it under
+    two, it takes part in the sequence of each.
+    """
+    return unit_stays.groupBy("person_id", "encounter").agg(
+        F.max("hospital_admission_time").alias("hospital_admission_time")
+    )
+
+
+def next_encounters(unit_stays: DataFrame) -> DataFrame:
+    """Each (person, encounter) with the same person's next encounter by number and its admission."""
     return next_row(
-        base,
+        person_encounters(unit_stays),
         ["person_id"],
         [By("encounter")],
         {"next_encounter": "encounter", "next_admission_time": "hospital_admission_time"},
     )
 
 
-def days_to_next_admission(encounters: DataFrame) -> DataFrame:
-    """Per encounter with a next encounter: that encounter and the whole days between the admissions."""
-    nxt = next_encounters(encounters).where(F.col("next_encounter").isNotNull())
-    return nxt.select(
-        "encounter", "person_id", "next_encounter",
+def days_to_next_admission(unit_stays: DataFrame) -> DataFrame:
+    """Per encounter with a next encounter: that encounter and the whole days between the admissions.
+
+    One row per encounter; an encounter listed under two persons reports the
+    sequence of the smaller person id.
+    """
+    nxt = next_encounters(unit_stays).where(F.col("next_encounter").isNotNull())
+    row = F.struct(
+        "person_id", "next_encounter",
         floor_days_between(F.col("hospital_admission_time"), F.col("next_admission_time")).alias("gap_days"),
     )
+    return nxt.groupBy("encounter").agg(F.min_by(row, F.col("person_id")).alias("_r")).select(
+        "encounter", "_r.person_id", "_r.next_encounter", "_r.gap_days"
+    )
 
 
-def readmission_labels(encounters: DataFrame, window_days: int = 30) -> DataFrame:
+def readmission_labels(unit_stays: DataFrame, window_days: int = 30) -> DataFrame:
     """Encounters whose next encounter (by number) is admitted within `window_days` whole days.
 
     The gap is floored to whole days, so the test is
     admission(next) < admission(this) + (window_days + 1) days; a next encounter
     admitted earlier (negative gap) counts.
     """
-    nxt = next_encounters(encounters)
+    nxt = next_encounters(unit_stays)
     gap = micros_between(F.col("hospital_admission_time"), F.col("next_admission_time"))
-    return nxt.where(gap < F.lit((window_days + 1) * _DAY_MICROS)).select(
+    hits = nxt.where(gap < F.lit((window_days + 1) * _DAY_MICROS))
+    return hits.groupBy("encounter").agg(F.min("person_id").alias("person_id")).select(
         "person_id", "encounter", F.lit(1).alias("readmission")
     )
 

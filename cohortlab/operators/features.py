@@ -155,9 +155,9 @@ def continuous_measurement_cells(stats: DataFrame) -> DataFrame:
 
 
 def cohort_encounters(cohort: DataFrame) -> DataFrame:
-    """(encounter, person_id, hospital_discharge_time), one row per cohort encounter."""
-    return cohort.groupBy("encounter").agg(
-        F.max("person_id").alias("person_id"), F.max("hospital_discharge_time").alias("hospital_discharge_time")
+    """(encounter, person_id, hospital_discharge_time) per cohort encounter and person it is listed under."""
+    return cohort.groupBy("encounter", "person_id").agg(
+        F.max("hospital_discharge_time").alias("hospital_discharge_time")
     )
 
 
@@ -194,7 +194,12 @@ def last_observation_before_discharge(observations: DataFrame, cohort: DataFrame
     scanned = carry_last(
         u, ["person_id", "observation_concept_id"], [By("_t"), By("_kind"), By("_id")], F.col("_obs"), "_latest"
     )
-    return scanned.where((F.col("_kind") == 1) & F.col("_latest").isNotNull()).select(
+    found = scanned.where((F.col("_kind") == 1) & F.col("_latest").isNotNull())
+    # an encounter listed under two persons has one probe per person: keep the latest answer
+    latest = found.groupBy("encounter", "observation_concept_id").agg(
+        F.max_by("_latest", F.struct("_latest.observation_datetime", "_latest.observation_id")).alias("_latest")
+    )
+    return latest.select(
         "encounter", "observation_concept_id",
         F.col("_latest.observation_id").alias("observation_id"),
         F.col("_latest.observation_datetime").alias("observation_datetime"),
@@ -283,7 +288,9 @@ def encounter_info(cohort: DataFrame, planned_visits: DataFrame) -> DataFrame:
         F.max("kdigo").alias("kdigo"),
         F.max("readmission").alias("readmission"),
     )
-    enc = running_sum(enc, ["person_id"], [By("encounter")], {"num_previous_encounters": F.lit(1)}, inclusive=False)
+    pairs = cohort.select("person_id", "encounter").distinct()
+    previous = running_sum(pairs, ["person_id"], [By("encounter")], {"num_previous_encounters": F.lit(1)}, inclusive=False)
+    enc = enc.join(previous, ["person_id", "encounter"], "left")
     planned = (
         planned_visits.where(F.col("visit_occurrence_id").isNotNull())
         .select("visit_occurrence_id", F.lit(True).alias("_planned"))

@@ -46,7 +46,7 @@ def readmission_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def days_to_next_admission(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per encounter: the person's next encounter by number and the whole days between admissions."""
-    return C.days_to_next_admission(_study(spark, tables_dir).encounters)
+    return C.days_to_next_admission(_study(spark, tables_dir).tables.unit_stays)
 
 
 def aki_condition_rows(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,14 +20,18 @@ enc AS (
 )"""
 
 _LABELS = """
+pairs AS (
+  SELECT person_id, encounter, max(hospital_admission_time) AS adm FROM unit_stays GROUP BY person_id, encounter
+),
 nxt AS (
   SELECT encounter, person_id, adm,
          lead(encounter) OVER (PARTITION BY person_id ORDER BY encounter) AS next_encounter,
          lead(adm) OVER (PARTITION BY person_id ORDER BY encounter) AS next_adm
-  FROM enc
+  FROM pairs
 ),
 labels AS (
-  SELECT person_id, encounter, 1 AS readmission FROM nxt WHERE next_adm < adm + INTERVAL 31 DAY
+  SELECT min(person_id) AS person_id, encounter, 1 AS readmission FROM nxt
+  WHERE next_adm < adm + INTERVAL 31 DAY GROUP BY encounter
 )"""
 
 _AKI = """
@@ -79,7 +83,8 @@ SELECT person_id, encounter, readmission FROM labels"""
 DAYS_TO_NEXT_ADMISSION_SQL = f"""WITH {_ENCOUNTERS}, {_LABELS}
 SELECT encounter, person_id, next_encounter,
        CAST(floor((epoch_us(next_adm) - epoch_us(adm)) / 86400000000.0) AS BIGINT) AS gap_days
-FROM nxt WHERE next_encounter IS NOT NULL"""
+FROM (SELECT *, row_number() OVER (PARTITION BY encounter ORDER BY person_id) AS rn
+      FROM nxt WHERE next_encounter IS NOT NULL) WHERE rn = 1"""
 
 AKI_CONDITION_ROWS_SQL = f"""WITH {_AKI}
 SELECT * FROM aki_cond"""
@@ -289,7 +294,7 @@ GROUP BY encounter, measurement_concept_id"""
 
 _LAST_OBS = """
 cohort_enc AS (
-  SELECT encounter, max(person_id) AS person_id, max(hospital_discharge_time) AS dis FROM cohort GROUP BY encounter
+  SELECT encounter, person_id, max(hospital_discharge_time) AS dis FROM cohort GROUP BY encounter, person_id
 ),
 last_obs AS (
   SELECT encounter, observation_concept_id, observation_id, observation_datetime, value_as_number,
@@ -352,3 +357,116 @@ ENCOUNTER_INFO_SQL = f"""{_BASE},{_INFO}
 SELECT encounter, person_id, length_of_stay, num_units, num_previous_encounters, careunit, hospital_admission,
        kdigo, readmission FROM info"""
 
+
+_BLOCKS = """
+cont_stats AS (
+  SELECT encounter, measurement_concept_id AS c,
+         arg_min(value_as_number, (measurement_datetime IS NULL, measurement_datetime, measurement_id)) AS first_v,
+         arg_max(value_as_number, (measurement_datetime IS NULL, measurement_datetime, measurement_id)) AS last_v,
+         avg(value_as_number) AS mean_v, stddev_samp(value_as_number) AS std_v,
+         min(value_as_number) AS min_v, max(value_as_number) AS max_v, CAST(count(*) AS DOUBLE) AS count_v
+  FROM paired_meas WHERE value_as_number IS NOT NULL GROUP BY encounter, measurement_concept_id
+),
+meas_cells AS (
+  SELECT encounter, 'first_' || c AS feature, first_v AS value FROM cont_stats
+  UNION ALL SELECT encounter, 'last_' || c, last_v FROM cont_stats
+  UNION ALL SELECT encounter, 'mean_' || c, mean_v FROM cont_stats
+  UNION ALL SELECT encounter, 'std_' || c, std_v FROM cont_stats WHERE std_v IS NOT NULL
+  UNION ALL SELECT encounter, 'min_' || c, min_v FROM cont_stats
+  UNION ALL SELECT encounter, 'max_' || c, max_v FROM cont_stats
+  UNION ALL SELECT encounter, 'count_' || c, count_v FROM cont_stats
+),
+cat_feat AS (
+  SELECT encounter, 'count_' || measurement_concept_id || '_' || value_as_concept_id AS feature,
+         CAST(n AS DOUBLE) AS value
+  FROM cat_counts WHERE encounter IN (SELECT encounter FROM cat_last)
+  UNION ALL
+  SELECT encounter, 'last_' || measurement_concept_id || '_' || value_as_concept_id, 1.0 FROM cat_last
+),
+cat_grid AS (
+  SELECT e.encounter, f.feature, coalesce(x.value, 0.0) AS value
+  FROM (SELECT DISTINCT encounter FROM cat_feat) e CROSS JOIN (SELECT DISTINCT feature FROM cat_feat) f
+  LEFT JOIN cat_feat x ON x.encounter = e.encounter AND x.feature = f.feature
+),
+cont_cells AS (
+  SELECT encounter, feature, value FROM obs_feat WHERE is_number
+  UNION ALL SELECT * FROM meas_cells
+  UNION ALL SELECT * FROM cat_grid
+),
+scaling AS (
+  SELECT feature, count(value) AS n_present, avg(value) AS mean,
+         CASE WHEN (SELECT count(*) FROM info) > 1
+              THEN sqrt(var_pop(value) * count(value) / ((SELECT count(*) FROM info) - 1)) END AS std
+  FROM cont_cells GROUP BY feature
+),
+cont_block AS (
+  SELECT i.encounter, s.feature, (coalesce(x.value, s.mean) - s.mean) / s.std AS value
+  FROM info i CROSS JOIN (SELECT * FROM scaling WHERE std > 0) s
+  LEFT JOIN cont_cells x ON x.encounter = i.encounter AND x.feature = s.feature
+),
+cat_cells AS (
+  SELECT encounter, feature, value FROM obs_feat WHERE NOT is_number
+  UNION ALL
+  SELECT c.encounter, 'proc_' || p.procedure_concept_id, CAST(count(*) AS DOUBLE)
+  FROM x_proc p JOIN cohort c ON c.visit_occurrence_id = p.visit_occurrence_id GROUP BY ALL
+  UNION ALL
+  SELECT c.encounter, 'cond_' || x.condition_concept_id, CAST(count(*) AS DOUBLE)
+  FROM x_cond x JOIN cohort c ON c.visit_occurrence_id = x.visit_occurrence_id GROUP BY ALL
+),
+cat_block AS (
+  SELECT i.encounter, f.feature, coalesce(x.value, 0.0) AS value
+  FROM info i CROSS JOIN (SELECT DISTINCT feature FROM cat_cells) f
+  LEFT JOIN cat_cells x ON x.encounter = i.encounter AND x.feature = f.feature
+),
+demo_feat AS (
+  SELECT person_id, 'age' AS feature, CAST(year(current_date) - year_of_birth AS DOUBLE) AS value FROM x_demo
+  UNION ALL SELECT person_id, 'race_' || race_concept_id, 1.0 FROM x_demo
+  UNION ALL SELECT person_id, 'eth_' || ethnicity_concept_id, 1.0 FROM x_demo
+  UNION ALL SELECT person_id, 'gender_' || gender_concept_id, 1.0 FROM x_demo
+),
+kept AS (SELECT * FROM info WHERE person_id IN (SELECT person_id FROM demo_feat)),
+long AS (
+  SELECT encounter, person_id, 'readmission' AS feature, CAST(readmission AS DOUBLE) AS value FROM kept
+  UNION ALL SELECT encounter, person_id, 'length_of_stay', length_of_stay FROM kept
+  UNION ALL SELECT encounter, person_id, 'num_units', CAST(num_units AS DOUBLE) FROM kept
+  UNION ALL SELECT encounter, person_id, 'num_previous_encounters', CAST(num_previous_encounters AS DOUBLE) FROM kept
+  UNION ALL SELECT encounter, person_id, 'hospital_admission', CAST(hospital_admission AS DOUBLE) FROM kept
+  UNION ALL SELECT encounter, person_id, 'kdigo', CAST(kdigo AS DOUBLE) FROM kept
+  UNION ALL
+  SELECT k.encounter, k.person_id, 'unit_' || u.careunit, CASE WHEN k.careunit = u.careunit THEN 1.0 ELSE 0.0 END
+  FROM kept k CROSS JOIN (SELECT DISTINCT careunit FROM info WHERE careunit IS NOT NULL) u
+  UNION ALL
+  SELECT k.encounter, k.person_id, f.feature,
+         CASE WHEN f.feature = 'age' THEN d.value ELSE coalesce(d.value, 0.0) END
+  FROM kept k CROSS JOIN (SELECT DISTINCT feature FROM demo_feat) f
+  LEFT JOIN demo_feat d ON d.person_id = k.person_id AND d.feature = f.feature
+  UNION ALL SELECT k.encounter, k.person_id, b.feature, b.value FROM kept k JOIN cont_block b ON b.encounter = k.encounter
+  UNION ALL SELECT k.encounter, k.person_id, b.feature, b.value FROM kept k JOIN cat_block b ON b.encounter = k.encounter
+),
+zstats AS (
+  SELECT feature, avg(value) AS m, stddev_samp(value) AS s FROM long
+  WHERE feature IN ('age', 'length_of_stay', 'num_units') GROUP BY feature
+),
+scaled AS (
+  SELECT l.encounter, l.person_id, l.feature,
+         CASE WHEN z.feature IS NULL THEN l.value
+              WHEN z.s IS NULL OR z.s = 0 THEN NULL ELSE (l.value - z.m) / z.s END AS value
+  FROM long l LEFT JOIN zstats z ON z.feature = l.feature
+),
+matrix AS (
+  SELECT * FROM scaled WHERE feature IN (SELECT feature FROM scaled GROUP BY feature HAVING count(value) > 0)
+)"""
+
+_WITH_BLOCKS = f"{_WITH_EXTRACTS},{_LAST_CAT},{_LAST_OBS},{_INFO},{_BLOCKS}"
+
+FEATURE_SCALING_PARAMETERS_SQL = f"""{_WITH_BLOCKS}
+SELECT feature, n_present, mean, std, coalesce(std > 0, false) AS kept FROM scaling"""
+
+CONTINUOUS_FEATURE_BLOCK_SQL = f"""{_WITH_BLOCKS}
+SELECT encounter, feature, value FROM cont_block"""
+
+CATEGORICAL_FEATURE_BLOCK_SQL = f"""{_WITH_BLOCKS}
+SELECT encounter, feature, value FROM cat_block"""
+
+READMISSION_FEATURE_MATRIX_SQL = f"""{_WITH_BLOCKS}
+SELECT encounter, person_id, feature, value FROM matrix"""

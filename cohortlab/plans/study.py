@@ -67,7 +67,7 @@ class Study:
 
     @cached_property
     def readmission_labels(self) -> DataFrame:
-        return C.readmission_labels(self.encounters, self.settings.readmission_window_days)
+        return C.readmission_labels(self.tables.unit_stays, self.settings.readmission_window_days)
 
     @cached_property
     def aki_condition_rows(self) -> DataFrame:
