@@ -232,3 +232,74 @@ def feature_matrix_wide(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _study(spark, tables_dir).feature_catalog
+
+
+# --- selection ------------------------------------------------------------------------------
+
+
+def univariate_logit_coefficients(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-variable logistic fit of readmission without intercept, per feature."""
+    return _study(spark, tables_dir).univariate_logit
+
+
+def univariate_logit_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Features individually associated with readmission at p <= 0.001."""
+    return _study(spark, tables_dir).univariate_selected
+
+
+def feature_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """|Pearson r| of every pair of univariately selected features."""
+    return _study(spark, tables_dir).correlation_pairs
+
+
+def correlation_prune(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Selected features left after dropping the earlier one of every highly correlated pair."""
+    return _study(spark, tables_dir).pruned
+
+
+def train_test_split(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Seeded, repeatable 80/20 assignment of the feature table's encounters."""
+    return _study(spark, tables_dir).split
+
+
+def forest_importance_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Pruned features with forest importance at least the mean importance."""
+    return _study(spark, tables_dir).forest_selected
+
+
+def top_importance_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 150 pruned features with the largest forest importance, ranked."""
+    return _study(spark, tables_dir).top_importances
+
+
+# --- models ---------------------------------------------------------------------------------
+
+
+def logistic_readmission_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _study(spark, tables_dir).test_scores("logistic")
+
+
+def forest_readmission_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _study(spark, tables_dir).test_scores("forest")
+
+
+def neural_readmission_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _study(spark, tables_dir).test_scores("neural")
+
+
+def roc_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortlab.operators.metrics import roc_auc as f
+
+    return f(_study(spark, tables_dir).all_test_scores)
+
+
+def roc_curve_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortlab.operators.metrics import roc_curve as f
+
+    return f(_study(spark, tables_dir).all_test_scores)
+
+
+def training_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from cohortlab.operators.metrics import accuracy as f
+
+    return f(_study(spark, tables_dir).all_train_scores)

@@ -470,3 +470,10 @@ SELECT encounter, feature, value FROM cat_block"""
 
 READMISSION_FEATURE_MATRIX_SQL = f"""{_WITH_BLOCKS}
 SELECT encounter, person_id, feature, value FROM matrix"""
+
+COHORT_EXTRACT_TABLES_SQL = f"""{_WITH_EXTRACTS}
+SELECT 'observations' AS extract, count(*) AS rows FROM x_obs
+UNION ALL SELECT 'measurements', count(*) FROM x_meas
+UNION ALL SELECT 'procedures', count(*) FROM x_proc
+UNION ALL SELECT 'conditions', count(*) FROM x_cond
+UNION ALL SELECT 'demographics', count(*) FROM x_demo"""

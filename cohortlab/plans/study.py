@@ -21,6 +21,8 @@ from cohortlab.operators import assemble as A
 from cohortlab.operators import cohort as C
 from cohortlab.operators import concepts as K
 from cohortlab.operators import features as Fe
+from cohortlab.operators import models as M
+from cohortlab.operators import selection as S
 from cohortlab.sources.files import read_stage, run_dir, stage_done, write_table
 from cohortlab.sources.tables import Tables
 
@@ -249,3 +251,130 @@ class Study:
         )
         present = self.feature_matrix.select("feature").distinct().where(F.col("feature") != "readmission")
         return parts.join(present, "feature", "left_semi").dropDuplicates(["feature"])
+
+    # --- selection ---------------------------------------------------------------------------
+
+    @cached_property
+    def univariate_logit(self) -> DataFrame:
+        return self.stage(
+            "univariate_logit", lambda: S.univariate_logit(self.feature_matrix, self.settings.univariate_p_value)
+        )
+
+    @cached_property
+    def univariate_selected(self) -> DataFrame:
+        return self.univariate_logit.where(F.col("kept")).select("feature")
+
+    @cached_property
+    def correlation_pairs(self) -> DataFrame:
+        return self.stage(
+            "correlation_pairs",
+            lambda: S.correlation_matrix(self.feature_matrix, A.feature_list(self.univariate_selected)),
+        )
+
+    @cached_property
+    def pruned(self) -> DataFrame:
+        return self.stage(
+            "pruned_features",
+            lambda: S.correlation_prune(
+                self.univariate_selected, self.correlation_pairs, self.settings.correlation_threshold
+            ),
+        )
+
+    @cached_property
+    def split(self) -> DataFrame:
+        s = self.settings
+        return self.stage("split", lambda: M.train_test_split(self.feature_matrix, s.test_share, s.seed))
+
+    def vectors(self, features: list[str], name: str) -> DataFrame:
+        """Stage `name`: (encounter, label, features, is_test) over the given features."""
+        return self.stage(
+            name, lambda: S.to_vectors(self.feature_matrix, features).join(self.split, "encounter")
+        )
+
+    @cached_property
+    def pruned_names(self) -> list[str]:
+        return A.feature_list(self.pruned)
+
+    @cached_property
+    def importance_forest(self):
+        names = self.pruned_names
+        if not names:
+            return None
+        data = self.vectors(names, "pruned_vectors").where(~F.col("is_test"))
+        return M.forest(self.settings.forest_trees, self.settings.seed).fit(data)
+
+    @cached_property
+    def importances(self) -> DataFrame:
+        names = self.pruned_names
+        rows = M.importances(self.importance_forest, names) if names else []
+        return self.spark.createDataFrame(rows, "feature string, importance double")
+
+    @cached_property
+    def forest_selected(self) -> DataFrame:
+        names = self.pruned_names
+        if not names:
+            return self.importances
+        return self.stage(
+            "selected_features", lambda: self.importances.where(F.col("importance") >= F.lit(1.0 / len(names)))
+        )
+
+    @cached_property
+    def top_importances(self) -> DataFrame:
+        from pyspark.sql import Window
+
+        w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
+        # one row per pruned feature: a feature-sized table, not a data-sized one
+        return self.importances.select(F.row_number().over(w).alias("rank"), "feature", "importance").where(
+            F.col("rank") <= self.settings.top_k_importances
+        )
+
+    @cached_property
+    def selected_names(self) -> list[str]:
+        return A.feature_list(self.forest_selected)
+
+    # --- models ------------------------------------------------------------------------------
+
+    @cached_property
+    def model_data(self) -> DataFrame:
+        return self.vectors(self.selected_names, "model_vectors")
+
+    @cached_property
+    def train_data(self) -> DataFrame:
+        return self.model_data.where(~F.col("is_test"))
+
+    @cached_property
+    def test_data(self) -> DataFrame:
+        return self.model_data.where(F.col("is_test"))
+
+    @cached_property
+    def fitted(self) -> dict:
+        s = self.settings
+        n_train = self.train_data.count()
+        est = {
+            "logistic": M.logistic(n_train, s.logistic_c),
+            "forest": M.forest(s.forest_trees, s.seed),
+            "neural": M.neural(len(self.selected_names), s.neural_hidden, s.neural_epochs, s.seed),
+        }
+        return {name: e.fit(self.train_data) for name, e in est.items()}
+
+    def test_scores(self, model: str) -> DataFrame:
+        return M.score(self.fitted[model], self.test_data)
+
+    def train_scores(self, model: str) -> DataFrame:
+        return M.score(self.fitted[model], self.train_data)
+
+    @cached_property
+    def all_test_scores(self) -> DataFrame:
+        out = None
+        for m in M.MODELS:
+            part = self.test_scores(m).select(F.lit(m).alias("model"), "encounter", "label", "score")
+            out = part if out is None else out.unionByName(part)
+        return self.stage("test_scores", lambda: out)
+
+    @cached_property
+    def all_train_scores(self) -> DataFrame:
+        out = None
+        for m in M.MODELS:
+            part = self.train_scores(m).select(F.lit(m).alias("model"), "encounter", "label", "score")
+            out = part if out is None else out.unionByName(part)
+        return out
