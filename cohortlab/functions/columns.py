@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_EPOCH_NTZ = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
 _MICROS_PER_DAY = 86_400_000_000
 _MICROS_PER_HOUR = 3_600_000_000.0
 
@@ -20,7 +19,8 @@ def utc_clock(ts: Column) -> Column:
     Computed from the instant itself, so the result does not depend on the
     session time zone (a plain cast to TIMESTAMP_NTZ would).
     """
-    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), _EPOCH_NTZ)
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(ts), epoch)
 
 
 def nan_to_null(x: Column) -> Column:
