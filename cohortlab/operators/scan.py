@@ -25,6 +25,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -72,6 +73,15 @@ def _keys_equal(keys: list[str]) -> Column:
     return cond
 
 
+def _materialize(df: DataFrame) -> DataFrame:
+    """Checkpoint `df` to the work folder in one pass (cached first, so the
+    checkpoint write does not recompute it) and release the cache."""
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
+
+
 def _blocked(df: DataFrame, keys: list[str], order: list[By], blocks: int | None) -> DataFrame:
     sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [o.sort() for o in order]
     n = _n_blocks(df, blocks)
@@ -104,7 +114,8 @@ def carry_last(
             "_scan_excl": F.last(v, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
             "_scan_rn": F.row_number().over(w),
         }
-    ).checkpoint(eager=True)
+    )
+    local = _materialize(local)
 
     tails = local.groupBy(*keys, _BLK).agg(F.max_by("_scan_incl", "_scan_rn").alias("_scan_tail"))
     wb = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
@@ -132,9 +143,9 @@ def running_sum(
     blocked = _blocked(df.withColumns(tmp), keys, order, blocks)
     w = Window.partitionBy(*keys, _BLK).orderBy(*[o.sort() for o in order])
     frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    local = blocked.withColumns(
-        {f"_scan_l{i}": F.coalesce(F.sum(t).over(frame), F.lit(0)) for i, t in enumerate(tmp)}
-    ).checkpoint(eager=True)
+    local = _materialize(
+        blocked.withColumns({f"_scan_l{i}": F.coalesce(F.sum(t).over(frame), F.lit(0)) for i, t in enumerate(tmp)})
+    )
 
     totals = local.groupBy(*keys, _BLK).agg(
         *[F.coalesce(F.sum(t), F.lit(0)).alias(f"_scan_t{i}") for i, t in enumerate(tmp)]
