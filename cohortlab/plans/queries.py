@@ -303,3 +303,8 @@ def training_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     from cohortlab.operators.metrics import accuracy as f
 
     return f(_study(spark, tables_dir).all_train_scores)
+
+
+def forward_feature_select(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Greedy forward selection of pruned features for an L2 logistic model by 5-fold accuracy."""
+    return _study(spark, tables_dir).forward_selected

@@ -378,3 +378,13 @@ class Study:
             part = self.train_scores(m).select(F.lit(m).alias("model"), "encounter", "label", "score")
             out = part if out is None else out.unionByName(part)
         return out
+
+    @cached_property
+    def forward_selected(self) -> DataFrame:
+        from cohortlab.operators.forward import forward_select
+
+        s = self.settings
+        return self.stage(
+            "forward_selected",
+            lambda: forward_select(self.feature_matrix, self.pruned_names, s.logistic_c, s.forward_folds, s.seed),
+        )

@@ -63,3 +63,43 @@ def test_split_is_repeatable_and_near_share(spark):
     share = a.agg(F.avg(F.col("is_test").cast("double"))).collect()[0][0]
     assert abs(share - 0.2) < 0.01
     assert a.count() == 20000
+
+
+def test_forward_selection_first_step_matches_brute_force(spark):
+    from pyspark.ml.classification import LogisticRegression
+
+    from cohortlab.operators.forward import forward_select
+
+    rnd = random.Random(5)
+    cells = []
+    for e in range(300):
+        xs = {f: rnd.gauss(0, 1) for f in ("a", "b", "c", "d")}
+        z = 1.5 * xs["b"] - 0.8 * xs["d"]
+        y = 1.0 if rnd.random() < 1 / (1 + pow(2.718281828, -z)) else 0.0
+        cells += [(e, f, v) for f, v in xs.items()] + [(e, "readmission", y)]
+    m = spark.createDataFrame(cells, "encounter long, feature string, value double")
+    steps = forward_select(m, ["a", "b", "c", "d"], 1.0, 5, 9)
+    got = [r["feature"] for r in steps.orderBy("step").collect()]
+    assert len(got) == 2 and len(set(got)) == 2
+
+    vec = S.to_vectors(m, ["a", "b", "c", "d"]).withColumn(
+        "fold", F.pmod(F.xxhash64(F.col("encounter"), F.lit(10)), F.lit(5)).cast("int")
+    )
+    from pyspark.ml.feature import VectorSlicer
+
+    best, best_acc = None, -1.0
+    for i, f in enumerate(["a", "b", "c", "d"]):
+        one = VectorSlicer(inputCol="features", outputCol="x1", indices=[i]).transform(vec)
+        accs = []
+        for k in range(5):
+            train, test = one.where(F.col("fold") != k), one.where(F.col("fold") == k)
+            lr = LogisticRegression(
+                featuresCol="x1", labelCol="label", regParam=1.0 / train.count(), standardization=False,
+                maxIter=500, tol=1e-12,
+            ).fit(train)
+            pred = lr.transform(test)
+            accs.append(pred.where(F.col("prediction") == F.col("label")).count() / test.count())
+        acc = sum(accs) / len(accs)
+        if acc > best_acc:
+            best, best_acc = f, acc
+    assert got[0] == best
