@@ -22,7 +22,7 @@ deviations, so the deviation over all N encounters is sqrt(M2 / (N - 1)).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -44,13 +44,9 @@ def grid(encounters: DataFrame, features: list[str], extra: tuple[str, ...] = ()
     return encounters.select("encounter", *extra, F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
 
 
-def _count_rows(df: DataFrame) -> DataFrame:
-    return df.agg(F.count(F.lit(1)).alias("_n")).withColumn("_one", F.lit(1))
-
-
-def _with_total(df: DataFrame, total: DataFrame) -> DataFrame:
-    # the total is a one-row table: broadcasting it is bounded by construction
-    return df.withColumn("_one", F.lit(1)).join(F.broadcast(total), "_one").drop("_one")
+def _count_rows(df: DataFrame) -> Column:
+    """Row count of `df` as a scalar subquery (computed once, no join)."""
+    return df.agg(F.count(F.lit(1))).scalar()
 
 
 # --- continuous block ------------------------------------------------------------------------
@@ -78,13 +74,12 @@ def continuous_cells(obs_features: DataFrame, meas_cells: DataFrame, cat_meas_fe
 
 def scaling_parameters(cells: DataFrame, encounters: DataFrame) -> DataFrame:
     """Per feature with a present cell: n_present, mean, deviation after mean-filling, kept."""
-    total = _count_rows(encounters.select("encounter").distinct())
     per = cells.groupBy("feature").agg(
         F.count("value").alias("n_present"),
         F.avg("value").alias("mean"),
         (F.var_pop("value") * F.count("value")).alias("_m2"),
     ).where(F.col("n_present") > 0)
-    j = _with_total(per, total)
+    j = per.withColumn("_n", _count_rows(encounters.select("encounter").distinct()))
     std = F.when(F.col("_n") > 1, F.sqrt(F.col("_m2") / (F.col("_n") - F.lit(1)).cast("double")))
     return j.select(
         "feature", F.col("n_present").cast("bigint").alias("n_present"), "mean", std.alias("std"),

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.functions.columns import nan_to_null
@@ -58,9 +58,10 @@ def qualifying_rows(domain: Domain, rows: DataFrame, cohort: DataFrame) -> DataF
     return rows.join(cohort_visits(cohort), "visit_occurrence_id", "left_semi")
 
 
-def _denominator(domain: Domain, cohort: DataFrame) -> DataFrame:
+def _denominator(domain: Domain, cohort: DataFrame) -> Column:
+    """Number of cohort persons or visits, as a scalar subquery (computed once, no join)."""
     ids = cohort_persons(cohort) if domain.unit == "person_id" else cohort_visits(cohort)
-    return ids.agg(F.count(F.lit(1)).alias("_denominator")).withColumn("_one", F.lit(1))
+    return ids.agg(F.count(F.lit(1))).scalar()
 
 
 def concept_prevalence(domain: Domain, rows: DataFrame, cohort: DataFrame, approximate: float | None = None) -> DataFrame:
@@ -75,12 +76,10 @@ def concept_prevalence(domain: Domain, rows: DataFrame, cohort: DataFrame, appro
         counted = q.groupBy(domain.concept).agg(F.approx_count_distinct(domain.unit, approximate).alias("units"))
     else:
         counted = q.distinct().groupBy(domain.concept).agg(F.count(F.lit(1)).alias("units"))
-    # one-row denominator: broadcasting it is bounded by construction
-    den = F.broadcast(_denominator(domain, cohort))
-    return counted.withColumn("_one", F.lit(1)).join(den, "_one").select(
+    return counted.select(
         F.col(domain.concept).cast("bigint").alias(domain.concept),
         F.col("units").cast("bigint").alias("units"),
-        (F.col("units") / F.col("_denominator")).alias("frequency"),
+        (F.col("units") / _denominator(domain, cohort)).alias("frequency"),
     )
 
 

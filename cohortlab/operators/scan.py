@@ -7,18 +7,22 @@ along a ROC curve.  A plain window partitioned by the key sends each key to a
 single task, so one patient (or one model's score list) holding a third of
 the rows would serialise the job.
 
-The scans here split the data into ordered blocks instead:
+The scans here first count the rows per key (one partial aggregation) and
+collect the keys holding more than `hot_rows` rows — at most
+rows / `hot_rows` keys, so the list is bounded.  Ordinary keys take a plain
+window (one shuffle).  The rows of hot keys are split into ordered blocks:
 
-1. range-partition by (key, order) — a hot key is cut into several
+1. range-partition by (key, order) into enough blocks for about
+   `BLOCK_ROWS` rows each (from the counted total) — a hot key is cut into
    consecutive blocks, each block is one task;
 2. scan each (key, block) locally with a window;
 3. reduce each (key, block) to one carry value (its last non-null value or
-   its total) — a table with about one row per key;
+   its total) — a table with about one row per block;
 4. combine the carries of earlier blocks of the same key (a window over at
    most `blocks` rows per key) and join them back.
 
-The locally scanned data is checkpointed once, so the block numbers seen by
-steps 3 and 4 are those of step 2 even if a task is re-run.
+The locally scanned blocks are checkpointed once, so the block numbers seen
+by steps 3 and 4 are those of step 2 even if a task is re-run.
 """
 
 from __future__ import annotations
@@ -33,6 +37,11 @@ from cohortlab.sources.files import work_dir
 
 _BLK = "_scan_blk"
 
+# a key with more rows than this is split into ordered blocks
+HOT_KEY_ROWS = 1_000_000
+# target rows per block of the hot keys' rows; the block count follows their total
+BLOCK_ROWS = 4_000_000
+
 
 @dataclass(frozen=True)
 class By:
@@ -88,20 +97,7 @@ def _blocked(df: DataFrame, keys: list[str], order: list[By], blocks: int | None
     return df.repartitionByRange(n, *sort_cols).withColumn(_BLK, F.spark_partition_id())
 
 
-def carry_last(
-    df: DataFrame,
-    keys: list[str],
-    order: list[By],
-    value: Column,
-    out: str,
-    inclusive: bool = True,
-    blocks: int | None = None,
-) -> DataFrame:
-    """Add column `out`: the last non-NULL `value` among the rows of the same
-    `keys` that come before this row in `order` (this row included when
-    `inclusive`).  Rows of equal order are scanned in an unspecified order, so
-    callers make `order` total where it matters.
-    """
+def _carry_last_blocked(df, keys, order, value, out, inclusive, blocks):
     work_dir(df.sparkSession)
     v = "_scan_v"
     blocked = _blocked(df.withColumn(v, value), keys, order, blocks)
@@ -126,18 +122,7 @@ def carry_last(
     return joined.select(*df.columns, F.coalesce(F.col(own), F.col("_scan_in")).alias(out))
 
 
-def running_sum(
-    df: DataFrame,
-    keys: list[str],
-    order: list[By],
-    values: dict[str, Column],
-    inclusive: bool = True,
-    blocks: int | None = None,
-) -> DataFrame:
-    """Add one column per entry of `values`: the sum of that expression over
-    the rows of the same `keys` before this row in `order` (this row included
-    when `inclusive`).  NULL terms count as 0.
-    """
+def _running_sum_blocked(df, keys, order, values, inclusive, blocks):
     work_dir(df.sparkSession)
     tmp = {f"_scan_v{i}": c for i, c in enumerate(values.values())}
     blocked = _blocked(df.withColumns(tmp), keys, order, blocks)
@@ -162,12 +147,107 @@ def running_sum(
     return joined.select(*df.columns, *outs)
 
 
+def _frame(inclusive: bool):
+    return (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
+
+
+def _carry_last_plain(df, keys, order, value, out, inclusive):
+    w = Window.partitionBy(*keys).orderBy(*[o.sort() for o in order]).rowsBetween(*_frame(inclusive))
+    return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
+
+
+def _running_sum_plain(df, keys, order, values, inclusive):
+    w = Window.partitionBy(*keys).orderBy(*[o.sort() for o in order]).rowsBetween(*_frame(inclusive))
+    return df.withColumns({name: F.coalesce(F.sum(c).over(w), F.lit(0)) for name, c in values.items()})
+
+
+def _hot_blocks(df: DataFrame, hot_total: int, blocks: int | None) -> int:
+    """Blocks for the hot keys' rows: as asked, else enough for about BLOCK_ROWS rows each."""
+    if blocks:
+        return blocks
+    return max(_n_blocks(df, None), -(-hot_total // BLOCK_ROWS))
+
+
+def _split_hot(df: DataFrame, keys: list[str], hot_rows: int):
+    """(hot rows, other rows, hot row total) of `df`; hot rows is None when no key
+    exceeds `hot_rows`, other rows is None when every key is to be blocked."""
+    if hot_rows <= 0:
+        return df, None, None
+    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_scan_n")).where(F.col("_scan_n") > hot_rows)
+    hot = counts.collect()  # at most rows / hot_rows keys
+    if not hot:
+        return None, df, 0
+    total = sum(r["_scan_n"] for r in hot)
+    key_rows = [tuple(r[k] for k in keys) for r in hot]
+    hot_keys = df.sparkSession.createDataFrame(key_rows, df.select(*keys).schema).select(
+        *[F.col(k).alias(f"_scan_h{i}") for i, k in enumerate(keys)]
+    )
+    cond = None
+    for i, k in enumerate(keys):
+        c = F.col(k).eqNullSafe(F.col(f"_scan_h{i}"))
+        cond = c if cond is None else cond & c
+    # the hot-key list is bounded by rows / hot_rows, so broadcasting it is safe
+    hk = F.broadcast(hot_keys)
+    return df.join(hk, cond, "left_semi"), df.join(hk, cond, "left_anti"), total
+
+
+def carry_last(
+    df: DataFrame,
+    keys: list[str],
+    order: list[By],
+    value: Column,
+    out: str,
+    inclusive: bool = True,
+    blocks: int | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Add column `out`: the last non-NULL `value` among the rows of the same
+    `keys` that come before this row in `order` (this row included when
+    `inclusive`).  Rows of equal order are scanned in an unspecified order, so
+    callers make `order` total where it matters.  Keys with more than
+    `hot_rows` rows are scanned in ordered blocks (0: every key).
+    """
+    hot, cold, hot_total = _split_hot(df, keys, hot_rows)
+    parts = []
+    if cold is not None:
+        parts.append(_carry_last_plain(cold, keys, order, value, out, inclusive))
+    if hot is not None:
+        n = blocks if hot_total is None else _hot_blocks(df, hot_total, blocks)
+        parts.append(_carry_last_blocked(hot, keys, order, value, out, inclusive, n))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
+def running_sum(
+    df: DataFrame,
+    keys: list[str],
+    order: list[By],
+    values: dict[str, Column],
+    inclusive: bool = True,
+    blocks: int | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """Add one column per entry of `values`: the sum of that expression over
+    the rows of the same `keys` before this row in `order` (this row included
+    when `inclusive`).  NULL terms count as 0.  Keys with more than `hot_rows`
+    rows are scanned in ordered blocks (0: every key).
+    """
+    hot, cold, hot_total = _split_hot(df, keys, hot_rows)
+    parts = []
+    if cold is not None:
+        parts.append(_running_sum_plain(cold, keys, order, values, inclusive))
+    if hot is not None:
+        n = blocks if hot_total is None else _hot_blocks(df, hot_total, blocks)
+        parts.append(_running_sum_blocked(hot, keys, order, values, inclusive, n))
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+
 def next_row(
     df: DataFrame,
     keys: list[str],
     order: list[By],
     cols: dict[str, str],
     blocks: int | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add the columns of the next row of the same `keys` in `order`
     (`cols` maps new name -> source column); NULL for the last row.
@@ -175,7 +255,8 @@ def next_row(
     """
     packed = F.struct(*[F.col(src).alias(dst) for dst, src in cols.items()])
     scanned = carry_last(
-        df, keys, [o.reversed() for o in order], packed, "_scan_next", inclusive=False, blocks=blocks
+        df, keys, [o.reversed() for o in order], packed, "_scan_next", inclusive=False, blocks=blocks,
+        hot_rows=hot_rows,
     )
     return scanned.select(*df.columns, *[F.col("_scan_next")[dst].alias(dst) for dst in cols])
 
@@ -188,6 +269,7 @@ def first_event_at_or_after(
     event_time: str,
     out: str,
     blocks: int | None = None,
+    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """For every probe row, the earliest `event_time` of `events` with the same
     `key` that is at or after the probe's `probe_time` (NULL if none).
@@ -209,6 +291,6 @@ def first_event_at_or_after(
     # scan from late to early; at equal time the event comes first so it counts
     scanned = carry_last(
         u, ["_k"], [By("_t", ascending=False, nulls_first=True), By("_kind")], F.col("_ev"), out,
-        inclusive=True, blocks=blocks,
+        inclusive=True, blocks=blocks, hot_rows=hot_rows,
     )
     return scanned.where(F.col("_kind") == 1).select("_probe.*", out)

@@ -322,11 +322,10 @@ class Study:
     def top_importances(self) -> DataFrame:
         from pyspark.sql import Window
 
-        w = Window.orderBy(F.col("importance").desc(), F.col("feature").asc())
-        # one row per pruned feature: a feature-sized table, not a data-sized one
-        return self.importances.select(F.row_number().over(w).alias("rank"), "feature", "importance").where(
-            F.col("rank") <= self.settings.top_k_importances
-        )
+        order = [F.col("importance").desc(), F.col("feature").asc()]
+        # distributed top-k first; the rank is numbered over the k kept rows only
+        top = self.importances.orderBy(*order).limit(self.settings.top_k_importances)
+        return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "feature", "importance")
 
     @cached_property
     def selected_names(self) -> list[str]:

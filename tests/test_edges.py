@@ -121,13 +121,14 @@ def test_last_observation_before_discharge(spark, tmp_tables):
     assert feats == {"last_901": 3.0, "last_904_77": 1.0}
 
 
-@pytest.mark.parametrize("blocks", [1, 3, 7])
-def test_scans_split_a_hot_key(spark, blocks):
+@pytest.mark.parametrize("blocks,hot_rows", [(1, 0), (3, 0), (7, 0), (4, 100), (4, 10_000)])
+def test_scans_split_a_hot_key(spark, blocks, hot_rows):
     rows = [(1 if i % 3 else 2, i, float(i) if i % 4 else None) for i in range(200)]
     df = spark.createDataFrame(rows, "k long, t long, v double")
-    got = carry_last(df, ["k"], [By("t")], F.col("v"), "last_v", blocks=blocks)
-    got_ex = carry_last(df, ["k"], [By("t")], F.col("v"), "prev_v", inclusive=False, blocks=blocks)
-    sums = running_sum(df, ["k"], [By("t")], {"n_before": F.lit(1), "s": F.col("v")}, inclusive=False, blocks=blocks)
+    opts = {"blocks": blocks, "hot_rows": hot_rows}
+    got = carry_last(df, ["k"], [By("t")], F.col("v"), "last_v", **opts)
+    got_ex = carry_last(df, ["k"], [By("t")], F.col("v"), "prev_v", inclusive=False, **opts)
+    sums = running_sum(df, ["k"], [By("t")], {"n_before": F.lit(1), "s": F.col("v")}, inclusive=False, **opts)
     w = Window.partitionBy("k").orderBy("t")
     want = df.select(
         "k", "t",
