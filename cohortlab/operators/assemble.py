@@ -198,7 +198,26 @@ def block_catalog(cells: DataFrame, block: str) -> DataFrame:
     ).dropDuplicates(["feature"])
 
 
+def indexed_wide(long: DataFrame, keys: list[str], features: list[str], value: str = "value") -> DataFrame:
+    """Pivot (keys..., feature, value) rows to one row per key with a column `_f<i>` for
+    the i-th name of `features` (NULL where the cell is absent).
+
+    The pivot runs on the feature's position, not its name: names that differ only in
+    letter case (care units spelled "Medical ICU" and "MEDICAL ICU") are different
+    features, but Spark resolves column names without regard to case.  The position
+    table is the feature list the caller already holds, so broadcasting it is bounded.
+    """
+    n = len(features)
+    if n == 0:
+        return long.select(*keys).distinct()
+    index = long.sparkSession.createDataFrame(list(enumerate(features)), "_fi int, feature string")
+    cells = long.join(F.broadcast(index), "feature").select(*keys, "_fi", value)
+    pivoted = cells.groupBy(*keys).pivot("_fi", list(range(n))).agg(F.first(value))
+    return pivoted.select(*keys, *[F.col(f"`{i}`").alias(f"_f{i}") for i in range(n)])
+
+
 def wide(matrix: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """One row per encounter and one column per feature (explicit pivot values)."""
+    """One row per encounter and one column per feature, named as the feature."""
     names = features if features is not None else feature_list(matrix)
-    return matrix.groupBy("encounter", "person_id").pivot("feature", names).agg(F.first("value"))
+    keys = ["encounter", "person_id"]
+    return indexed_wide(matrix, keys, names).select(*keys, *[F.col(f"_f{i}").alias(f) for i, f in enumerate(names)])

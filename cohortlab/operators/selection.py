@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlab.operators.assemble import indexed_wide
 from cohortlab.sources.files import run_dir, write_table
 
 LABEL = "readmission"
@@ -138,14 +139,12 @@ def univariate_logit(
 
 
 def to_vectors(matrix: DataFrame, features: list[str], out: str = "features") -> DataFrame:
-    """(encounter, label, <out> vector) over the named features (explicit pivot values)."""
-    wide = matrix.where(F.col("feature").isin(features + [LABEL])).groupBy("encounter").pivot(
-        "feature", features + [LABEL]
-    ).agg(F.first("value"))
-    # pivoted column names may hold characters VectorAssembler cannot address
-    safe = {f: f"_f{i}" for i, f in enumerate(features)}
-    wide = wide.select("encounter", F.col(LABEL).cast("double").alias("label"), *[F.col(f"`{f}`").alias(s) for f, s in safe.items()])
-    return VectorAssembler(inputCols=list(safe.values()), outputCol=out, handleInvalid="keep").transform(wide).select(
+    """(encounter, label, <out> vector) over the named features, in their order."""
+    cols = features + [LABEL]
+    wide = indexed_wide(matrix.where(F.col("feature").isin(cols)), ["encounter"], cols)
+    wide = wide.withColumn("label", F.col(f"_f{len(features)}").cast("double"))
+    inputs = [f"_f{i}" for i in range(len(features))]
+    return VectorAssembler(inputCols=inputs, outputCol=out, handleInvalid="keep").transform(wide).select(
         "encounter", "label", out
     )
 

@@ -19,6 +19,7 @@ from cohortlab.config import DEFAULT, Settings
 from cohortlab.operators import cohort as C
 from cohortlab.operators import metrics as Me
 from cohortlab.operators import models as M
+from cohortlab.operators.assemble import indexed_wide
 from cohortlab.operators.selection import LABEL
 from cohortlab.plans.study import Study
 from cohortlab.sources.files import read_csv, read_stage, run_dir, write_csv, write_table
@@ -118,12 +119,11 @@ def export_features_labels(spark: SparkSession, tables_dir: str, out_dir: str |
 def _vectors_from_export(x: DataFrame, y: DataFrame, features: list[str]) -> DataFrame:
     from pyspark.ml.feature import VectorAssembler
 
-    wide = x.groupBy("encounter").pivot("feature", features).agg(F.first("value"))
-    safe = {f: f"_f{i}" for i, f in enumerate(features)}
-    wide = wide.select("encounter", *[F.col(f"`{f}`").alias(s) for f, s in safe.items()]).join(
+    wide = indexed_wide(x, ["encounter"], features).join(
         y.select("encounter", F.col("readmission").cast("double").alias("label")), "encounter"
     )
-    return VectorAssembler(inputCols=list(safe.values()), outputCol="features", handleInvalid="keep").transform(
+    inputs = [f"_f{i}" for i in range(len(features))]
+    return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep").transform(
         wide
     ).select("encounter", "label", "features")
 

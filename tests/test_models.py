@@ -103,3 +103,24 @@ def test_forward_selection_first_step_matches_brute_force(spark):
         if acc > best_acc:
             best, best_acc = f, acc
     assert got[0] == best
+
+
+def test_features_differing_only_in_case_stay_apart(spark):
+    # care units spelled with different letter case are different one-hot features
+    names = ["unit_MEDICAL ICU", "unit_Medical ICU", "unit_medical icu"]
+    cells = []
+    for e in range(6):
+        for i, f in enumerate(names):
+            cells.append((e, 10 + e, f, 1.0 if e % 3 == i else 0.0))
+        cells.append((e, 10 + e, "readmission", float(e % 2)))
+    m = spark.createDataFrame(cells, "encounter long, person_id long, feature string, value double")
+    vec = {r["encounter"]: (r["label"], list(r["features"])) for r in S.to_vectors(m, names).collect()}
+    assert vec == {e: (float(e % 2), [1.0 if e % 3 == i else 0.0 for i in range(3)]) for e in range(6)}
+    assert len(S.correlation_matrix(m, names).collect()) == 3
+
+    from cohortlab.operators.assemble import wide
+
+    w = wide(m, names)
+    assert w.columns == ["encounter", "person_id", *names]
+    got = {tuple(r) for r in w.collect()}
+    assert got == {(e, 10 + e, *[1.0 if e % 3 == i else 0.0 for i in range(3)]) for e in range(6)}
