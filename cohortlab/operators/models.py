@@ -16,6 +16,7 @@ partitions); only the fitted parameters live on the driver.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.classification import (
     LogisticRegression,
     MultilayerPerceptronClassifier,
@@ -59,6 +60,28 @@ def neural(n_features: int, hidden: tuple[int, ...] = (100, 1000), epochs: int =
     )
 
 
+def training_input(train: DataFrame) -> DataFrame:
+    """`train` spread over at least one partition per core and persisted for the
+    fits' repeated passes (an L-BFGS iteration or a tree level each scan the whole
+    input).  A small staged table reads back as one file and would otherwise train
+    in a single task; a large one already has enough partitions and is not moved.
+    Rows are hashed by encounter and sorted within partitions, so the forest's
+    per-partition bootstrap sees the same rows in the same order on every run."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores, "encounter").sortWithinPartitions("encounter")
+    return train.persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def fit_all(estimators: dict, train: DataFrame) -> dict:
+    """Fit every estimator of `estimators` (name -> estimator) on one persisted copy of `train`."""
+    data = training_input(train)
+    try:
+        return {name: e.fit(data) for name, e in estimators.items()}
+    finally:
+        data.unpersist()
+
+
 def score(model, data: DataFrame) -> DataFrame:
     """(encounter, label, score): the predicted probability of readmission."""
     out = model.transform(data)

@@ -148,8 +148,7 @@ def readmission_model_training(
         "neural": M.neural(len(features), s.neural_hidden, s.neural_epochs, s.seed),
     }
     scores = None
-    for name, e in est.items():
-        model = e.fit(train)
+    for name, model in M.fit_all(est, train).items():
         model.write().overwrite().save(f"{out}/model_{name}")
         part = M.score(model, test).select(F.lit(name).alias("model"), "encounter", "label", "score")
         scores = part if scores is None else scores.unionByName(part)

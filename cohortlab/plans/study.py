@@ -301,7 +301,7 @@ class Study:
         if not names:
             return None
         data = self.vectors(names, "pruned_vectors").where(~F.col("is_test"))
-        return M.forest(self.settings.forest_trees, self.settings.seed).fit(data)
+        return M.fit_all({"forest": M.forest(self.settings.forest_trees, self.settings.seed)}, data)["forest"]
 
     @cached_property
     def importances(self) -> DataFrame:
@@ -354,7 +354,7 @@ class Study:
             "forest": M.forest(s.forest_trees, s.seed),
             "neural": M.neural(len(self.selected_names), s.neural_hidden, s.neural_epochs, s.seed),
         }
-        return {name: e.fit(self.train_data) for name, e in est.items()}
+        return M.fit_all(est, self.train_data)
 
     def test_scores(self, model: str) -> DataFrame:
         return M.score(self.fitted[model], self.test_data)
