@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import math
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation
 from pyspark.sql import DataFrame
@@ -87,7 +88,7 @@ def univariate_logit(
         nonzero = write_table(
             cells.where(x != 0).join(F.broadcast(ok_df), "feature", "left_semi").select("feature", "x", "y"),
             run_dir(spark, "univariate"),
-        )
+        ).persist(StorageLevel.MEMORY_AND_DISK)  # every Newton pass rescans it; the written copy backs it
         last_ll = {f: -math.inf for f in ok}
         prev_beta = dict(beta)
         active = set(ok)
@@ -124,6 +125,7 @@ def univariate_logit(
                 if abs(step) <= tol * (1.0 + abs(beta[f])):
                     beta[f] = prev_beta[f]
                     active.discard(f)
+        nonzero.unpersist()
 
     rows = []
     for f, good in sorted(status.items()):
