@@ -23,9 +23,9 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from cohortlab.sources.files import run_dir, write_table
 
@@ -33,13 +33,14 @@ BLOCK_BYTES = 4 << 20
 #: Parts of the key space for each shuffle partition; a part has to fit into a task's memory.
 PARTS_PER_PARTITION = 4
 
-_SENT = "part long, block long, size long, keys binary, orders binary, again binary, text binary"
+_SENT = "part long, block long, size long, keys binary, orders binary, again binary, lengths binary, text binary"
 _ANSWERS = "block long, name string, part long, bits binary"
 
 
 class Block(NamedTuple):
-    """Documents of a block in order of id: ids (null last resorts to the least) and texts."""
+    """Documents of a block in order of id: all columns, ids, ids as numbers (null is the least) and texts."""
 
+    rows: pa.Table
     ids: pa.Array
     order: np.ndarray
     texts: pa.Array
@@ -48,7 +49,7 @@ class Block(NamedTuple):
 class Asked(Exception):
     """Questions of a block that have no answers yet."""
 
-    def __init__(self, keys: np.ndarray, columns: dict[str, np.ndarray], text: tuple[np.ndarray, bytes] | None):
+    def __init__(self, keys: np.ndarray, columns: dict[str, np.ndarray], text: tuple[np.ndarray, np.ndarray] | None):
         super().__init__("asked")
         self.keys, self.columns, self.text = keys, columns, text
 
@@ -57,7 +58,7 @@ Work = Callable[[Block, Callable], pa.RecordBatch]
 
 
 def pack(docs: DataFrame, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Write (doc_id, text) of `docs` as compressed blocks to `path`; rows: block, data."""
+    """Write the rows of `docs` as compressed blocks to `path`; columns: block, data."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, made, waiting, size = TaskContext.get().partitionId(), 0, [], 0
@@ -76,7 +77,7 @@ def pack(docs: DataFrame, path: str, block_bytes: int = BLOCK_BYTES) -> DataFram
         if waiting:
             yield _packed(waiting, (task << 32) + made)
 
-    rows = docs.select("doc_id", "text").mapInArrow(blocks, "block long, data binary")
+    rows = docs.mapInArrow(blocks, "block long, data binary")
     return write_table(rows, path)
 
 
@@ -87,7 +88,7 @@ def _offsets(texts: pa.Array) -> np.ndarray:
 
 def _packed(batches: list[pa.RecordBatch], block: int) -> pa.RecordBatch:
     table = pa.Table.from_batches(batches).combine_chunks()
-    table = table.take(pa.compute.sort_indices(table, [("doc_id", "ascending")], null_placement="at_start"))
+    table = table.take(pc.sort_indices(table, [("doc_id", "ascending")], null_placement="at_start"))
     sink = pa.BufferOutputStream()
     with pa.ipc.new_stream(sink, table.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
         writer.write_table(table)
@@ -99,8 +100,8 @@ def _unpacked(data: bytes) -> Block:
     table = pa.ipc.open_stream(data).read_all().combine_chunks()
     ids = table.column("doc_id").combine_chunks()
     least = pa.scalar(-(1 << 63), pa.int64())
-    order = pa.compute.fill_null(ids.cast(pa.int64()), least).to_numpy(zero_copy_only=False)
-    return Block(ids, order, table.column("text").combine_chunks())
+    order = pc.fill_null(ids.cast(pa.int64()), least).to_numpy(zero_copy_only=False)
+    return Block(table, ids, order, table.column("text").combine_chunks())
 
 
 def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -155,8 +156,8 @@ def _asker(answers: pa.Table | None, parts: int) -> Callable:
     for row in answers.to_pylist() if answers is not None else []:
         known.setdefault(row["name"], {})[row["part"]] = row["bits"]
 
-    def ask(name: str, keys: np.ndarray, sizes: np.ndarray | None = None, text=None, final=False, **columns) -> np.ndarray:
-        """Bits for `keys` (distinct, ascending), or for each key as many as `sizes` says.
+    def ask(name: str, keys: np.ndarray, sizes: np.ndarray | None = None, text=None, **columns) -> np.ndarray:
+        """A bit for each of `keys` (ascending), or as many as `sizes` says.
 
         columns: `again` (the block has the key more than once), `orders` (where it
         has it first); `text`: offsets and bytes that go along.
@@ -190,7 +191,7 @@ def _asking(work: Work, parts: int) -> Callable:
 
 
 def _record(asked: Asked, part: np.ndarray, block: int, a: int, b: int) -> dict:
-    out = {"part": int(part[a]), "block": block, "size": int(b - a), "keys": None, "orders": None, "again": None, "text": None}
+    out = {"part": int(part[a]), "block": block, "size": int(b - a), "keys": None, "orders": None, "again": None}
     # Without orders only repetition is asked; there the lower half of a key, within its part, tells enough.
     whole = "orders" in asked.columns or asked.text is not None
     out["keys"] = (asked.keys[a:b] if whole else asked.keys[a:b].astype(np.uint32)).tobytes()
@@ -201,9 +202,8 @@ def _record(asked: Asked, part: np.ndarray, block: int, a: int, b: int) -> dict:
     if asked.text is not None:
         offsets, data = asked.text
         own = offsets[a : b + 1]
-        out["orders"] = np.diff(own).astype(np.int32).tobytes()
+        out["lengths"] = np.diff(own).astype(np.int32).tobytes()
         out["text"] = pa.compress(data[own[0] : own[-1]], codec="zstd", asbytes=True)
-        out["again"] = asked.columns["starts"][a:b].astype(np.int32).tobytes()
     return out
 
 
@@ -233,14 +233,19 @@ def split_rows(sent: pa.Table, values: np.ndarray) -> list[np.ndarray]:
     return np.split(values, np.cumsum(sent.column("size").to_numpy())[:-1])
 
 
+def seen_again(sent: pa.Table) -> np.ndarray:
+    """For each key, whether its block alone has it more than once."""
+    sizes = sent.column("size").to_pylist()
+    bits = [np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=n) for x, n in zip(sent.column("again"), sizes)]
+    return np.concatenate(bits).astype(bool)
+
+
 def is_repeated(sent: pa.Table) -> list[np.ndarray]:
     """Whether a key stands in two places, in one block or in several."""
     keys = joined_column(sent, "keys", np.uint32)
-    sizes = sent.column("size").to_numpy()
-    again = np.concatenate([np.unpackbits(np.frombuffer(x.as_py(), np.uint8), count=n) for x, n in zip(sent.column("again"), sizes)])
+    out = seen_again(sent)
     order = np.argsort(keys, kind="stable")
     same = keys[order[1:]] == keys[order[:-1]]
-    out = again.astype(bool)
     out[order[1:][same]] = True
     out[order[:-1][same]] = True
     return split_rows(sent, out)

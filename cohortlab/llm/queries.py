@@ -11,7 +11,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortlab.llm import byte_bpe, contamination, edit_fingerprint, language, repeated_passages, secret_scan, sharding
+from cohortlab.llm import (
+    byte_bpe,
+    contamination,
+    edit_fingerprint,
+    language,
+    line_dedup,
+    repeated_bytes,
+    repeated_passages,
+    secret_scan,
+    set_join,
+    sharding,
+)
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -63,3 +74,19 @@ def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Words of every document that remain after removing passages that stand earlier."""
     return repeated_passages.remove_repeated_passages(_documents(spark, tables_dir))
+
+
+def document_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bytes of every document that remain after removing strings that stand elsewhere too."""
+    return repeated_bytes.remove_repeated_bytes(_documents(spark, tables_dir))
+
+
+def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near copies of every document."""
+    return set_join.group_similar(_documents(spark, tables_dir))
+
+
+def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that stand earlier, exactly or but for one word."""
+    cleaned = line_dedup.remove_repeated_lines(_documents(spark, tables_dir))
+    return cleaned.select("doc_id", "n_lines", "n_repeated", "n_near", "text")

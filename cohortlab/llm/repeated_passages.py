@@ -102,7 +102,7 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     """
     key = docs.schema["doc_id"].dataType.simpleString()
     return solve(
-        docs,
+        docs.select("doc_id", "text"),
         _digest,
         {"5 words": is_repeated, "10 words": is_repeated, "20 words": is_first},
         f"doc_id {key}, n_words long, n_removed long, kept_sha256 string",

@@ -77,6 +77,11 @@ def _byte_codes() -> np.ndarray:
     return np.random.default_rng(20).integers(1, 1 << 63, 256, dtype=np.uint64)
 
 
+def position_weights(size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Weight of each place of a sequence in its hash, and the inverse weights."""
+    return _powers_to(size, False), _powers_to(size, True)
+
+
 def mixed(h: np.ndarray) -> np.ndarray:
     """Spread the information of 64-bit hashes over all their bits."""
     h = h ^ (h >> np.uint64(32))
