@@ -26,20 +26,27 @@ from cohortlab.llm.text_arrays import chunks, mixed, position_weights, word_hash
 NEAR_FROM_WORDS = 10
 
 
-def _variants(hashes: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hash of each line, and for each word the hash of its line without it.
+class _Lines:
+    """Hashes of lines, and of lines without one of their words.
 
     A line's hash weighs each word by its place, so leaving one out moves the
     words after it by one place.
     """
-    weight, inverse = position_weights(len(hashes) + 1)
-    sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(hashes * weight[:-1])])
-    begin, end = first[:-1], first[1:]
-    lines = mixed((sums[end] - sums[begin]) * inverse[begin])
-    line = np.repeat(np.arange(len(begin)), end - begin)
-    here = np.arange(len(hashes))
-    without = sums[here] - sums[begin[line]] + (sums[end[line]] - sums[here + 1]) * inverse[1]
-    return lines, mixed(without * inverse[begin[line]])
+
+    def __init__(self, words: np.ndarray, first: np.ndarray):
+        self.first = first
+        self.weight, self.inverse = position_weights(len(words) + 1)
+        self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * self.weight[:-1])])
+
+    def whole(self) -> np.ndarray:
+        begin, end = self.first[:-1], self.first[1:]
+        return mixed((self.sums[end] - self.sums[begin]) * self.inverse[begin])
+
+    def without_one(self, line: np.ndarray, word: np.ndarray) -> np.ndarray:
+        """Hash of each of `line` without `word`."""
+        begin, end, sums = self.first[line], self.first[line + 1], self.sums
+        rest = sums[word] - sums[begin] + (sums[end] - sums[word + 1]) * self.inverse[1]
+        return mixed(rest * self.inverse[begin])
 
 
 def _first_of(ask, name: str, keys: np.ndarray, line: np.ndarray, order: np.ndarray) -> np.ndarray:
@@ -55,19 +62,19 @@ def repeated_lines(hashes: np.ndarray, first: np.ndarray, order: np.ndarray, ask
     `first`: first word of each line (and the end); `order`: document of each line, as a number.
     """
     n = len(first) - 1
-    lines, without = _variants(hashes, first)
-    exact = ~_first_of(ask, "lines", lines, np.arange(n), order)
-    long = np.flatnonzero(~exact & (np.diff(first) >= NEAR_FROM_WORDS))
-    line = np.repeat(np.arange(n), np.diff(first))
-    own = np.isin(line, long)
-    keys, line = np.concatenate([lines[long], without[own]]), np.concatenate([long, line[own]])
-    # Words after the long lines' own hashes are still in line order, so the first line with a key comes first.
-    by = np.argsort(line, kind="stable")
-    keys, line = keys[by], line[by]
+    lines = _Lines(hashes, first)
+    whole, sizes = lines.whole(), np.diff(first)
+    exact = ~_first_of(ask, "lines", whole, np.arange(n), order)
+    long = ~exact & (sizes >= NEAR_FROM_WORDS)
+    word = np.flatnonzero(np.repeat(long, sizes))
+    line = np.repeat(np.flatnonzero(long), sizes[long])
+    keys = np.concatenate([whole[long], lines.without_one(line, word)])
+    line = np.concatenate([np.flatnonzero(long), line])
     distinct, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
     shared = ask("variants", distinct, again=counts > 1)
     kept = shared[which] if len(keys) else np.zeros(0, bool)
-    keys, line = keys[kept], line[kept]
+    by = np.argsort(line[kept], kind="stable")  # so that the first place of a key is in its first line
+    keys, line = keys[kept][by], line[kept][by]
     near = np.zeros(n, bool)
     near[line[~_first_of(ask, "near lines", keys, line, order)]] = True
     return exact, near
