@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 
 from cohortlab.llm.exchange import Block, is_repeated, joined_column, seen_again, solve
 from cohortlab.llm.repeated_passages import least_places
-from cohortlab.llm.text_arrays import chunks, prefix_hashes, range_hashes
+from cohortlab.llm.text_arrays import chunks, mixed, prefix_hashes, range_hashes
 
 LENGTH = 400
 _PIECES = 256
@@ -163,7 +163,7 @@ def _stretches(block: Block) -> tuple[np.ndarray, ...]:
                 new = np.flatnonzero(np.concatenate([[True], (anchor[1:] != anchor[:-1]) | (starts[1:] != starts[:-1] + 1)]))
                 runs = np.diff(np.append(new, len(starts)))
                 begin = starts[new]
-                found.append((pieces[anchor[new]], anchor[new] + base, begin + base, runs, range_hashes(prefix, begin, begin + runs + LENGTH - 1)))
+                found.append((mixed(pieces[anchor[new]]), anchor[new] + base, begin + base, runs, range_hashes(prefix, begin, begin + runs + LENGTH - 1)))
         base += size
     if not found:
         return tuple(np.zeros(0, t) for t in (np.uint64, np.int64, np.int64, np.int64, np.uint64))
