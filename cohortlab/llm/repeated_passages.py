@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from cohortlab.llm.exchange import Block, is_first, is_repeated, solve
-from cohortlab.llm.text_arrays import chunks, joined, window_hashes, word_hashes, words
+from cohortlab.llm.text_arrays import chunks, joined, mixed, window_hashes, word_hashes, words
 
 SEPARATORS = b"\x20\x09\x0a\x0b\x0c\x0d"
 WINDOW = 20
@@ -49,7 +49,8 @@ def _repeated(ask, name: str, hashes: np.ndarray, starts: np.ndarray, size: int)
     """Those of `starts` whose speaker, among the `size` shorter windows from there on, is repeated."""
     speaker = least_places(hashes, size)[starts]
     places = np.unique(speaker)
-    keys, which, counts = np.unique(hashes[places], return_inverse=True, return_counts=True)
+    # Least hashes are alike in their upper bits; mixed again, they spread over all parts of the key space.
+    keys, which, counts = np.unique(mixed(hashes[places]), return_inverse=True, return_counts=True)
     found = ask(name, keys, again=counts > 1)
     return starts[found[which[np.searchsorted(places, speaker)]]] if len(starts) else starts
 
