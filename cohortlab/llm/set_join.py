@@ -148,8 +148,6 @@ def _link_lists(entries: pa.Table) -> pa.Table:
     lists, ids = entries.column("list").to_numpy(), entries.column("set_id").to_numpy()
     order = np.lexsort((ids, lists))
     lists, ids = lists[order], ids[order]
-    new = np.concatenate([[True], (lists[1:] != lists[:-1]) | (ids[1:] != ids[:-1])])  # blocks can send the same set
-    order, lists, ids = order[new], lists[new], ids[new]
     cuts = np.flatnonzero(np.concatenate([[True], lists[1:] != lists[:-1], [True]]))
     shingles, sizes = entries.column("shingles"), entries.column("n_shingles").to_numpy()
     left, right = [ids[:0]], [ids[:0]]
@@ -207,13 +205,15 @@ def group_similar(docs: DataFrame) -> DataFrame:
     schema = f"doc_id {key}, n_shingles long, set_id long, lists array<long>, shingles binary"
     sets = write_table(solve(docs.select("doc_id", "text"), _sets, {"shingles": is_repeated}, schema, "shingles"), f"{folder}/sets")
     parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    entries = sets.where(F.col("shingles").isNotNull()).select(
-        "set_id", "n_shingles", "shingles", F.explode("lists").alias("list")
-    )
+    distinct = sets.where(F.col("shingles").isNotNull()).dropDuplicates(["set_id"])
+    listed = distinct.select("set_id", F.explode("lists").alias("list"))
+    shared = listed.groupBy("list").count().where("count > 1").select("list")
+    # Shingles travel to lists of two or more different sets only; copies of a text count as one.
+    entries = distinct.drop("lists", "doc_id").join(listed.join(shared, "list", "left_semi"), "set_id")
     links = (
         entries.withColumn("part", F.pmod(F.xxhash64("list"), F.lit(parts)))
         .groupBy("part")
-        .applyInArrow(lambda t: _link_lists(t), "a long, b long")
+        .applyInArrow(_link_lists, "a long, b long")
     )
     found = components(links, folder)
     named = (
