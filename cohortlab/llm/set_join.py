@@ -207,8 +207,10 @@ def group_similar(docs: DataFrame) -> DataFrame:
     parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = sets.where(F.col("shingles").isNotNull()).dropDuplicates(["set_id"])
     listed = distinct.select("set_id", F.explode("lists").alias("list"))
-    shared = listed.groupBy("list").count().where("count > 1").select("list")
-    # Shingles travel to lists of two or more different sets only; copies of a text count as one.
+    # Shingles travel to lists of two or more different sets only.  Lists with the same
+    # members find the same links, so one of them is enough.
+    members = listed.groupBy("list").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
+    shared = members.where("n > 1").groupBy("n", "members").agg(F.min("list").alias("list")).select("list")
     entries = distinct.drop("lists", "doc_id").join(listed.join(shared, "list", "left_semi"), "set_id")
     links = (
         entries.withColumn("part", F.pmod(F.xxhash64("list"), F.lit(parts)))
