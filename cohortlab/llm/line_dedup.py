@@ -36,6 +36,7 @@ class _Lines:
     def __init__(self, words: np.ndarray, first: np.ndarray):
         self.first = first
         self.weight, self.inverse = position_weights(len(words) + 1)
+        self.one_back = position_weights(2)[1][1]
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * self.weight[:-1])])
 
     def whole(self) -> np.ndarray:
@@ -45,7 +46,7 @@ class _Lines:
     def without_one(self, line: np.ndarray, word: np.ndarray) -> np.ndarray:
         """Hash of each of `line` without `word`."""
         begin, end, sums = self.first[line], self.first[line + 1], self.sums
-        rest = sums[word] - sums[begin] + (sums[end] - sums[word + 1]) * self.inverse[1]
+        rest = sums[word] - sums[begin] + (sums[end] - sums[word + 1]) * self.one_back
         return mixed(rest * self.inverse[begin])
 
 
