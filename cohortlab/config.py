@@ -7,7 +7,7 @@ for: acute kidney injury (AKI) admissions and their 30-day readmission.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field, replace
+from dataclasses import dataclass, replace
 
 # Condition concepts that mark acute kidney injury: the 40 codes 7100001-7100040.
 AKI_CONCEPT_IDS: tuple[int, ...] = tuple(range(7100001, 7100041))
@@ -39,16 +39,15 @@ class Settings:
     test_share: float = 0.2
     seed: int = 42
     forest_trees: int = 100
+    # most training rows that the forest is grown from (its trees are kept on the driver)
+    forest_rows: int = 200_000
+    # partitions of the training data; the forest's draws depend on them, so they don't follow the machine
+    fit_partitions: int = 32
     logistic_c: float = 1.0
     neural_hidden: tuple[int, ...] = (100, 1000)
     neural_epochs: int = 80
     forward_folds: int = 5
 
-    # scans: number of ordered blocks a hot key may be split into (0 = shuffle partitions)
-    scan_blocks: int = 0
-
-    extra: dict = field(default_factory=dict)
-
     def with_(self, **changes) -> "Settings":
         return replace(self, **changes)
 

@@ -159,20 +159,26 @@ def feature_matrix(
             F.when(F.col("feature") == "age", F.col("value")).otherwise(F.coalesce("value", F.lit(0.0))).alias("value"),
         )
     )
-    blocks = cont_block.unionByName(cat_block).join(keys, "encounter").select("encounter", "person_id", "feature", "value")
-    long = info_long.unionByName(unit_long).unionByName(demo_long).unionByName(blocks)
-
-    stats = long.where(F.col("feature").isin(STANDARDISED)).groupBy("feature").agg(
+    # Only encounter and person features can need scaling or be NULL throughout.
+    # The blocks come scaled and filled, with NULL only for features without spread,
+    # so their many rows pass through without another shuffle.
+    narrow = info_long.unionByName(demo_long)
+    stats = narrow.where(F.col("feature").isin(STANDARDISED)).groupBy("feature").agg(
         F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_std")
     )
-    scaled = long.join(F.broadcast(stats), "feature", "left").select(
+    scaled = narrow.join(F.broadcast(stats), "feature", "left").select(
         "encounter", "person_id", "feature",
         F.when(
             F.col("feature").isin(STANDARDISED), F.try_divide(F.col("value") - F.col("_mean"), F.col("_std"))
         ).otherwise(F.col("value")).alias("value"),
     )
     non_empty = scaled.groupBy("feature").agg(F.count("value").alias("_c")).where(F.col("_c") > 0).select("feature")
-    return scaled.join(non_empty, "feature", "left_semi").select("encounter", "person_id", "feature", "value")
+    blocks = cont_block.unionByName(cat_block).where(F.col("value").isNotNull()).join(keys, "encounter")
+    return (
+        scaled.join(non_empty, "feature", "left_semi").select("encounter", "person_id", "feature", "value")
+        .unionByName(unit_long)
+        .unionByName(blocks.select("encounter", "person_id", "feature", "value"))
+    )
 
 
 def info_catalog(info: DataFrame, demographics: DataFrame) -> DataFrame:
@@ -216,8 +222,26 @@ def indexed_wide(long: DataFrame, keys: list[str], features: list[str], value: s
     return pivoted.select(*keys, *[F.col(f"`{i}`").alias(f"_f{i}") for i in range(n)])
 
 
+def column_names(features: list[str], taken: list[str]) -> list[str]:
+    """A column name for each feature, different from all others and from `taken` without regard to case.
+
+    Spark can't write a table with columns "unit_ICU" and "unit_icu".  The first of such
+    features, in the order given, keeps its name; the next ones end in "__2", "__3", ...
+    """
+    used, out = {t.lower() for t in taken}, []
+    for feature in features:
+        name, n = feature, 1
+        while name.lower() in used:
+            n += 1
+            name = f"{feature}__{n}"
+        used.add(name.lower())
+        out.append(name)
+    return out
+
+
 def wide(matrix: DataFrame, features: list[str] | None = None) -> DataFrame:
-    """One row per encounter and one column per feature, named as the feature."""
-    names = features if features is not None else feature_list(matrix)
+    """One row per encounter and one column per feature, named by `column_names`."""
+    features = features if features is not None else feature_list(matrix)
     keys = ["encounter", "person_id"]
-    return indexed_wide(matrix, keys, names).select(*keys, *[F.col(f"_f{i}").alias(f) for i, f in enumerate(names)])
+    names = column_names(features, keys)
+    return indexed_wide(matrix, keys, features).select(*keys, *[F.col(f"_f{i}").alias(n) for i, n in enumerate(names)])

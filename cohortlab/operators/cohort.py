@@ -226,11 +226,16 @@ def unit_stays_validation(unit_stays: DataFrame) -> DataFrame:
 
 
 def defective_unit_rows(unit_stays: DataFrame) -> DataFrame:
-    """The unit rows that show any defect other than repetition, for a quarantine table."""
-    bad = (
+    """The unit rows that show any defect, for a quarantine table; of repeated rows the surplus copies."""
+    bad = F.coalesce(
         F.col("hospital_discharge_time").isNull()
         | (F.col("hospital_discharge_time") < F.col("hospital_admission_time"))
         | F.col("visit_occurrence_id").isNull()
-        | F.col("careunit").isNull()
+        | F.col("careunit").isNull(),
+        F.lit(False),
     )
-    return unit_stays.where(bad)
+    surplus = (
+        unit_stays.where(~bad).groupBy(*UNIT_COLUMNS).count().where(F.col("count") > 1)
+        .select(*UNIT_COLUMNS, F.explode(F.sequence(F.lit(2), F.col("count"))))
+    )
+    return unit_stays.where(bad).select(*UNIT_COLUMNS).unionByName(surplus.select(*UNIT_COLUMNS))

@@ -192,7 +192,8 @@ def last_observation_before_discharge(observations: DataFrame, cohort: DataFrame
     )
     u = probes.withColumn("_obs", F.lit(None).cast(events.schema["_obs"].dataType)).unionByName(events)
     scanned = carry_last(
-        u, ["person_id", "observation_concept_id"], [By("_t"), By("_kind"), By("_id")], F.col("_obs"), "_latest"
+        u, ["person_id", "observation_concept_id"], [By("_t"), By("_kind"), By("_id")], F.col("_obs"), "_latest",
+        period=F.date_trunc("quarter", "_t"),
     )
     found = scanned.where((F.col("_kind") == 1) & F.col("_latest").isNotNull())
     # an encounter listed under two persons has one probe per person: keep the latest answer

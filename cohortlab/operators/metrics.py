@@ -8,12 +8,17 @@ splits a long score list into ordered blocks instead of one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlab.operators.scan import By, running_sum
 
 
+def _range() -> Column:
+    """Scores in ranges of a thousandth: one model can have as many scores as there are encounters."""
+    return F.floor(F.col("score") * 1000)
+
+
 def _per_score(scores: DataFrame) -> DataFrame:
     return scores.groupBy("model", "score").agg(
         F.sum(F.when(F.col("label") == 1, 1).otherwise(0)).alias("pos"),
@@ -25,7 +30,7 @@ def roc_auc(scores: DataFrame) -> DataFrame:
     """(model, auc) by the rank-sum formula with tied scores sharing their average rank;
     NULL when one class is absent."""
     per = _per_score(scores).withColumn("cnt", F.col("pos") + F.col("neg"))
-    ranked = running_sum(per, ["model"], [By("score")], {"before": F.col("cnt")}, inclusive=False)
+    ranked = running_sum(per, ["model"], [By("score")], {"before": F.col("cnt")}, inclusive=False, period=_range())
     avg_rank = F.col("before") + (F.col("cnt") + F.lit(1)) / F.lit(2.0)
     agg = ranked.groupBy("model").agg(
         F.sum(F.col("pos") * avg_rank).alias("rank_sum"), F.sum("pos").alias("n1"), F.sum("neg").alias("n0")
@@ -39,7 +44,7 @@ def roc_curve(scores: DataFrame) -> DataFrame:
     """(model, threshold, fpr, tpr) at every distinct score, plus (+inf, 0, 0) per model."""
     per = _per_score(scores)
     cum = running_sum(
-        per, ["model"], [By("score", ascending=False)], {"tp": F.col("pos"), "fp": F.col("neg")}, inclusive=True
+        per, ["model"], [By("score", ascending=False)], {"tp": F.col("pos"), "fp": F.col("neg")}, period=_range()
     )
     totals = per.groupBy("model").agg(F.sum("pos").alias("n1"), F.sum("neg").alias("n0"))
     pts = cum.join(totals, "model").select(

@@ -16,6 +16,8 @@ partitions); only the fitted parameters live on the driver.
 
 from __future__ import annotations
 
+import warnings
+
 from pyspark import StorageLevel
 from pyspark.ml.classification import (
     LogisticRegression,
@@ -26,6 +28,11 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.config import DEFAULT, Settings
+
+#: Deepest tree that Spark can grow.
+MAX_DEPTH = 30
+
 MODELS = ("logistic", "forest", "neural")
 
 
@@ -48,7 +55,7 @@ def logistic(n_train: int, c: float = 1.0) -> LogisticRegression:
 def forest(n_trees: int = 100, seed: int = 42) -> RandomForestClassifier:
     return RandomForestClassifier(
         featuresCol="features", labelCol="label", numTrees=n_trees, featureSubsetStrategy="sqrt",
-        maxDepth=30, minInstancesPerNode=1, impurity="gini", bootstrap=True, seed=seed,
+        maxDepth=MAX_DEPTH, minInstancesPerNode=1, impurity="gini", bootstrap=True, seed=seed,
         cacheNodeIds=True, checkpointInterval=10,
     )
 
@@ -60,26 +67,34 @@ def neural(n_features: int, hidden: tuple[int, ...] = (100, 1000), epochs: int =
     )
 
 
-def training_input(train: DataFrame) -> DataFrame:
-    """`train` spread over at least one partition per core and persisted for the
-    fits' repeated passes (an L-BFGS iteration or a tree level each scan the whole
-    input).  A small staged table reads back as one file and would otherwise train
-    in a single task; a large one already has enough partitions and is not moved.
+def training_input(train: DataFrame, partitions: int) -> DataFrame:
+    """`train` in a fixed number of partitions, persisted for the fits' repeated passes.
+
     Rows are hashed by encounter and sorted within partitions, so the forest's
-    per-partition bootstrap sees the same rows in the same order on every run."""
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores, "encounter").sortWithinPartitions("encounter")
-    return train.persist(StorageLevel.MEMORY_AND_DISK)
+    per-partition bootstrap sees the same rows in the same order on every run and
+    every machine."""
+    return train.repartition(partitions, "encounter").sortWithinPartitions("encounter").persist(StorageLevel.MEMORY_AND_DISK)
+
+
+def bounded_rows(train: DataFrame, rows: int) -> DataFrame:
+    """About `rows` rows of `train` at most, chosen by a hash of the encounter."""
+    share = min(1.0, rows / max(train.count(), 1))
+    return train.where(F.pmod(F.xxhash64("encounter"), F.lit(1_000_003)) < share * 1_000_003)
 
 
-def fit_all(estimators: dict, train: DataFrame) -> dict:
+def fit_all(estimators: dict, train: DataFrame, settings: Settings = DEFAULT) -> dict:
     """Fit every estimator of `estimators` (name -> estimator) on one persisted copy of `train`."""
-    data = training_input(train)
+    data = training_input(train, settings.fit_partitions)
     try:
-        return {name: e.fit(data) for name, e in estimators.items()}
+        fitted = {
+            name: e.fit(bounded_rows(data, settings.forest_rows) if name == "forest" else data)
+            for name, e in estimators.items()
+        }
     finally:
         data.unpersist()
+    if "forest" in fitted and max(t.depth for t in fitted["forest"].trees) >= MAX_DEPTH:
+        warnings.warn(f"a tree reached the depth limit of {MAX_DEPTH}; some of its leaves are not pure", stacklevel=2)
+    return fitted
 
 
 def score(model, data: DataFrame) -> DataFrame:

@@ -3,44 +3,28 @@
 Several steps need "the previous/next row of the same key" or a running
 total: the next encounter of a person, the latest observation at or before a
 discharge, the first diagnosis at or after an admission, cumulative counts
-along a ROC curve.  A plain window partitioned by the key sends each key to a
-single task, so one patient (or one model's score list) holding a third of
-the rows would serialise the job.
+along a ROC curve.
 
-The scans here first count the rows per key (one partial aggregation) and
-collect the keys holding more than `hot_rows` rows — at most
-rows / `hot_rows` keys, so the list is bounded.  Ordinary keys take a plain
-window (one shuffle).  The rows of hot keys are split into ordered blocks:
+A person's encounters fit a plain window.  Where one key can hold much of a
+table (events of one patient, scores of one model), the caller gives a
+`period`, a coarse step of the order such as the calendar quarter.  Then
 
-1. range-partition by (key, order) into enough blocks for about
-   `BLOCK_ROWS` rows each (from the counted total) — a hot key is cut into
-   consecutive blocks, each block is one task;
-2. scan each (key, block) locally with a window;
-3. reduce each (key, block) to one carry value (its last non-null value or
-   its total) — a table with about one row per block;
-4. combine the carries of earlier blocks of the same key (a window over at
-   most `blocks` rows per key) and join them back.
+1. each (key, period) is scanned with a window of its own;
+2. each is reduced to one carry row (its last non-null value or its total);
+3. the carries of earlier periods are combined per key and joined back.
 
-The locally scanned blocks are checkpointed once, so the block numbers seen
-by steps 3 and 4 are those of step 2 even if a task is re-run.
+Periods depend on the data alone, so there is one path for every size, and
+nothing is counted, collected or checkpointed beforehand.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlab.sources.files import work_dir
-
-_BLK = "_scan_blk"
-
-# a key with more rows than this is split into ordered blocks
-HOT_KEY_ROWS = 1_000_000
-# target rows per block of the hot keys' rows; the block count follows their total
-BLOCK_ROWS = 4_000_000
+_PERIOD = "_scan_period"
 
 
 @dataclass(frozen=True)
@@ -63,132 +47,22 @@ class By:
         return By(self.col, not self.ascending, not nulls_first)
 
 
-def _n_blocks(df: DataFrame, blocks: int | None) -> int:
-    if blocks:
-        return blocks
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def _renamed_keys(keys: list[str]) -> list[Column]:
-    """The carry table's copies of the key and block columns, renamed so the
-    join back onto the scanned rows is not an ambiguous self-join."""
-    return [F.col(k).alias(f"_scan_k{i}") for i, k in enumerate(keys)] + [F.col(_BLK).alias("_scan_kb")]
-
-
-def _keys_equal(keys: list[str]) -> Column:
-    cond = F.col(_BLK) == F.col("_scan_kb")
-    for i, k in enumerate(keys):
-        cond = cond & F.col(k).eqNullSafe(F.col(f"_scan_k{i}"))
-    return cond
-
-
-def _materialize(df: DataFrame) -> DataFrame:
-    """Checkpoint `df` to the work folder in one pass (cached first, so the
-    checkpoint write does not recompute it) and release the cache."""
-    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
-    out = cached.checkpoint(eager=True)
-    cached.unpersist()
-    return out
-
-
-def _blocked(df: DataFrame, keys: list[str], order: list[By], blocks: int | None) -> DataFrame:
-    sort_cols = [F.col(k).asc_nulls_first() for k in keys] + [o.sort() for o in order]
-    n = _n_blocks(df, blocks)
-    return df.repartitionByRange(n, *sort_cols).withColumn(_BLK, F.spark_partition_id())
-
-
-def _carry_last_blocked(df, keys, order, value, out, inclusive, blocks):
-    work_dir(df.sparkSession)
-    v = "_scan_v"
-    blocked = _blocked(df.withColumn(v, value), keys, order, blocks)
-    w = Window.partitionBy(*keys, _BLK).orderBy(*[o.sort() for o in order])
-    local = blocked.withColumns(
-        {
-            "_scan_incl": F.last(v, ignorenulls=True).over(
-                w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-            ),
-            "_scan_excl": F.last(v, ignorenulls=True).over(w.rowsBetween(Window.unboundedPreceding, -1)),
-            "_scan_rn": F.row_number().over(w),
-        }
-    )
-    local = _materialize(local)
-
-    tails = local.groupBy(*keys, _BLK).agg(F.max_by("_scan_incl", "_scan_rn").alias("_scan_tail"))
-    wb = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = tails.select(*_renamed_keys(keys), F.last("_scan_tail", ignorenulls=True).over(wb).alias("_scan_in"))
-
-    own = "_scan_incl" if inclusive else "_scan_excl"
-    joined = local.join(carry, _keys_equal(keys), "left")
-    return joined.select(*df.columns, F.coalesce(F.col(own), F.col("_scan_in")).alias(out))
-
-
-def _running_sum_blocked(df, keys, order, values, inclusive, blocks):
-    work_dir(df.sparkSession)
-    tmp = {f"_scan_v{i}": c for i, c in enumerate(values.values())}
-    blocked = _blocked(df.withColumns(tmp), keys, order, blocks)
-    w = Window.partitionBy(*keys, _BLK).orderBy(*[o.sort() for o in order])
-    frame = w.rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
-    local = _materialize(
-        blocked.withColumns({f"_scan_l{i}": F.coalesce(F.sum(t).over(frame), F.lit(0)) for i, t in enumerate(tmp)})
-    )
-
-    totals = local.groupBy(*keys, _BLK).agg(
-        *[F.coalesce(F.sum(t), F.lit(0)).alias(f"_scan_t{i}") for i, t in enumerate(tmp)]
-    )
-    wb = Window.partitionBy(*keys).orderBy(_BLK).rowsBetween(Window.unboundedPreceding, -1)
-    carry = totals.select(
-        *_renamed_keys(keys), *[F.sum(f"_scan_t{i}").over(wb).alias(f"_scan_c{i}") for i in range(len(tmp))]
-    )
-    joined = local.join(carry, _keys_equal(keys), "left")
-    outs = [
-        (F.col(f"_scan_l{i}") + F.coalesce(F.col(f"_scan_c{i}"), F.lit(0))).alias(name)
-        for i, name in enumerate(values)
-    ]
-    return joined.select(*df.columns, *outs)
-
-
 def _frame(inclusive: bool):
     return (Window.unboundedPreceding, Window.currentRow if inclusive else -1)
 
 
-def _carry_last_plain(df, keys, order, value, out, inclusive):
-    w = Window.partitionBy(*keys).orderBy(*[o.sort() for o in order]).rowsBetween(*_frame(inclusive))
-    return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
-
-
-def _running_sum_plain(df, keys, order, values, inclusive):
-    w = Window.partitionBy(*keys).orderBy(*[o.sort() for o in order]).rowsBetween(*_frame(inclusive))
-    return df.withColumns({name: F.coalesce(F.sum(c).over(w), F.lit(0)) for name, c in values.items()})
-
-
-def _hot_blocks(df: DataFrame, hot_total: int, blocks: int | None) -> int:
-    """Blocks for the hot keys' rows: as asked, else enough for about BLOCK_ROWS rows each."""
-    if blocks:
-        return blocks
-    return max(_n_blocks(df, None), -(-hot_total // BLOCK_ROWS))
-
-
-def _split_hot(df: DataFrame, keys: list[str], hot_rows: int):
-    """(hot rows, other rows, hot row total) of `df`; hot rows is None when no key
-    exceeds `hot_rows`, other rows is None when every key is to be blocked."""
-    if hot_rows <= 0:
-        return df, None, None
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_scan_n")).where(F.col("_scan_n") > hot_rows)
-    hot = counts.collect()  # at most rows / hot_rows keys
-    if not hot:
-        return None, df, 0
-    total = sum(r["_scan_n"] for r in hot)
-    key_rows = [tuple(r[k] for k in keys) for r in hot]
-    hot_keys = df.sparkSession.createDataFrame(key_rows, df.select(*keys).schema).select(
-        *[F.col(k).alias(f"_scan_h{i}") for i, k in enumerate(keys)]
+def _with_carry(rows: DataFrame, totals: DataFrame, keys: list[str], order: list[By], carries: dict[str, Column]) -> DataFrame:
+    """`rows` with `carries`, aggregates of `totals` over the earlier periods of the same key."""
+    earlier = By(_PERIOD, order[0].ascending, order[0].nulls_first)
+    w = Window.partitionBy(*keys).orderBy(earlier.sort()).rowsBetween(*_frame(False))
+    on = [*keys, _PERIOD]
+    carry = totals.select(
+        *[F.col(k).alias(f"_scan_k{i}") for i, k in enumerate(on)], *[c.over(w).alias(name) for name, c in carries.items()]
     )
-    cond = None
-    for i, k in enumerate(keys):
-        c = F.col(k).eqNullSafe(F.col(f"_scan_h{i}"))
-        cond = c if cond is None else cond & c
-    # the hot-key list is bounded by rows / hot_rows, so broadcasting it is safe
-    hk = F.broadcast(hot_keys)
-    return df.join(hk, cond, "left_semi"), df.join(hk, cond, "left_anti"), total
+    same = F.lit(True)
+    for i, k in enumerate(on):
+        same = same & F.col(k).eqNullSafe(F.col(f"_scan_k{i}"))
+    return rows.join(carry, same, "left")
 
 
 def carry_last(
@@ -198,23 +72,31 @@ def carry_last(
     value: Column,
     out: str,
     inclusive: bool = True,
-    blocks: int | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
+    period: Column | None = None,
 ) -> DataFrame:
     """Add column `out`: the last non-NULL `value` among the rows of the same
     `keys` that come before this row in `order` (this row included when
     `inclusive`).  Rows of equal order are scanned in an unspecified order, so
-    callers make `order` total where it matters.  Keys with more than
-    `hot_rows` rows are scanned in ordered blocks (0: every key).
+    callers make `order` total where it matters.  `period` must not decrease
+    with the first column of `order`, and is NULL where that is.
     """
-    hot, cold, hot_total = _split_hot(df, keys, hot_rows)
-    parts = []
-    if cold is not None:
-        parts.append(_carry_last_plain(cold, keys, order, value, out, inclusive))
-    if hot is not None:
-        n = blocks if hot_total is None else _hot_blocks(df, hot_total, blocks)
-        parts.append(_carry_last_blocked(hot, keys, order, value, out, inclusive, n))
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    sort = [o.sort() for o in order]
+    if period is None:
+        w = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(*_frame(inclusive))
+        return df.withColumn(out, F.last(value, ignorenulls=True).over(w))
+    w = Window.partitionBy(*keys, _PERIOD).orderBy(*sort)
+    last = F.last("_scan_v", ignorenulls=True)
+    local = df.withColumns({"_scan_v": value, _PERIOD: period}).withColumns(
+        {
+            "_scan_incl": last.over(w.rowsBetween(*_frame(True))),
+            "_scan_excl": last.over(w.rowsBetween(*_frame(False))),
+            "_scan_rn": F.row_number().over(w),
+        }
+    )
+    tails = local.groupBy(*keys, _PERIOD).agg(F.max_by("_scan_incl", "_scan_rn").alias("_scan_tail"))
+    joined = _with_carry(local, tails, keys, order, {"_scan_in": F.last("_scan_tail", ignorenulls=True)})
+    own = F.col("_scan_incl" if inclusive else "_scan_excl")
+    return joined.select(*df.columns, F.coalesce(own, F.col("_scan_in")).alias(out))
 
 
 def running_sum(
@@ -223,22 +105,29 @@ def running_sum(
     order: list[By],
     values: dict[str, Column],
     inclusive: bool = True,
-    blocks: int | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
+    period: Column | None = None,
 ) -> DataFrame:
     """Add one column per entry of `values`: the sum of that expression over
     the rows of the same `keys` before this row in `order` (this row included
-    when `inclusive`).  NULL terms count as 0.  Keys with more than `hot_rows`
-    rows are scanned in ordered blocks (0: every key).
+    when `inclusive`).  NULL terms count as 0.  `period` as in `carry_last`.
     """
-    hot, cold, hot_total = _split_hot(df, keys, hot_rows)
-    parts = []
-    if cold is not None:
-        parts.append(_running_sum_plain(cold, keys, order, values, inclusive))
-    if hot is not None:
-        n = blocks if hot_total is None else _hot_blocks(df, hot_total, blocks)
-        parts.append(_running_sum_blocked(hot, keys, order, values, inclusive, n))
-    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+    sort = [o.sort() for o in order]
+    if period is None:
+        w = Window.partitionBy(*keys).orderBy(*sort).rowsBetween(*_frame(inclusive))
+        return df.withColumns({name: F.coalesce(F.sum(c).over(w), F.lit(0)) for name, c in values.items()})
+    terms = {f"_scan_v{i}": c for i, c in enumerate(values.values())}
+    rows = df.withColumns({**terms, _PERIOD: period})
+    w = Window.partitionBy(*keys, _PERIOD).orderBy(*sort).rowsBetween(*_frame(inclusive))
+    local = rows.withColumns({f"_scan_l{i}": F.sum(t).over(w) for i, t in enumerate(terms)})
+    totals = rows.groupBy(*keys, _PERIOD).agg(*[F.sum(t).alias(t) for t in terms])
+    joined = _with_carry(local, totals, keys, order, {f"_scan_c{i}": F.sum(t) for i, t in enumerate(terms)})
+    return joined.select(
+        *df.columns,
+        *[
+            (F.coalesce(f"_scan_l{i}", F.lit(0)) + F.coalesce(f"_scan_c{i}", F.lit(0))).alias(name)
+            for i, name in enumerate(values)
+        ],
+    )
 
 
 def next_row(
@@ -246,8 +135,6 @@ def next_row(
     keys: list[str],
     order: list[By],
     cols: dict[str, str],
-    blocks: int | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Add the columns of the next row of the same `keys` in `order`
     (`cols` maps new name -> source column); NULL for the last row.
@@ -255,8 +142,7 @@ def next_row(
     """
     packed = F.struct(*[F.col(src).alias(dst) for dst, src in cols.items()])
     scanned = carry_last(
-        df, keys, [o.reversed() for o in order], packed, "_scan_next", inclusive=False, blocks=blocks,
-        hot_rows=hot_rows,
+        df, keys, [o.reversed() for o in order], packed, "_scan_next", inclusive=False
     )
     return scanned.select(*df.columns, *[F.col("_scan_next")[dst].alias(dst) for dst in cols])
 
@@ -268,8 +154,6 @@ def first_event_at_or_after(
     probe_time: str,
     event_time: str,
     out: str,
-    blocks: int | None = None,
-    hot_rows: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """For every probe row, the earliest `event_time` of `events` with the same
     `key` that is at or after the probe's `probe_time` (NULL if none).
@@ -291,6 +175,6 @@ def first_event_at_or_after(
     # scan from late to early; at equal time the event comes first so it counts
     scanned = carry_last(
         u, ["_k"], [By("_t", ascending=False, nulls_first=True), By("_kind")], F.col("_ev"), out,
-        inclusive=True, blocks=blocks, hot_rows=hot_rows,
+        inclusive=True, period=F.date_trunc("quarter", "_t"),
     )
     return scanned.where(F.col("_kind") == 1).select("_probe.*", out)

@@ -126,6 +126,8 @@ def univariate_logit(
                     beta[f] = prev_beta[f]
                     active.discard(f)
         nonzero.unpersist()
+        for f in active:
+            h_at[f] = None  # not converged: no fit, rather than an unfinished one
 
     rows = []
     for f, good in sorted(status.items()):

@@ -103,10 +103,12 @@ def feature_selection_job(spark: SparkSession, tables_dir: str, out_dir: str | N
     return study.forest_selected
 
 
-def export_features_labels(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_features_labels(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, settings: Settings | None = None
+) -> DataFrame:
     """Write the selected features (X) and the labels (y), both keyed by encounter; return X."""
     out = _out(spark, out_dir, "export")
-    study = _study(spark, tables_dir, out)
+    study = _study(spark, tables_dir, out, settings)
     m = study.feature_matrix
     x = m.join(F.broadcast(study.forest_selected.select("feature")), "feature", "left_semi").select(
         "encounter", "feature", "value"
@@ -135,7 +137,7 @@ def readmission_model_training(
     the metrics table; return (model, n_test, n_positive, auc)."""
     s = _settings(settings)
     out = _out(spark, out_dir, "models")
-    export_features_labels(spark, tables_dir, out)
+    export_features_labels(spark, tables_dir, out, s)
     x, y = read_stage(spark, f"{out}/X"), read_stage(spark, f"{out}/y")
     features = sorted(r[0] for r in x.select("feature").distinct().collect())
     split = M.train_test_split(y, s.test_share, s.seed)
@@ -148,7 +150,7 @@ def readmission_model_training(
         "neural": M.neural(len(features), s.neural_hidden, s.neural_epochs, s.seed),
     }
     scores = None
-    for name, model in M.fit_all(est, train).items():
+    for name, model in M.fit_all(est, train, s).items():
         model.write().overwrite().save(f"{out}/model_{name}")
         part = M.score(model, test).select(F.lit(name).alias("model"), "encounter", "label", "score")
         scores = part if scores is None else scores.unionByName(part)

@@ -23,7 +23,7 @@ from cohortlab.operators import concepts as K
 from cohortlab.operators import features as Fe
 from cohortlab.operators import models as M
 from cohortlab.operators import selection as S
-from cohortlab.sources.files import read_stage, run_dir, stage_done, write_table
+from cohortlab.sources.files import inputs_fingerprint, mark_stage, read_stage, run_dir, stage_done, write_table
 from cohortlab.sources.tables import Tables
 
 
@@ -38,6 +38,7 @@ class Study:
     ):
         self.spark = spark
         self.tables = Tables(spark, tables_dir)
+        self.tables_dir = tables_dir
         self.settings = settings
         self._out_dir = out_dir
         self.resume = resume
@@ -54,12 +55,21 @@ class Study:
     def stage(self, name: str, build) -> DataFrame:
         """Write the result of `build()` as stage `name` and return it read back.
 
-        With `resume`, a stage that was completely written before is read instead.
+        With `resume`, a stage that was completely written before, from the same input
+        files and settings, is read instead.
         """
         path = self.stage_path(name)
-        if self.resume and stage_done(self.spark, path):
+        if not self.resume:
+            return write_table(build(), path)
+        if stage_done(self.spark, path, self.fingerprint):
             return read_stage(self.spark, path)
-        return write_table(build(), path)
+        table = write_table(build(), path)
+        mark_stage(self.spark, path, self.fingerprint)
+        return table
+
+    @cached_property
+    def fingerprint(self) -> str:
+        return inputs_fingerprint(self.spark, self.tables_dir, self.settings)
 
     # --- cohort ------------------------------------------------------------------------------
 
@@ -301,7 +311,7 @@ class Study:
         if not names:
             return None
         data = self.vectors(names, "pruned_vectors").where(~F.col("is_test"))
-        return M.fit_all({"forest": M.forest(self.settings.forest_trees, self.settings.seed)}, data)["forest"]
+        return M.fit_all({"forest": M.forest(self.settings.forest_trees, self.settings.seed)}, data, self.settings)["forest"]
 
     @cached_property
     def importances(self) -> DataFrame:
@@ -354,7 +364,7 @@ class Study:
             "forest": M.forest(s.forest_trees, s.seed),
             "neural": M.neural(len(self.selected_names), s.neural_hidden, s.neural_epochs, s.seed),
         }
-        return M.fit_all(est, self.train_data)
+        return M.fit_all(est, self.train_data, s)
 
     def test_scores(self, model: str) -> DataFrame:
         return M.score(self.fitted[model], self.test_data)

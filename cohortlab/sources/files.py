@@ -8,49 +8,50 @@ same path, so a job stopped half way and run again leaves the same tables.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-_CSV_TS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
+_CSV_OPTIONS = {
+    "header": "true",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "nullValue": "",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+}
+#: What a quoted empty field is read as before it becomes an empty text again; no text holds it.
+_EMPTY = "\ufdd0"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Comma-separated text with one header line, replacing earlier output.
 
     Timestamps are ISO text to the microsecond without zone; NULL is an empty
-    field and an empty string is written quoted, so the two stay apart; text
-    is quoted where needed so leading spaces and case survive.
+    field and an empty text a quoted one, so the two stay apart; text with
+    commas, quotes or line breaks is quoted, with quotes doubled.
     """
-    (
-        df.write.mode("overwrite")
-        .option("header", True)
-        .option("timestampNTZFormat", _CSV_TS_FORMAT)
-        .option("timestampFormat", _CSV_TS_FORMAT)
-        .option("nullValue", "")
-        .option("emptyValue", '""')
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .csv(path)
-    )
+    df.write.mode("overwrite").options(**_CSV_OPTIONS).option("emptyValue", '""').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Read headed CSV text with an explicit schema (types are never inferred)."""
-    return (
-        spark.read.schema(schema)
-        .option("header", True)
-        .option("timestampNTZFormat", _CSV_TS_FORMAT)
-        .option("timestampFormat", _CSV_TS_FORMAT)
-        .option("nullValue", "")
-        .option("emptyValue", "")
-        .option("ignoreLeadingWhiteSpace", False)
-        .option("ignoreTrailingWhiteSpace", False)
-        .option("mode", "FAILFAST")
-        .csv(path)
+    """Read what `write_csv` wrote, with an explicit schema (types are never inferred)."""
+    reader = spark.read.schema(schema).options(**_CSV_OPTIONS).option("emptyValue", _EMPTY)
+    rows = reader.option("multiLine", True).option("mode", "FAILFAST").csv(path)
+    return rows.select(
+        *[
+            F.when(F.col(f.name) == _EMPTY, "").otherwise(F.col(f.name)).alias(f.name)
+            if isinstance(f.dataType, T.StringType)
+            else F.col(f.name)
+            for f in schema.fields
+        ]
     )
 
 
@@ -72,11 +73,30 @@ def read_stage(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return reader.parquet(path)
 
 
-def stage_done(spark: SparkSession, path: str) -> bool:
-    """True when a stage at `path` was completely written (its commit marker exists)."""
-    jvm = spark.sparkContext._jvm
-    jpath = jvm.org.apache.hadoop.fs.Path(path.rstrip("/") + "/_SUCCESS")
-    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+def _hadoop_path(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def inputs_fingerprint(spark: SparkSession, tables_dir: str, settings: object) -> str:
+    """Digest of the settings and of the name, size and time of every file under `tables_dir`."""
+    fs, jpath = _hadoop_path(spark, tables_dir)
+    files, found = fs.listFiles(jpath, True), []
+    while files.hasNext():
+        f = files.next()
+        found.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hashlib.sha256(repr((settings, sorted(found))).encode()).hexdigest()[:32]
+
+
+def mark_stage(spark: SparkSession, path: str, fingerprint: str) -> None:
+    """Note in the stage at `path` what it was made from; overwriting the stage removes the note."""
+    fs, jpath = _hadoop_path(spark, f"{path.rstrip('/')}/_made_from_{fingerprint}")
+    fs.create(jpath, True).close()
+
+
+def stage_done(spark: SparkSession, path: str, fingerprint: str) -> bool:
+    """True when a stage at `path` was completely written from the same inputs and settings."""
+    fs, jpath = _hadoop_path(spark, f"{path.rstrip('/')}/_made_from_{fingerprint}")
     return bool(fs.exists(jpath))
 
 

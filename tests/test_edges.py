@@ -12,10 +12,12 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from cohortlab.config import DEFAULT
 from cohortlab.operators import metrics as Me
 from cohortlab.operators import selection as S
 from cohortlab.operators.scan import By, carry_last, running_sum
 from cohortlab.plans import queries as Q
+from cohortlab.sources.tables import SCHEMAS
 
 T0 = datetime(2020, 1, 1, 8, 0)
 
@@ -121,11 +123,11 @@ def test_last_observation_before_discharge(spark, tmp_tables):
     assert feats == {"last_901": 3.0, "last_904_77": 1.0}
 
 
-@pytest.mark.parametrize("blocks,hot_rows", [(1, 0), (3, 0), (7, 0), (4, 100), (4, 10_000)])
-def test_scans_split_a_hot_key(spark, blocks, hot_rows):
+@pytest.mark.parametrize("length", [None, 1, 7, 60, 1000])
+def test_scans_split_a_hot_key(spark, length):
     rows = [(1 if i % 3 else 2, i, float(i) if i % 4 else None) for i in range(200)]
     df = spark.createDataFrame(rows, "k long, t long, v double")
-    opts = {"blocks": blocks, "hot_rows": hot_rows}
+    opts = {"period": length and F.floor(F.col("t") / length)}
     got = carry_last(df, ["k"], [By("t")], F.col("v"), "last_v", **opts)
     got_ex = carry_last(df, ["k"], [By("t")], F.col("v"), "prev_v", inclusive=False, **opts)
     sums = running_sum(df, ["k"], [By("t")], {"n_before": F.lit(1), "s": F.col("v")}, inclusive=False, **opts)
@@ -171,3 +173,48 @@ def test_auc_ties_and_one_class(spark):
     assert auc["one"] is None
     curve = Me.roc_curve(scores).where("model = 'm'").orderBy(F.col("threshold").desc()).collect()
     assert [(c["fpr"], c["tpr"]) for c in curve] == [(0.0, 0.0), (1 / 3, 0.5), (2 / 3, 1.0), (1.0, 1.0)]
+
+
+def test_csv_text_reads_back_equal(spark, tmp_path):
+    from cohortlab.sources.files import read_csv, write_csv
+
+    texts = ["", None, " a ", 'say "hi"', "back\\slash\\", "two\nlines", "a,b", '""', "é\n"]
+    df = spark.createDataFrame(list(enumerate(texts)), "id long, text string")
+    write_csv(df, str(tmp_path / "csv"))
+    assert dict(read_csv(spark, str(tmp_path / "csv"), df.schema).collect()) == dict(enumerate(texts))
+
+
+def test_quarantine_holds_surplus_copies(spark):
+    from cohortlab.operators.cohort import defective_unit_rows
+
+    t = datetime(2020, 1, 1)
+    good, bad = (1, 10, 100, t, t, "icu", 1, 1), (1, 11, None, t, t, "icu", 1, 1)
+    df = spark.createDataFrame([good] * 3 + [bad] * 2 + [(2, *good[1:])], SCHEMAS["unit_stays"])
+    assert sorted(r["encounter"] for r in defective_unit_rows(df).collect()) == [10, 10, 11, 11]
+
+
+def test_resume_only_from_the_same_inputs_and_settings(spark, tmp_path):
+    from cohortlab.sources.files import inputs_fingerprint, mark_stage, stage_done, write_table
+
+    tables, stage = str(tmp_path / "tables"), str(tmp_path / "stage")
+    write_table(spark.range(3), f"{tables}/a.parquet")
+    first = inputs_fingerprint(spark, tables, DEFAULT)
+    write_table(spark.range(1), stage)
+    assert not stage_done(spark, stage, first)
+    mark_stage(spark, stage, first)
+    assert stage_done(spark, stage, first) and spark.read.parquet(stage).count() == 1
+    assert inputs_fingerprint(spark, tables, DEFAULT.with_(seed=1)) != first
+    write_table(spark.range(4), f"{tables}/a.parquet")
+    assert inputs_fingerprint(spark, tables, DEFAULT) != first
+    write_table(spark.range(2), stage)
+    assert not stage_done(spark, stage, first)
+
+
+def test_wide_table_keeps_features_that_differ_in_case(spark, tmp_path):
+    from cohortlab.operators.assemble import wide
+
+    names = ["unit_ICU", "unit_Icu", "unit_icu", "age"]
+    df = spark.createDataFrame([(1, 2, f, float(i)) for i, f in enumerate(names)], "encounter long, person_id long, feature string, value double")
+    wide(df, names).write.parquet(str(tmp_path / "wide"))
+    row = spark.read.parquet(str(tmp_path / "wide")).first().asDict()
+    assert row == {"encounter": 1, "person_id": 2, "unit_ICU": 0.0, "unit_Icu__2": 1.0, "unit_icu__3": 2.0, "age": 3.0}
