@@ -10,6 +10,11 @@ Steps, each a DataFrame -> DataFrame function:
 * `labelled_unit_rows`   unit rows of kidney-injury encounters with their label
 * `final_cohort`         the same without encounters that end in death
 
+An encounter normally belongs to one person.  If the export lists it under
+several, it counts for each of them: it stands in the sequence of each, and a
+diagnosis or death of any of them is one of the encounter.  Where a result has
+room for one person only, it names the smallest id.
+
 No step forms all pairs of rows of one person: the visit link is an
 equi-join on (person, visit), and every time-window link is an ordered scan
 (`operators.scan`), linear in the rows of a person however many there are.
@@ -36,10 +41,10 @@ def encounter_table(unit_stays: DataFrame) -> DataFrame:
 
     The attributes are equal on all unit rows of an encounter; `max` picks that
     value and keeps NULL only when every row is NULL.  Exactly repeated rows are
-    counted in `num_units`.
+    counted in `num_units`.  Of several persons, the smallest id is named.
     """
     return unit_stays.groupBy("encounter").agg(
-        F.max("person_id").alias("person_id"),
+        F.min("person_id").alias("person_id"),
         F.max("visit_occurrence_id").alias("visit_occurrence_id"),
         F.max("hospital_admission_time").alias("hospital_admission_time"),
         F.max("hospital_discharge_time").alias("hospital_discharge_time"),
@@ -50,13 +55,9 @@ def encounter_table(unit_stays: DataFrame) -> DataFrame:
 
 
 def person_encounters(unit_stays: DataFrame) -> DataFrame:
-    """Distinct (person, encounter) pairs with the admission time.
-
-    An encounter normally belongs to one person; if the export lists it under
-    two, it takes part in the sequence of each.
-    """
+    """Distinct (person, encounter) pairs with their earliest admission time."""
     return unit_stays.groupBy("person_id", "encounter").agg(
-        F.max("hospital_admission_time").alias("hospital_admission_time")
+        F.min("hospital_admission_time").alias("hospital_admission_time")
     )
 
 
@@ -71,23 +72,15 @@ def next_encounters(unit_stays: DataFrame) -> DataFrame:
 
 
 def days_to_next_admission(unit_stays: DataFrame) -> DataFrame:
-    """Per encounter with a next encounter: that encounter and the whole days between the admissions.
-
-    One row per encounter; an encounter listed under two persons reports the
-    sequence of the smaller person id.
-    """
-    nxt = next_encounters(unit_stays).where(F.col("next_encounter").isNotNull())
-    row = F.struct(
-        "person_id", "next_encounter",
+    """Per person and encounter with a next encounter: that encounter and the whole days between the admissions."""
+    return next_encounters(unit_stays).where(F.col("next_encounter").isNotNull()).select(
+        "encounter", "person_id", "next_encounter",
         floor_days_between(F.col("hospital_admission_time"), F.col("next_admission_time")).alias("gap_days"),
     )
-    return nxt.groupBy("encounter").agg(F.min_by(row, F.col("person_id")).alias("_r")).select(
-        "encounter", "_r.person_id", "_r.next_encounter", "_r.gap_days"
-    )
 
 
 def readmission_labels(unit_stays: DataFrame, window_days: int = 30) -> DataFrame:
-    """Encounters whose next encounter (by number) is admitted within `window_days` whole days.
+    """Persons' encounters whose next encounter (by number) is admitted within `window_days` whole days.
 
     The gap is floored to whole days, so the test is
     admission(next) < admission(this) + (window_days + 1) days; a next encounter
@@ -95,8 +88,7 @@ def readmission_labels(unit_stays: DataFrame, window_days: int = 30) -> DataFram
     """
     nxt = next_encounters(unit_stays)
     gap = micros_between(F.col("hospital_admission_time"), F.col("next_admission_time"))
-    hits = nxt.where(gap < F.lit((window_days + 1) * _DAY_MICROS))
-    return hits.groupBy("encounter").agg(F.min("person_id").alias("person_id")).select(
+    return nxt.where(gap < F.lit((window_days + 1) * _DAY_MICROS)).select(
         "person_id", "encounter", F.lit(1).alias("readmission")
     )
 
@@ -141,25 +133,28 @@ def aki_encounters(unit_stays: DataFrame, aki_conditions: DataFrame) -> DataFram
     return by_visit.unionByName(by_time).distinct()
 
 
-def in_stay_death_encounters(encounters: DataFrame, aki: DataFrame, death: DataFrame) -> DataFrame:
-    """Kidney-injury encounters with a death time of the person inside the stay (inclusive)."""
+def in_stay_death_encounters(unit_stays: DataFrame, aki: DataFrame, death: DataFrame) -> DataFrame:
+    """Kidney-injury encounters with a death time of a person of theirs inside the stay (inclusive)."""
     stays = (
-        encounters.join(aki, "encounter", "left_semi")
+        unit_stays.join(aki, "encounter", "left_semi")
         .select("encounter", "person_id", "hospital_admission_time", "hospital_discharge_time")
         .where(F.col("hospital_discharge_time").isNotNull())
+        .distinct()
     )
     deaths = death.select("person_id", "death_datetime").where(F.col("death_datetime").isNotNull()).distinct()
     probed = first_event_at_or_after(
         stays, deaths, "person_id", "hospital_admission_time", "death_datetime", "_first_death"
     )
-    return probed.where(F.col("_first_death") <= F.col("hospital_discharge_time")).select(
-        "encounter", "person_id"
+    return (
+        probed.where(F.col("_first_death") <= F.col("hospital_discharge_time"))
+        .groupBy("encounter")
+        .agg(F.min("person_id").alias("person_id"))
     )
 
 
 def labelled_unit_rows(unit_stays: DataFrame, aki: DataFrame, labels: DataFrame) -> DataFrame:
     """Unit rows of kidney-injury encounters with readmission 1/0 (repeated rows stay repeated)."""
-    label_of = aki.join(labels.select("encounter", "readmission"), "encounter", "left").select(
+    label_of = aki.join(labels.select("encounter", "readmission").distinct(), "encounter", "left").select(
         "encounter", F.coalesce(F.col("readmission"), F.lit(0)).cast("int").alias("readmission")
     )
     return unit_stays.join(label_of, "encounter", "inner").select(*UNIT_COLUMNS, "readmission")
@@ -213,13 +208,13 @@ def unit_stays_validation(unit_stays: DataFrame) -> DataFrame:
         F.explode(F.array(*[F.when(cond, F.lit(name)) for name, cond in flags.items()])).alias("problem"),
     ).where(F.col("problem").isNotNull())
     simple = per_row.groupBy("encounter", "problem").agg(
-        F.max("person_id").alias("person_id"), F.count(F.lit(1)).alias("rows")
+        F.min("person_id").alias("person_id"), F.count(F.lit(1)).alias("rows")
     )
     repeats = (
         unit_stays.groupBy(*UNIT_COLUMNS).count()
         .where(F.col("count") > 1)
         .groupBy("encounter")
-        .agg(F.max("person_id").alias("person_id"), F.sum(F.col("count") - 1).alias("rows"))
+        .agg(F.min("person_id").alias("person_id"), F.sum(F.col("count") - 1).alias("rows"))
         .select("encounter", F.lit("repeated_row").alias("problem"), "person_id", "rows")
     )
     return simple.unionByName(repeats).select("encounter", "person_id", "problem", "rows")

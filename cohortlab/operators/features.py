@@ -279,7 +279,7 @@ def encounter_info(cohort: DataFrame, planned_visits: DataFrame) -> DataFrame:
     person, admission flag, kidney stage, one care unit, and the label with planned
     visits masked to 0."""
     enc = cohort.groupBy("encounter").agg(
-        F.max("person_id").alias("person_id"),
+        F.min("person_id").alias("person_id"),
         F.max("visit_occurrence_id").alias("visit_occurrence_id"),
         F.max("hospital_admission_time").alias("_adm"),
         F.max("hospital_discharge_time").alias("_dis"),

@@ -13,7 +13,7 @@ from __future__ import annotations
 # Building blocks shared by the statements below (WITH-clause items).
 _ENCOUNTERS = """
 enc AS (
-  SELECT encounter, max(person_id) AS person_id, max(visit_occurrence_id) AS visit_occurrence_id,
+  SELECT encounter, min(person_id) AS person_id, max(visit_occurrence_id) AS visit_occurrence_id,
          max(hospital_admission_time) AS adm, max(hospital_discharge_time) AS dis,
          max(kdigo) AS kdigo, max(hospital_admission) AS hospital_admission, count(*) AS num_units
   FROM unit_stays GROUP BY encounter
@@ -21,7 +21,7 @@ enc AS (
 
 _LABELS = """
 pairs AS (
-  SELECT person_id, encounter, max(hospital_admission_time) AS adm FROM unit_stays GROUP BY person_id, encounter
+  SELECT person_id, encounter, min(hospital_admission_time) AS adm FROM unit_stays GROUP BY person_id, encounter
 ),
 nxt AS (
   SELECT encounter, person_id, adm,
@@ -30,8 +30,7 @@ nxt AS (
   FROM pairs
 ),
 labels AS (
-  SELECT min(person_id) AS person_id, encounter, 1 AS readmission FROM nxt
-  WHERE next_adm < adm + INTERVAL 31 DAY GROUP BY encounter
+  SELECT person_id, encounter, 1 AS readmission FROM nxt WHERE next_adm < adm + INTERVAL 31 DAY
 )"""
 
 _AKI = """
@@ -56,14 +55,15 @@ _COHORT = """
 labelled AS (
   SELECT u.person_id, u.encounter, u.visit_occurrence_id, u.hospital_admission_time, u.hospital_discharge_time,
          u.careunit, u.kdigo, u.hospital_admission,
-         CASE WHEN l.encounter IS NULL THEN 0 ELSE 1 END AS readmission
+         CASE WHEN u.encounter IN (SELECT encounter FROM labels) THEN 1 ELSE 0 END AS readmission
   FROM unit_stays u JOIN aki_enc a ON a.encounter = u.encounter
-  LEFT JOIN labels l ON l.encounter = u.encounter
 ),
 deaths_in_stay AS (
-  SELECT DISTINCT e.encounter, e.person_id
-  FROM enc e JOIN aki_enc a ON a.encounter = e.encounter JOIN death d ON d.person_id = e.person_id
-  WHERE timezone('UTC', d.death_datetime) >= e.adm AND timezone('UTC', d.death_datetime) <= e.dis
+  SELECT u.encounter, min(u.person_id) AS person_id
+  FROM unit_stays u JOIN aki_enc a ON a.encounter = u.encounter JOIN death d ON d.person_id = u.person_id
+  WHERE timezone('UTC', d.death_datetime) >= u.hospital_admission_time
+    AND timezone('UTC', d.death_datetime) <= u.hospital_discharge_time
+  GROUP BY u.encounter
 ),
 cohort AS (
   SELECT * FROM labelled WHERE encounter NOT IN (SELECT encounter FROM deaths_in_stay)
@@ -83,8 +83,7 @@ SELECT person_id, encounter, readmission FROM labels"""
 DAYS_TO_NEXT_ADMISSION_SQL = f"""WITH {_ENCOUNTERS}, {_LABELS}
 SELECT encounter, person_id, next_encounter,
        CAST(floor((epoch_us(next_adm) - epoch_us(adm)) / 86400000000.0) AS BIGINT) AS gap_days
-FROM (SELECT *, row_number() OVER (PARTITION BY encounter ORDER BY person_id) AS rn
-      FROM nxt WHERE next_encounter IS NOT NULL) WHERE rn = 1"""
+FROM nxt WHERE next_encounter IS NOT NULL"""
 
 AKI_CONDITION_ROWS_SQL = f"""WITH {_AKI}
 SELECT * FROM aki_cond"""
@@ -245,9 +244,9 @@ WITH flagged AS (
   UNION ALL SELECT encounter, person_id, 'visit_missing' FROM unit_stays WHERE visit_occurrence_id IS NULL
   UNION ALL SELECT encounter, person_id, 'careunit_missing' FROM unit_stays WHERE careunit IS NULL
 )
-SELECT encounter, max(person_id) AS person_id, problem, count(*) AS rows FROM flagged GROUP BY encounter, problem
+SELECT encounter, min(person_id) AS person_id, problem, count(*) AS rows FROM flagged GROUP BY encounter, problem
 UNION ALL
-SELECT encounter, max(person_id), 'repeated_row', sum(surplus) FROM (
+SELECT encounter, min(person_id), 'repeated_row', sum(surplus) FROM (
   SELECT u.encounter, u.person_id, count(*) - 1 AS surplus FROM unit_stays u
   GROUP BY u.person_id, u.encounter, u.visit_occurrence_id, u.hospital_admission_time, u.hospital_discharge_time,
            u.careunit, u.kdigo, u.hospital_admission
@@ -346,7 +345,7 @@ info AS (
          CASE WHEN e.visit_occurrence_id IN (SELECT visit_occurrence_id FROM planned_visits
                                              WHERE visit_occurrence_id IS NOT NULL) THEN 0
               ELSE e.readmission END AS readmission
-  FROM (SELECT encounter, max(person_id) AS person_id, max(visit_occurrence_id) AS visit_occurrence_id,
+  FROM (SELECT encounter, min(person_id) AS person_id, max(visit_occurrence_id) AS visit_occurrence_id,
                max(hospital_admission_time) AS adm, max(hospital_discharge_time) AS dis, count(*) AS num_units,
                max(careunit) AS careunit, max(hospital_admission) AS hospital_admission, max(kdigo) AS kdigo,
                max(readmission) AS readmission

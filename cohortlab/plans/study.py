@@ -89,7 +89,9 @@ class Study:
 
     @cached_property
     def aki_encounters(self) -> DataFrame:
-        return C.aki_encounters(self.tables.unit_stays, self.aki_condition_rows)
+        return self.stage(
+            "aki_encounters", lambda: C.aki_encounters(self.tables.unit_stays, self.aki_condition_rows)
+        )
 
     @cached_property
     def labelled_unit_rows(self) -> DataFrame:
@@ -97,7 +99,7 @@ class Study:
 
     @cached_property
     def in_stay_deaths(self) -> DataFrame:
-        return C.in_stay_death_encounters(self.encounters, self.aki_encounters, self.tables.death)
+        return C.in_stay_death_encounters(self.tables.unit_stays, self.aki_encounters, self.tables.death)
 
     @cached_property
     def cohort(self) -> DataFrame:
