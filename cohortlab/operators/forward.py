@@ -8,11 +8,10 @@ candidate with the best mean accuracy joins the chosen set.
 
 All |candidates| x 5 models of a round are fitted together by Newton's
 method.  One Newton iteration is one pass over the data: every partition
-computes, with numpy over its own rows, the gradient and Hessian of every
-model, and the per-partition arrays are summed with a tree reduction.  Only
-the model coefficients (a few numbers per model) live on the driver; the rows
-stay on the executors, so a round costs about ten passes however large the
-table is.
+computes, with numpy over its own rows, the gradient and Hessian of one model
+after the other; these are summed and solved by model, on the executors too.
+Only the model coefficients (a few numbers per model) reach the driver, and a
+round costs about ten passes however large the table is.
 """
 
 from __future__ import annotations
@@ -29,6 +28,7 @@ from cohortlab.operators.selection import to_vectors
 from cohortlab.sources.files import run_dir, write_table
 
 _BLOB = "blob binary"
+_MODEL_BLOB = "model long, blob binary"
 
 # the per-partition kernels below run in Python workers: ship them by value so
 # executors need numpy and pandas but not this package
@@ -52,26 +52,42 @@ def _partition_batches(it):
 
 
 def _newton_stats(chosen, cands, weights, folds):
-    d = len(chosen) + 2
+    """Per model (candidate and fold): gradient and Hessian over a partition's rows."""
 
     def run(it):
         import pandas as pd
 
         part = _partition_batches(it)
-        out = np.zeros(len(cands) * folds * (d + d * d))
-        if part is not None:
-            x, y, fold = part
-            pos = 0
-            for ci, c in enumerate(cands):
-                xc = _design(x, chosen, c)
-                for f in range(folds):
-                    m = fold != f
-                    xm, ym = xc[m], y[m]
-                    p = 1.0 / (1.0 + np.exp(-(xm @ weights[ci, f])))
-                    out[pos:pos + d] = xm.T @ (p - ym)
-                    out[pos + d:pos + d + d * d] = (xm.T @ (xm * (p * (1 - p))[:, None])).ravel()
-                    pos += d + d * d
-        yield pd.DataFrame({"blob": [out.tobytes()]})
+        if part is None:
+            return
+        x, y, fold = part
+        for ci, c in enumerate(cands):
+            xc = _design(x, chosen, c)
+            blobs = []
+            for f in range(folds):
+                m = fold != f
+                xm, ym = xc[m], y[m]
+                p = 1.0 / (1.0 + np.exp(-(xm @ weights[ci, f])))
+                blobs.append(np.vstack([xm.T @ (p - ym), xm.T @ (xm * (p * (1 - p))[:, None])]).tobytes())
+            yield pd.DataFrame({"model": np.arange(ci * folds, (ci + 1) * folds), "blob": blobs})
+
+    return run
+
+
+def _newton_step(weights, c_penalty):
+    """Sum a model's gradients and Hessians and solve for its step."""
+
+    def run(pdf):
+        import pandas as pd
+
+        model = int(pdf["model"].iloc[0])
+        w = weights.reshape(-1, weights.shape[-1])[model]
+        total = np.zeros((len(w) + 1, len(w)))
+        for blob in pdf["blob"]:
+            total += np.frombuffer(blob).reshape(total.shape)
+        penalty = np.diag([0.0] + [1.0] * (len(w) - 1))  # not on the intercept
+        step = np.linalg.lstsq(c_penalty * total[1:] + penalty, c_penalty * total[0] + penalty @ w, rcond=None)[0]
+        return pd.DataFrame({"model": [model], "blob": [step.tobytes()]})
 
     return run
 
@@ -96,8 +112,9 @@ def _accuracy_stats(chosen, cands, weights, folds):
     return run
 
 
-def _reduce(df: DataFrame, fn) -> np.ndarray:
-    arrays = df.mapInPandas(fn, _BLOB).rdd.map(lambda r: np.frombuffer(r.blob, dtype=np.float64))
+def summed_over_partitions(df: DataFrame, fn, dtype: type = np.float64) -> np.ndarray:
+    """Sum of the arrays that `fn` gives, as bytes of `dtype`, for the partitions of `df`."""
+    arrays = df.mapInPandas(fn, _BLOB).rdd.map(lambda r: np.frombuffer(r.blob, dtype=dtype))
     return arrays.treeReduce(lambda a, b: a + b, depth=2)
 
 
@@ -107,10 +124,13 @@ def forward_select(
     c_penalty: float = 1.0,
     folds: int = 5,
     seed: int = 42,
-    max_newton: int = 30,
+    max_newton: int = 100,
     tol: float = 1e-8,
 ) -> DataFrame:
-    """(step, feature): features in the order they were chosen, half the candidates (rounded down)."""
+    """(step, feature): features in the order they were chosen, half the candidates (rounded down).
+
+    Fits that are not finished after `max_newton` passes are an error.
+    """
     spark = matrix.sparkSession
     names = sorted(candidates)
     target = len(names) // 2
@@ -132,21 +152,19 @@ def forward_select(
         cands = [i for i in range(len(names)) if i not in chosen]
         d = len(chosen) + 2
         w = np.zeros((len(cands), folds, d))
-        penalty = np.eye(d)
-        penalty[0, 0] = 0.0
         for _ in range(max_newton):
-            stats = _reduce(data, _newton_stats(chosen, cands, w, folds)).reshape(len(cands), folds, d + d * d)
-            biggest = 0.0
-            for ci in range(len(cands)):
-                for f in range(folds):
-                    g = c_penalty * stats[ci, f, :d] + penalty @ w[ci, f]
-                    h = c_penalty * stats[ci, f, d:].reshape(d, d) + penalty
-                    step = np.linalg.lstsq(h, g, rcond=None)[0]
-                    w[ci, f] -= step
-                    biggest = max(biggest, float(np.max(np.abs(step))))
+            stats = data.mapInPandas(_newton_stats(chosen, cands, w, folds), _MODEL_BLOB)
+            biggest, before = 0.0, w
+            w = before.copy()
+            for row in stats.groupBy("model").applyInPandas(_newton_step(before, c_penalty), _MODEL_BLOB).collect():
+                step = np.frombuffer(row["blob"])
+                w[divmod(row["model"], folds)] -= step
+                biggest = max(biggest, float(np.max(np.abs(step))))
             if biggest < tol:
                 break
-        acc = _reduce(data, _accuracy_stats(chosen, cands, w, folds)).reshape(len(cands), folds, 2)
+        else:
+            raise RuntimeError(f"logistic fits of step {len(chosen) + 1} did not converge in {max_newton} passes")
+        acc = summed_over_partitions(data, _accuracy_stats(chosen, cands, w, folds)).reshape(len(cands), folds, 2)
         with np.errstate(invalid="ignore", divide="ignore"):
             mean_acc = np.nanmean(acc[:, :, 0] / acc[:, :, 1], axis=1)
         best = cands[int(np.nanargmax(mean_acc))]

@@ -1,6 +1,6 @@
 """Readmission models on the selected features: split, fit, score.
 
-The models are `pyspark.ml` estimators, so fitting is distributed
+Two of the models are `pyspark.ml` estimators, so fitting is distributed
 (L-BFGS / OWL-QN gradients and tree statistics are tree-aggregated over the
 partitions); only the fitted parameters live on the driver.
 
@@ -8,10 +8,8 @@ partitions); only the fitted parameters live on the driver.
   "C = 1 on the summed log-loss" is Spark's objective (mean log-loss plus
   regParam/2 |w|^2) with regParam = 1 / (C n), standardisation off.
 * forest: 100 trees, sqrt(p) features per split, grown to Spark's depth cap.
-* neural: a feed-forward network p -> 100 -> 1000 -> 2 trained for 80
-  iterations.  Spark's perceptron uses sigmoid hidden units, a softmax output
-  and L-BFGS; rectified units, dropout and the weight penalty of the original
-  network have no equivalent in `pyspark.ml`.
+* neural: a feed-forward network p -> 100 -> 1000 -> 1 with rectified units,
+  dropout and a weight penalty (`operators.network`), 80 passes.
 """
 
 from __future__ import annotations
@@ -19,16 +17,13 @@ from __future__ import annotations
 import warnings
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import (
-    LogisticRegression,
-    MultilayerPerceptronClassifier,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT, Settings
+from cohortlab.operators.network import Network, NetworkModel
 
 #: Deepest tree that Spark can grow.
 MAX_DEPTH = 30
@@ -60,11 +55,8 @@ def forest(n_trees: int = 100, seed: int = 42) -> RandomForestClassifier:
     )
 
 
-def neural(n_features: int, hidden: tuple[int, ...] = (100, 1000), epochs: int = 80, seed: int = 42):
-    return MultilayerPerceptronClassifier(
-        featuresCol="features", labelCol="label", layers=[n_features, *hidden, 2], maxIter=epochs, seed=seed,
-        blockSize=128,
-    )
+def neural(n_features: int, hidden: tuple[int, ...] = (100, 1000), epochs: int = 80, seed: int = 42) -> Network:
+    return Network(n_features, hidden, epochs, seed)
 
 
 def training_input(train: DataFrame, partitions: int) -> DataFrame:
@@ -99,6 +91,8 @@ def fit_all(estimators: dict, train: DataFrame, settings: Settings = DEFAULT) ->
 
 def score(model, data: DataFrame) -> DataFrame:
     """(encounter, label, score): the predicted probability of readmission."""
+    if isinstance(model, NetworkModel):
+        return model.score(data)
     out = model.transform(data)
     return out.select(
         "encounter", F.col("label").cast("int").alias("label"),
@@ -106,6 +100,14 @@ def score(model, data: DataFrame) -> DataFrame:
     )
 
 
+def save(model, spark: SparkSession, path: str) -> None:
+    """Write a fitted model, replacing earlier output."""
+    if isinstance(model, NetworkModel):
+        model.save(spark, path)
+    else:
+        model.write().overwrite().save(path)
+
+
 def importances(model, features: list[str]) -> list[tuple[str, float]]:
     """(feature, importance) of a fitted forest: mean impurity decrease, normalised to sum 1."""
     imp = model.featureImportances.toArray()

@@ -151,7 +151,7 @@ def readmission_model_training(
     }
     scores = None
     for name, model in M.fit_all(est, train, s).items():
-        model.write().overwrite().save(f"{out}/model_{name}")
+        M.save(model, spark, f"{out}/model_{name}")
         part = M.score(model, test).select(F.lit(name).alias("model"), "encounter", "label", "score")
         scores = part if scores is None else scores.unionByName(part)
     scores = write_table(scores, f"{out}/test_scores")

@@ -4,14 +4,17 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
 from cohortlab.operators import metrics as Me
 from cohortlab.operators import models as M
+from cohortlab.operators import network as N
 from cohortlab.operators import selection as S
 
 
@@ -105,6 +108,36 @@ def test_forward_selection_first_step_matches_brute_force(spark):
     assert got[0] == best
 
 
+def test_network_gradient_is_the_slope_of_the_loss():
+    rng = np.random.default_rng(1)
+    sizes = [4, 5, 6, 1]
+    flat = N.first_weights(sizes, 2).astype(float) + rng.normal(0, 0.05, len(N.first_weights(sizes, 2)))
+    x, y, kept = rng.normal(size=(9, 4)), rng.integers(0, 2, 9).astype(float), rng.integers(0, 2, (9, 5)) / 0.7
+    got = N.gradient(flat, sizes, x, y, 0.1, kept)
+    for i in range(len(flat)):
+        up, down = flat.copy(), flat.copy()
+        up[i] += 1e-6
+        down[i] -= 1e-6
+        slope = (N.loss(up, sizes, x, y, 0.1, kept) - N.loss(down, sizes, x, y, 0.1, kept)) / 2e-6
+        assert got[i] == pytest.approx(slope, abs=1e-6)
+
+
+def test_network_learns_and_is_saved(spark, tmp_path):
+    rnd = random.Random(4)
+    rows = []
+    for e in range(600):
+        x = [rnd.gauss(0, 1) for _ in range(3)]
+        rows.append((e, float(x[0] > x[1]), Vectors.dense(x)))
+    data = spark.createDataFrame(rows, ["encounter", "label", "features"]).repartition(3, "encounter")
+    model = M.fit_all({"neural": M.neural(3)}, data)["neural"]
+    scores = {r["encounter"]: r["score"] for r in M.score(model, data).collect()}
+    assert all(0 <= s <= 1 for s in scores.values())
+    assert Me.roc_auc(M.score(model, data).withColumn("model", F.lit("m"))).first()["auc"] > 0.95
+    M.save(model, spark, str(tmp_path / "network"))
+    again = N.NetworkModel.load(spark, str(tmp_path / "network"))
+    assert {r["encounter"]: r["score"] for r in M.score(again, data).collect()} == scores
+
+
 def test_features_differing_only_in_case_stay_apart(spark):
     # care units spelled with different letter case are different one-hot features
     names = ["unit_MEDICAL ICU", "unit_Medical ICU", "unit_medical icu"]
