@@ -15,16 +15,14 @@ A list's sets are compared by one product of their incidence matrices, cut into
 tiles, and only the links of a spanning forest leave the task: a group of n
 copies gives n - 1 rows.  Connected components of these links are the groups.
 
-A large set is first entered in the lists of its 12 least shingles, where nearly
-all of its links are found.  Two similar sets are sure to meet only if each is
-listed under so many shingles as the other may lack, a fifth of them.  These
-further lists are compared by the groups of their members alone, and opened only
-where members are in different groups, so that no link between groups is lost.
+A large set is entered in at most 28 lists.  Up to 135 shingles that finds every
+similar set.  Two larger sets of similarity 0.8 have none of their 28 least
+shared shingles in common with a probability of at most 0.2 ** 28, which is half
+the chance that two given shingles have the same 64-bit hash.
 """
 
 from __future__ import annotations
 
-from functools import partial
 from itertools import combinations
 
 import numpy as np
@@ -39,7 +37,7 @@ from cohortlab.sources.files import run_dir, write_table
 
 WORDS = 5
 PERCENT = 80
-LISTS = 12
+LISTS = 28
 
 _TILE = 2048
 
@@ -58,21 +56,18 @@ def _pairs_from(size: int) -> int:
 SMALL = max(n for n in range(2, 200) if _pairs_from(n) * (_pairs_from(n) - 1) // 2 <= LISTS)
 
 
-def _lists(shingles: np.ndarray, shared: np.ndarray, first: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the lists that a set (ascending hashes) is entered in: at most `first` single ones, and the
-    further ones without which a similar set could be missed.  Unshared shingles need no list."""
-    size, keys, further = len(shingles), [], shingles[:0]
+def _lists(shingles: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """Keys of the lists that a set (ascending hashes) is entered in; unshared shingles need no list."""
+    size, keys = len(shingles), []
     if 2 <= size <= SMALL:
         few = range(min(_pairs_from(size), size))
         keys = [joined(shingles[a : a + 1], shingles[b : b + 1])[0] for a, b in combinations(few, 2) if shared[a] and shared[b]]
     if _least_overlap(SMALL + 1) <= size:
-        single = shingles[shared][: int(shared.sum()) - _least_overlap(size) + 1]
-        keys.extend(single[:first])
-        further = single[first:]
-    return np.array(keys, np.uint64), further
+        keys.extend(shingles[shared][:LISTS])
+    return np.array(keys, np.uint64)
 
 
-def _sets(block: Block, ask, first_lists: int) -> pa.RecordBatch:
+def _sets(block: Block, ask) -> pa.RecordBatch:
     """One row per document: id, set size and set id; the first document of a set that can have links also has lists."""
     hashes, rows = block_words(block, lower=True)
     n = len(block.ids)
@@ -96,18 +91,14 @@ def _sets(block: Block, ask, first_lists: int) -> pa.RecordBatch:
     keys, which, counts = np.unique(everything, return_inverse=True, return_counts=True)
     shared = ask("shingles", keys, again=counts > 1)[which] if len(keys) else np.zeros(0, bool)
     lists: list[np.ndarray | None] = [None] * n
-    further: list[np.ndarray | None] = [None] * n
     shingles: list[bytes | None] = [None] * n
     for i, own in zip(kept, np.split(shared, np.cumsum(sizes[kept])[:-1])):
         if sizes[i] and own.sum() >= _least_overlap(int(sizes[i])):
-            lists[i], further[i] = (keys.view(np.int64) for keys in _lists(sets[i], own, first_lists))
+            lists[i] = _lists(sets[i], own).view(np.int64)
             shingles[i] = sets[i][own].tobytes()
     return pa.RecordBatch.from_arrays(
-        [
-            block.ids, pa.array(sizes), pa.array(ids), pa.array(lists, pa.list_(pa.int64())),
-            pa.array(further, pa.list_(pa.int64())), pa.array(shingles, pa.binary()),
-        ],
-        ["doc_id", "n_shingles", "set_id", "lists", "further", "shingles"],
+        [block.ids, pa.array(sizes), pa.array(ids), pa.array(lists, pa.list_(pa.int64())), pa.array(shingles, pa.binary())],
+        ["doc_id", "n_shingles", "set_id", "lists", "shingles"],
     )
 
 
@@ -199,38 +190,7 @@ def components(links: DataFrame, folder: str) -> DataFrame:
             return labels.select("node", "component")
 
 
-def _links(sets: DataFrame, listed: DataFrame) -> DataFrame:
-    """Links (a, b) between the members (set_id) of each list."""
-    parts = PARTS_PER_PARTITION * int(sets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Shingles travel to lists of two or more different sets only.  Lists with the same
-    # members find the same links, so one of them is enough.
-    members = listed.groupBy("list").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
-    shared = members.where("n > 1").groupBy("n", "members").agg(F.min("list").alias("list")).select("list")
-    entries = sets.select("set_id", "n_shingles", "shingles").join(listed.join(shared, "list", "left_semi"), "set_id")
-    return (
-        entries.withColumn("part", F.pmod(F.xxhash64("list"), F.lit(parts)))
-        .groupBy("part")
-        .applyInArrow(_link_lists, "a long, b long")
-    )
-
-
-def _lists_between_groups(sets: DataFrame, groups: DataFrame) -> DataFrame:
-    """Members (set_id, list) of the lists with a further entry whose members are in different groups."""
-    grouped = sets.join(groups, F.col("set_id") == F.col("node"), "left").select(
-        "set_id", "lists", "further", F.coalesce("component", "set_id").alias("component")
-    )
-    listed = grouped.select("set_id", "component", F.explode("further").alias("list"), F.lit(True).alias("late")).unionByName(
-        grouped.select("set_id", "component", F.explode("lists").alias("list"), F.lit(False).alias("late"))
-    )
-    between = (
-        listed.groupBy("list")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.max("late").alias("late"))
-        .where("late and low < high")
-    )
-    return listed.select("set_id", "list").join(between.select("list"), "list", "left_semi")
-
-
-def group_similar(docs: DataFrame, first_lists: int = LISTS) -> DataFrame:
+def group_similar(docs: DataFrame) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id.
 
     A-Z are lowered; words are runs of anything but white space.  A set holds the
@@ -238,21 +198,27 @@ def group_similar(docs: DataFrame, first_lists: int = LISTS) -> DataFrame:
     documents are linked if 100 * common >= 80 * all shingles; `component_id` is
     the least doc_id that links reach.  Null texts and texts without words have
     empty sets and are linked with nothing.  Documents with null ids take part,
-    but a group is named by another id if it has one.  `first_lists` changes how the
-    work is divided, not the result.
+    but a group is named by another id if it has one.
     """
     spark = docs.sparkSession
     key = docs.schema["doc_id"].dataType.simpleString()
     folder = run_dir(spark, "set-join")
-    schema = f"doc_id {key}, n_shingles long, set_id long, lists array<long>, further array<long>, shingles binary"
-    listing = partial(_sets, first_lists=first_lists)
-    sets = write_table(solve(docs.select("doc_id", "text"), listing, {"shingles": is_repeated}, schema, "shingles"), f"{folder}/sets")
+    schema = f"doc_id {key}, n_shingles long, set_id long, lists array<long>, shingles binary"
+    sets = write_table(solve(docs.select("doc_id", "text"), _sets, {"shingles": is_repeated}, schema, "shingles"), f"{folder}/sets")
+    parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = sets.where(F.col("shingles").isNotNull()).dropDuplicates(["set_id"])
-    links = write_table(_links(distinct, distinct.select("set_id", F.explode("lists").alias("list"))), f"{folder}/first-links")
-    found = components(links, f"{folder}/first")
-    between = write_table(_lists_between_groups(distinct.drop("shingles"), found), f"{folder}/between")
-    if not between.isEmpty():
-        found = components(links.unionByName(_links(distinct, between)), f"{folder}/all")
+    listed = distinct.select("set_id", F.explode("lists").alias("list"))
+    # Shingles travel to lists of two or more different sets only.  Lists with the same
+    # members find the same links, so one of them is enough.
+    members = listed.groupBy("list").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
+    shared = members.where("n > 1").groupBy("n", "members").agg(F.min("list").alias("list")).select("list")
+    entries = distinct.drop("lists", "doc_id").join(listed.join(shared, "list", "left_semi"), "set_id")
+    links = (
+        entries.withColumn("part", F.pmod(F.xxhash64("list"), F.lit(parts)))
+        .groupBy("part")
+        .applyInArrow(_link_lists, "a long, b long")
+    )
+    found = components(links, folder)
     named = (
         sets.where("n_shingles > 0")
         .groupBy("set_id")
