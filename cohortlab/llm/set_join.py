@@ -39,7 +39,9 @@ WORDS = 5
 PERCENT = 80
 LISTS = 28
 
+#: Sets and shingles in a tile of an incidence matrix.
 _TILE = 2048
+_COLUMNS = 4096
 
 
 def _least_overlap(size: int) -> int:
@@ -110,22 +112,28 @@ def _linked(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     shared = np.bincount(shingle) > 1
     column = (np.cumsum(shared) - 1)[shingle]
     owner, column = owner[shared[shingle]], column[shared[shingle]]
-    cuts = np.searchsorted(owner, np.arange(0, n + _TILE, _TILE))
-
-    def tile(i: int) -> np.ndarray:
-        part = slice(cuts[i], cuts[i + 1])
-        out = np.zeros((min(_TILE, n - i * _TILE), int(shared.sum())), np.float32)
-        out[owner[part] - i * _TILE, column[part]] = 1
+    tiles, strips = -(-n // _TILE), -(-int(shared.sum()) // _COLUMNS)
+    place = owner // _TILE * strips + column // _COLUMNS
+    order = np.argsort(place, kind="stable")
+    cuts = np.searchsorted(place[order], np.arange(tiles * strips + 1))
+
+    def tile(i: int, strip: int) -> np.ndarray:
+        part = order[cuts[i * strips + strip] : cuts[i * strips + strip + 1]]
+        out = np.zeros((min(_TILE, n - i * _TILE), _COLUMNS), np.float32)
+        out[owner[part] - i * _TILE, column[part] - strip * _COLUMNS] = 1
         return out
 
     label = np.arange(n)
-    for i in range(len(cuts) - 1):
-        left, at = tile(i), i * _TILE
-        for j in range(i, len(cuts) - 1):
+    for i in range(tiles):
+        at = i * _TILE
+        for j in range(i, tiles):
             to = j * _TILE
             if len(np.unique(np.concatenate([label[at : at + _TILE], label[to : to + _TILE]]))) == 1:
                 continue  # all linked already
-            common = left @ (left if i == j else tile(j)).T
+            common = np.zeros((min(_TILE, n - at), min(_TILE, n - to)), np.float32)
+            for strip in range(strips):
+                left = tile(i, strip)
+                common += left @ (left if i == j else tile(j, strip)).T
             union = sizes[at : at + _TILE, None] + sizes[None, to : to + _TILE] - common
             a, b = np.nonzero(100 * common >= PERCENT * union)
             a, b = a + at, b + to
