@@ -13,11 +13,13 @@ once: `ask(name, keys, ...)` returns them, or ends the function when they are
 not known yet; then the questions are collected from all blocks, answered and
 written, and the function runs again with the answers.  It has to be
 deterministic.  Every step reads written tables only, so a lost executor costs
-its tasks and nothing more.
+its tasks and nothing more.  The blocks are bucketed by their number: they are
+shuffled once, when they are written, and answers then travel to them.
 """
 
 from __future__ import annotations
 
+import os
 from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
@@ -58,7 +60,7 @@ Work = Callable[[Block, Callable], pa.RecordBatch]
 
 
 def pack(docs: DataFrame, path: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Write the rows of `docs` as compressed blocks to `path`; columns: block, data."""
+    """Write the rows of `docs` as compressed blocks to `path`, bucketed by block; columns: block, data."""
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         task, made, waiting, size = TaskContext.get().partitionId(), 0, [], 0
@@ -77,8 +79,22 @@ def pack(docs: DataFrame, path: str, block_bytes: int = BLOCK_BYTES) -> DataFram
         if waiting:
             yield _packed(waiting, (task << 32) + made)
 
-    rows = docs.mapInArrow(blocks, "block long, data binary")
-    return write_table(rows, path)
+    return _write_bucketed(docs.mapInArrow(blocks, "block long, data binary"), "block", path)
+
+
+def _write_bucketed(df: DataFrame, key: str, path: str) -> DataFrame:
+    """Write `df` to `path` so that grouping by `key` needs no shuffle, and return it read back.
+
+    Only tables of the catalog can have buckets.  The entry goes as soon as the
+    table is resolved; the files are the run folder's.
+    """
+    spark = df.sparkSession
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    name = os.path.basename(os.path.dirname(path)).replace("-", "_")
+    df.repartition(buckets, key).write.bucketBy(buckets, key).option("path", path).saveAsTable(name)
+    table = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return table
 
 
 def _offsets(texts: pa.Array) -> np.ndarray:
