@@ -28,6 +28,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from cohortlab.sources.files import run_dir, write_table
 
@@ -40,8 +41,9 @@ _ANSWERS = "block long, name string, part long, bits binary"
 
 
 class Block(NamedTuple):
-    """Documents of a block in order of id: all columns, ids, ids as numbers (null is the least) and texts."""
+    """Documents of a block in order of id: its number, all columns, ids, ids as numbers (null is the least) and texts."""
 
+    number: int
     rows: pa.Table
     ids: pa.Array
     order: np.ndarray
@@ -112,12 +114,12 @@ def _packed(batches: list[pa.RecordBatch], block: int) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), data], ["block", "data"])
 
 
-def _unpacked(data: bytes) -> Block:
+def _unpacked(number: int, data: bytes) -> Block:
     table = pa.ipc.open_stream(data).read_all().combine_chunks()
     ids = table.column("doc_id").combine_chunks()
     least = pa.scalar(-(1 << 63), pa.int64())
     order = pc.fill_null(ids.cast(pa.int64()), least).to_numpy(zero_copy_only=False)
-    return Block(table, ids, order, table.column("text").combine_chunks())
+    return Block(number, table, ids, order, table.column("text").combine_chunks())
 
 
 def _parts(keys: np.ndarray, parts: int) -> np.ndarray:
@@ -132,14 +134,24 @@ def solve(
     schema: str,
     name: str,
 ) -> DataFrame:
-    """Run `work` on all blocks of `docs`; `questions` gives, in order, what answers each question.
+    """Pack `docs` and run `work` on all blocks, as `solve_blocks` does."""
+    folder = run_dir(docs.sparkSession, name)
+    return solve_blocks(pack(docs, f"{folder}/blocks"), work, questions, schema, folder)
+
+
+def solve_blocks(
+    blocks: DataFrame,
+    work: Work,
+    questions: dict[str, Callable[[pa.Table], list[np.ndarray]]],
+    schema: str,
+    folder: str,
+) -> DataFrame:
+    """Run `work` on packed blocks; `questions` gives, in order, what answers each question.
 
     `work(block, ask)` returns a record batch of `schema`.  An answering function
     gets all records of one part and returns the bits for each.
     """
-    spark = docs.sparkSession
-    folder = run_dir(spark, name)
-    blocks = pack(docs, f"{folder}/blocks")
+    spark = blocks.sparkSession
     parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     answers = None
     for i, (question, answer) in enumerate(questions.items()):
@@ -150,7 +162,17 @@ def solve(
     return _on_blocks(blocks, answers, _finishing(work, parts), schema)
 
 
-def _on_blocks(blocks: DataFrame, answers: DataFrame | None, run: Callable, schema: str) -> DataFrame:
+def rows_at(blocks: DataFrame, places: DataFrame, schema: StructType) -> DataFrame:
+    """The packed rows that stand at `places` (block, place); `schema` is that of the packed table."""
+
+    def run(number: int, data: bytes, wanted: pa.Table) -> pa.RecordBatch:
+        rows = _unpacked(number, data).rows.take(np.sort(wanted.column("place").to_numpy()))
+        return pa.RecordBatch.from_arrays([c.combine_chunks() for c in rows.columns], rows.schema.names)
+
+    return _on_blocks(blocks, places, run, schema)
+
+
+def _on_blocks(blocks: DataFrame, answers: DataFrame | None, run: Callable, schema: str | StructType) -> DataFrame:
     """Apply `run(data, answers)` to each block with the answers that it got."""
     if answers is None:
 
@@ -196,7 +218,7 @@ def _asking(work: Work, parts: int) -> Callable:
 
     def run(block: int, data: bytes, answers: pa.Table | None) -> pa.RecordBatch:
         try:
-            work(_unpacked(data), _asker(answers, parts))
+            work(_unpacked(block, data), _asker(answers, parts))
         except Asked as asked:
             part = _parts(asked.keys, parts).astype(np.int64)
             edges = [*np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]])), len(part)]
@@ -234,7 +256,7 @@ def _answering(name: str, answer: Callable) -> Callable:
 
 
 def _finishing(work: Work, parts: int) -> Callable:
-    return lambda block, data, answers: work(_unpacked(data), _asker(answers, parts))
+    return lambda block, data, answers: work(_unpacked(block, data), _asker(answers, parts))
 
 
 def _names(schema: str) -> list[str]:

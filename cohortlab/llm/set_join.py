@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cohortlab.llm.exchange import PARTS_PER_PARTITION, Block, is_repeated, solve
+from cohortlab.llm.exchange import PARTS_PER_PARTITION, Block, is_repeated, pack, rows_at, solve_blocks
 from cohortlab.llm.repeated_passages import block_words
 from cohortlab.llm.text_arrays import joined, mixed, window_hashes
 from cohortlab.sources.files import run_dir, write_table
@@ -70,7 +70,7 @@ def _lists(shingles: np.ndarray, shared: np.ndarray) -> np.ndarray:
 
 
 def _sets(block: Block, ask) -> pa.RecordBatch:
-    """One row per document: id, set size and set id; the first document of a set that can have links also has lists."""
+    """One row per document: place, id, set size and set id; the first document of a set that can have links also has lists."""
     hashes, rows = block_words(block, lower=True)
     n = len(block.ids)
     first = np.searchsorted(rows, np.arange(n + 1))
@@ -99,8 +99,16 @@ def _sets(block: Block, ask) -> pa.RecordBatch:
             lists[i] = _lists(sets[i], own).view(np.int64)
             shingles[i] = sets[i][own].tobytes()
     return pa.RecordBatch.from_arrays(
-        [block.ids, pa.array(sizes), pa.array(ids), pa.array(lists, pa.list_(pa.int64())), pa.array(shingles, pa.binary())],
-        ["doc_id", "n_shingles", "set_id", "lists", "shingles"],
+        [
+            pa.array(np.full(n, block.number, np.int64)),
+            pa.array(np.arange(n)),
+            block.ids,
+            pa.array(sizes),
+            pa.array(ids),
+            pa.array(lists, pa.list_(pa.int64())),
+            pa.array(shingles, pa.binary()),
+        ],
+        ["block", "place", "doc_id", "n_shingles", "set_id", "lists", "shingles"],
     )
 
 
@@ -198,21 +206,14 @@ def components(links: DataFrame, folder: str) -> DataFrame:
             return labels.select("node", "component")
 
 
-def group_similar(docs: DataFrame) -> DataFrame:
-    """One row per document: doc_id, n_shingles, component_id.
+def _groups(blocks: DataFrame, key: str, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Sets of all packed documents, and for each set that isn't empty the first document of its group.
 
-    A-Z are lowered; words are runs of anything but white space.  A set holds the
-    distinct sequences of 5 words, or the whole text if it has fewer words.  Two
-    documents are linked if 100 * common >= 80 * all shingles; `component_id` is
-    the least doc_id that links reach.  Null texts and texts without words have
-    empty sets and are linked with nothing.  Documents with null ids take part,
-    but a group is named by another id if it has one.
+    `first` orders documents by id, null ids last, then by their place.
     """
-    spark = docs.sparkSession
-    key = docs.schema["doc_id"].dataType.simpleString()
-    folder = run_dir(spark, "set-join")
-    schema = f"doc_id {key}, n_shingles long, set_id long, lists array<long>, shingles binary"
-    sets = write_table(solve(docs.select("doc_id", "text"), _sets, {"shingles": is_repeated}, schema, "shingles"), f"{folder}/sets")
+    spark = blocks.sparkSession
+    schema = f"block long, place long, doc_id {key}, n_shingles long, set_id long, lists array<long>, shingles binary"
+    sets = write_table(solve_blocks(blocks, _sets, {"shingles": is_repeated}, schema, folder), f"{folder}/sets")
     parts = PARTS_PER_PARTITION * int(spark.conf.get("spark.sql.shuffle.partitions"))
     distinct = sets.where(F.col("shingles").isNotNull()).dropDuplicates(["set_id"])
     listed = distinct.select("set_id", F.explode("lists").alias("list"))
@@ -220,30 +221,51 @@ def group_similar(docs: DataFrame) -> DataFrame:
     # members find the same links, so one of them is enough.
     members = listed.groupBy("list").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
     shared = members.where("n > 1").groupBy("n", "members").agg(F.min("list").alias("list")).select("list")
-    entries = distinct.drop("lists", "doc_id").join(listed.join(shared, "list", "left_semi"), "set_id")
+    entries = distinct.select("set_id", "n_shingles", "shingles").join(listed.join(shared, "list", "left_semi"), "set_id")
     links = (
         entries.withColumn("part", F.pmod(F.xxhash64("list"), F.lit(parts)))
         .groupBy("part")
         .applyInArrow(_link_lists, "a long, b long")
     )
     found = components(links, folder)
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "block", "place")
     named = (
         sets.where("n_shingles > 0")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("least"))
+        .agg(F.min(document).alias("least"))
         .join(found, F.col("set_id") == F.col("node"), "left")
         .select("set_id", "least", F.coalesce("component", "set_id").alias("component"))
     )
-    names = named.groupBy("component").agg(F.min("least").alias("component_id"))
-    by_set = named.join(names, "component").select("set_id", "component_id")
-    rest = sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    return (
-        sets.where("n_shingles > 0").join(by_set, "set_id").select("doc_id", "n_shingles", "component_id").unionByName(rest)
-    )
+    firsts = named.groupBy("component").agg(F.min("least").alias("first"))
+    return sets, named.join(firsts, "component").select("set_id", "first")
+
+
+def group_similar(docs: DataFrame) -> DataFrame:
+    """One row per document: doc_id, n_shingles, component_id.
+
+    A-Z are lowered; words are runs of anything but white space.  A set holds the
+    distinct sequences of 5 words, or the whole text if it has fewer words.  Two
+    documents are linked if 100 * common >= 80 * all shingles; `component_id` is
+    the least doc_id that links reach.  Null texts and texts without words have
+    empty sets and are linked with nothing.  Documents with null ids take part,
+    but a group is named by another id if it has one.
+    """
+    folder = run_dir(docs.sparkSession, "set-join")
+    key = docs.schema["doc_id"].dataType.simpleString()
+    sets, groups = _groups(pack(docs.select("doc_id", "text"), f"{folder}/blocks"), key, folder)
+    linked = sets.where("n_shingles > 0").join(groups, "set_id").select("doc_id", "n_shingles", F.col("first.doc_id").alias("component_id"))
+    return linked.unionByName(sets.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def keep_one_of_each_group(docs: DataFrame) -> DataFrame:
-    """Rows of `docs`, all columns, whose document has the least id of its group of similar ones."""
-    groups = group_similar(docs)
-    later = groups.where(F.col("doc_id") != F.col("component_id")).select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    """Rows of `docs`, all columns: one of each group of similar ones, that with the least id.
+
+    Rows are judged one by one, so of repeated rows one stays, and rows that share
+    an id but not a text, or have none, don't take each other along.  Rows without
+    words always stay.
+    """
+    folder = run_dir(docs.sparkSession, "set-join")
+    blocks = pack(docs, f"{folder}/blocks")
+    sets, groups = _groups(blocks, docs.schema["doc_id"].dataType.simpleString(), folder)
+    firsts = groups.select("first.block", "first.place").distinct()
+    return rows_at(blocks, firsts.unionByName(sets.where("n_shingles = 0").select("block", "place")), docs.schema)
