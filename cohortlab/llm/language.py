@@ -28,13 +28,18 @@ TEXTS_PER_LANGUAGE = 20_000
 UNKNOWN = "und"
 
 _CODE_POINTS = 0x110000
-_DENSE_CODES = 1 << 24
+_DENSE_CODES = 1 << 22
+#: Texts are worked on in smaller chunks than elsewhere: each byte takes about 50 in the arrays below.
+_CHUNK_BYTES = 1 << 20
+#: Trigrams counted at once, and cells of the table of texts and trigrams.
+_TRIGRAMS = 4096
+_CELLS = 1 << 22
 
 
 @lru_cache(maxsize=1)
 def _letters() -> np.ndarray:
     """Lower-case letter of each code point, 0 for anything but letters."""
-    out = np.zeros(_CODE_POINTS, np.int64)
+    out = np.zeros(_CODE_POINTS, np.int32)
     for c in range(_CODE_POINTS):
         if chr(c).isalpha():
             small = chr(c).lower()
@@ -53,7 +58,7 @@ def _distinct(codes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
         return np.unique(codes, return_inverse=True)
     present = np.zeros(size, bool)
     present[codes] = True
-    return np.flatnonzero(present), (np.cumsum(present) - 1)[codes]
+    return np.flatnonzero(present), (np.cumsum(present, dtype=np.int32) - 1)[codes]
 
 
 def text_vectors(chunk: Chunk) -> np.ndarray:
@@ -61,7 +66,7 @@ def text_vectors(chunk: Chunk) -> np.ndarray:
     rows = len(chunk.offsets) - 1
     points = np.frombuffer(chunk.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     starts = np.concatenate([[0], np.cumsum((chunk.data & 0xC0) != 0x80)])[chunk.offsets]
-    letters = np.zeros(len(points) + 2, np.int64)
+    letters = np.zeros(len(points) + 2, np.int32)
     letters[1:-1] = _letters()[points]
     alphabet, letters = _distinct(letters, _CODE_POINTS)  # 0, no letter, is the first
     here = np.flatnonzero(letters[1:-1]) + 1
@@ -69,11 +74,11 @@ def text_vectors(chunk: Chunk) -> np.ndarray:
     before = np.where(here - 1 == starts[row], 0, letters[here - 1])
     after = np.where(here == starts[row + 1], 0, letters[here + 1])
     n = len(alphabet)
-    codes, place = _distinct((before * n + letters[here]) * n + after, n**3)
+    codes, place = _distinct((before.astype(np.int64) * n + letters[here]) * n + after, n**3)
     profile = np.zeros((rows, DIMENSIONS), np.float32)
     vectors = np.stack([_letter_vector(int(a)) for a in alphabet])
     first, second = np.roll(vectors, 2, axis=1), np.roll(vectors, 1, axis=1)
-    step = 4096
+    step = max(1, min(_TRIGRAMS, _CELLS // max(rows, 1)))
     order = np.argsort(place // step, kind="stable") if len(codes) > step else slice(None)
     row, place = row[order], place[order]
     for low in range(0, len(codes), step):
@@ -100,7 +105,7 @@ def learn_prototypes(
         total: dict[str, np.ndarray] = {}
         for batch in batches:
             langs = np.array(batch.column("lang").to_pylist(), object)
-            for chunk in chunks(batch.column("text")):
+            for chunk in chunks(batch.column("text"), _CHUNK_BYTES):
                 vectors = text_vectors(chunk)
                 for lang in set(langs[chunk.start : chunk.stop]):
                     own = vectors[langs[chunk.start : chunk.stop] == lang].sum(axis=0, dtype=np.float64)
@@ -120,7 +125,7 @@ def _predict(texts: pa.Array, prototypes: dict[str, np.ndarray]) -> tuple[np.nda
     names = np.array([*prototypes, UNKNOWN], object)
     units = np.stack([v / np.linalg.norm(v) for v in prototypes.values()]).astype(np.float32) if prototypes else None
     best, score = np.full(len(texts), len(names) - 1), np.zeros(len(texts))
-    for chunk in chunks(texts):
+    for chunk in chunks(texts, _CHUNK_BYTES):
         vectors = text_vectors(chunk)
         known = vectors.any(axis=1)
         if units is not None and known.any():
