@@ -112,6 +112,24 @@ def _sets(block: Block, ask) -> pa.RecordBatch:
     )
 
 
+def _joined_labels(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """Labels after linking `a` with `b`; in and out, each set has the first one of its component.
+
+    Only the label of a component's first set is lowered, so all others follow it
+    and links made earlier hold.
+    """
+    label = label.copy()
+    while True:
+        a, b = label[a], label[b]
+        apart = a != b
+        if not apart.any():
+            return label
+        a, b = a[apart], b[apart]
+        np.minimum.at(label, np.maximum(a, b), np.minimum(a, b))
+        while (label[label] != label).any():
+            label = label[label]
+
+
 def _linked(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
     """For each set, the first one of its connected component within a list."""
     n = len(sets)
@@ -145,18 +163,7 @@ def _linked(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
             union = sizes[at : at + _TILE, None] + sizes[None, to : to + _TILE] - common
             a, b = np.nonzero(100 * common >= PERCENT * union)
             a, b = a + at, b + to
-            while len(a):
-                low = np.minimum(label[a], label[b])
-                before = label.copy()
-                np.minimum.at(label, label[a], low)
-                np.minimum.at(label, label[b], low)
-                np.minimum.at(label, a, low)
-                np.minimum.at(label, b, low)
-                label = label[label]
-                if (label == before).all():
-                    break
-    while (label[label] != label).any():
-        label = label[label]
+            label = _joined_labels(label, a, b)
     return label
 
 
