@@ -9,6 +9,11 @@ There the suffixes are sorted in two stages.  Only those smaller than the suffix
 after them are compared; all others follow from one scan over the buckets of
 first bytes, because a suffix stands in its bucket as the one after it stands in
 the whole.  Neighbours in the result that begin with the same 400 bytes repeat.
+
+Where thousands of different texts surround one anchor, as at the edges of a
+passage that many documents share, no task could sort them all.  Their 400-byte
+strings are sent as hashes instead, each to the part of the key space of its own
+hash: equal ones still meet, and the rest spreads over all tasks.
 """
 
 from __future__ import annotations
@@ -19,7 +24,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from cohortlab.llm.exchange import Block, is_repeated, joined_column, seen_again, solve
+from cohortlab.llm.exchange import Block, joined_column, seen_again, solve
 from cohortlab.llm.repeated_passages import least_places
 from cohortlab.llm.text_arrays import chunks, mixed, prefix_hashes, range_hashes
 
@@ -27,6 +32,28 @@ LENGTH = 400
 _PIECES = 256
 _PIECE = LENGTH - _PIECES + 1
 _SORTED_AT_ONCE = 2 << 20
+#: One in so many stretches sets a bit of its anchor's sketch; half of the 64 bits stand for some 2800 stretches.
+_SKETCHED = 64
+
+
+def _sketch_bits(whole: np.ndarray) -> np.ndarray:
+    """The bit that each stretch sets in the sketch of its anchor, mostly none; equal stretches set the same one."""
+    h = mixed(whole)
+    bit = np.uint64(1) << (h >> np.uint64(58))
+    return np.where(h % np.uint64(_SKETCHED) == 0, bit, np.uint64(0))
+
+
+def _shared_anchors(sent: pa.Table) -> list[np.ndarray]:
+    """Two bits for each anchor: whether it stands in two places, and whether too many different stretches surround it."""
+    keys, sketches = joined_column(sent, "keys", np.uint64), joined_column(sent, "orders", np.uint64)
+    order = np.argsort(keys, kind="stable")
+    new = np.concatenate([[True], keys[order[1:]] != keys[order[:-1]]])
+    starts, which = np.flatnonzero(new), np.empty(len(keys), np.int64)
+    which[order] = np.cumsum(new) - 1
+    crowded = np.bitwise_count(np.bitwise_or.reduceat(sketches[order], starts)) >= 32
+    shared = seen_again(sent) | (np.diff(np.append(starts, len(keys))) > 1)[which]
+    bits = np.stack([shared, crowded[which]], axis=1).ravel()
+    return np.split(bits, 2 * np.cumsum(sent.column("size").to_numpy())[:-1])
 
 
 def sorted_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> np.ndarray:
@@ -89,7 +116,10 @@ def sorted_suffixes(data: np.ndarray, offsets: np.ndarray, length: int) -> np.nd
 
 
 def _repeated_starts(sent: pa.Table) -> list[np.ndarray]:
-    """For each stretch of text, which of its places begin 400 bytes that stand elsewhere too."""
+    """For each stretch of text, which of its places begin 400 bytes that stand elsewhere too.
+
+    An entry without text is a single 400-byte string, and its key the string's hash.
+    """
     anchors, lengths = joined_column(sent, "keys", np.uint64), joined_column(sent, "lengths", np.int32).astype(np.int64)
     sizes = sent.column("size").to_numpy()
     totals = np.add.reduceat(lengths, np.cumsum(sizes) - sizes)
@@ -101,11 +131,15 @@ def _repeated_starts(sent: pa.Table) -> list[np.ndarray]:
         base = offsets[low]
         prefix = prefix_hashes(data[base : offsets[high]])
         whole[low:high] = range_hashes(prefix, offsets[low:high] - base, offsets[low + 1 : high + 1] - base)
+    whole = np.where(lengths > 0, whole, anchors)
     _, one, which, counts = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
     copied = (counts > 1)[which] | np.isin(whole, whole[seen_again(sent)])
-    out = [np.full(n - LENGTH + 1, c) for n, c in zip(lengths, copied)]
+    runs = np.maximum(lengths - LENGTH + 1, 1)
+    first = np.concatenate([[0], np.cumsum(runs)])
+    out = np.repeat(copied, runs)
 
     # Different stretches around the same anchor can still share a part.
+    one = one[lengths[one] > 0]
     one = one[np.argsort(anchors[one], kind="stable")]
     group = anchors[one]
     alone = np.ones(len(one), bool)
@@ -126,8 +160,8 @@ def _repeated_starts(sent: pa.Table) -> list[np.ndarray]:
         repeated[order[1:][shared]] = True
         repeated[order[:-1][shared]] = True
         for i, start in zip(own, cuts):
-            out[i] |= repeated[start : start + len(out[i])]
-    return [np.concatenate(out[b - n : b]) for n, b in zip(sizes, np.cumsum(sizes))]
+            out[first[i] : first[i + 1]] |= repeated[start : start + runs[i]]
+    return np.split(out, first[np.cumsum(sizes)[:-1]])
 
 
 def _pieces(offsets: np.ndarray, first: np.ndarray) -> list[tuple[int, int]]:
@@ -170,23 +204,56 @@ def _stretches(block: Block) -> tuple[np.ndarray, ...]:
     return tuple(np.concatenate(x) for x in zip(*found))
 
 
+def _steps(runs: np.ndarray) -> np.ndarray:
+    """0, 1, 2 ... for each run."""
+    return np.arange(runs.sum()) - np.repeat(np.cumsum(runs) - runs, runs)
+
+
+def _string_hashes(data: np.ndarray, begin: np.ndarray, runs: np.ndarray) -> np.ndarray:
+    """Hash of each 400-byte string of the stretches."""
+    out = [np.zeros(0, np.uint64)]
+    offsets = np.concatenate([[0], np.cumsum(runs + LENGTH - 1)])
+    for low, high in _pieces(offsets, np.arange(len(runs))) if len(runs) else []:
+        own = runs[low:high]
+        prefix = prefix_hashes(np.concatenate([data[a : a + n + LENGTH - 1] for a, n in zip(begin[low:high], own)]))
+        starts = np.repeat(offsets[low:high] - offsets[low], own) + _steps(own)
+        out.append(mixed(range_hashes(prefix, starts, starts + LENGTH)))
+    return np.concatenate(out)
+
+
 def repeated_bytes(block: Block, data: np.ndarray, ask) -> np.ndarray:
     """Whether each byte of the block is covered by a 400-byte string that stands elsewhere too."""
     anchors, places, begin, runs, whole = _stretches(block)
     keys, which = np.unique(anchors, return_inverse=True)
     distinct = np.unique(np.stack([which, places]), axis=1)[0] if len(keys) else which
-    shared = ask("anchors", keys, again=np.bincount(distinct, minlength=len(keys)) > 1)
-    own = np.flatnonzero(shared[which]) if len(keys) else which
-    anchors, begin, runs, whole = anchors[own], begin[own], runs[own], whole[own]
+    sketches, bits = np.zeros(len(keys), np.uint64), _sketch_bits(whole)
+    np.bitwise_or.at(sketches, which[bits > 0], bits[bits > 0])
+    again = np.bincount(distinct, minlength=len(keys)) > 1
+    shared, crowded = ask("anchors", keys, sizes=np.full(len(keys), 2), again=again, orders=sketches).reshape(-1, 2).T
+    own = np.flatnonzero(shared[which])
+    anchors, begin, runs, whole, crowded = anchors[own], begin[own], runs[own], whole[own], crowded[which[own]]
     _, one, which, counts = np.unique(whole, return_index=True, return_inverse=True, return_counts=True)
-    order = np.argsort(anchors[one], kind="stable")
+    order = np.lexsort((anchors[one], crowded[one]))
     one, counts = one[order], counts[order]
     back = np.empty(len(order), np.int64)
     back[order] = np.arange(len(order))
-    lengths = runs[one] + LENGTH - 1
-    offsets = np.concatenate([[0], np.cumsum(lengths)])
-    text = np.concatenate([data[a : a + n] for a, n in zip(begin[one], lengths)]) if len(one) else data[:0]
-    bits = ask("stretches", anchors[one], sizes=runs[one], text=(offsets, text), again=counts > 1)
+
+    # Stretches are sent as text, those around crowded anchors as the hashes of their strings.
+    n = int(np.count_nonzero(~crowded[one]))
+    sent, split = one[:n], one[n:]
+    strings, string = np.unique(_string_hashes(data, begin[split], runs[split]), return_inverse=True)
+    copies = np.bincount(string, np.repeat(counts[n:], runs[split]), minlength=len(strings))
+    keys = np.concatenate([anchors[sent], strings])
+    sizes = np.concatenate([runs[sent], np.ones(len(strings), np.int64)])
+    lengths = np.concatenate([runs[sent] + LENGTH - 1, np.zeros(len(strings), np.int64)])
+    again = np.concatenate([counts[:n], copies]) > 1
+    order = np.argsort(keys, kind="stable")
+    offsets = np.concatenate([[0], np.cumsum(lengths[order])])
+    text = np.concatenate([data[:0], *(data[a : a + m] for a, m in zip(begin[sent], lengths))])
+    bits = ask("stretches", keys[order], sizes=sizes[order], text=(offsets, text), again=again[order])
+    at = np.empty(len(keys), np.int64)
+    at[order] = np.cumsum(sizes[order]) - sizes[order]
+    bits = bits[np.concatenate([np.repeat(at[:n], runs[sent]) + _steps(runs[sent]), at[n:][string]])]
     first = np.concatenate([[0], np.cumsum(runs[one])])
     edges = np.zeros(len(data) + 1, np.int64)
     for place, stretch in zip(begin, back[which]):
@@ -226,7 +293,7 @@ def remove_repeated_bytes(docs: DataFrame) -> DataFrame:
     return solve(
         docs.select("doc_id", "text"),
         _digest,
-        {"anchors": is_repeated, "stretches": _repeated_starts},
+        {"anchors": _shared_anchors, "stretches": _repeated_starts},
         f"doc_id {key}, n_bytes long, n_removed long, n_spans long, kept_sha256 string",
         "repeated-bytes",
     )
