@@ -1,4 +1,4 @@
-"""Remove lines that an earlier line repeats, exactly or but for one word.
+"""Remove lines that an earlier line repeats, exactly or but for one word or character.
 
 Boilerplate lines often differ in a date, a name or a number.  Two lines are
 near if they become equal when at most one word is deleted from each.  So each
@@ -6,6 +6,9 @@ line lists itself and its variants with one word left out; lines with a variant
 in common are near, and the earliest one stays.  Joining equal variants finds
 all such pairs without comparing lines.
 
+In a line of a few words, one word can be all that it says.  Such lines are near
+if they become equal when at most one character is deleted from each.
+
 Lines repeated exactly are settled first, and variants are then asked for twice:
 once whether anyone else has them at all, with short keys, and only for the few
 that remain, who has them first.
@@ -22,19 +25,21 @@ from cohortlab.llm.exchange import Block, is_first, is_repeated, solve
 from cohortlab.llm.repeated_passages import SEPARATORS
 from cohortlab.llm.text_arrays import chunks, mixed, position_weights, word_hashes, words
 
-#: Shorter lines are only compared exactly: one word in a few can be all that they say.
+#: Shorter lines may differ in a character instead of a word.
 NEAR_FROM_WORDS = 10
+#: In still shorter ones, like "{" and "}" or numbers, a character is more than a tenth of the line.
+NEAR_FROM_CHARACTERS = 10
 
 
 class _Lines:
-    """Hashes of lines, and of lines without one of their words.
+    """Hashes of lines, and of lines without one of their words (or characters, if given those).
 
     A line's hash weighs each word by its place, so leaving one out moves the
     words after it by one place.
     """
 
     def __init__(self, words: np.ndarray, first: np.ndarray):
-        self.first = first
+        self.words, self.first = words, first
         self.weight, self.inverse = position_weights(len(words) + 1)
         self.one_back = position_weights(2)[1][1]
         self.sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(words * self.weight[:-1])])
@@ -49,6 +54,32 @@ class _Lines:
         rest = sums[word] - sums[begin] + (sums[end] - sums[word + 1]) * self.one_back
         return mixed(rest * self.inverse[begin])
 
+    def variants(self, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes of the wanted lines and of all that is left without one word, each once a line; and their lines."""
+        own, sizes = np.flatnonzero(wanted), np.diff(self.first)
+        word, line = np.flatnonzero(np.repeat(wanted, sizes)), np.repeat(own, sizes[own])
+        new = (word == self.first[line]) | (self.words[word] != self.words[word - 1])
+        word, line = word[new], line[new]
+        return np.concatenate([self.whole()[own], self.without_one(line, word)]), np.concatenate([own, line])
+
+
+def _characters(data: np.ndarray, begin: np.ndarray, end: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the characters of lines with few words, one space between words, and their number in each line."""
+    sizes = np.diff(first)
+    short = sizes < NEAR_FROM_WORDS
+    word = np.flatnonzero(np.repeat(short, sizes))
+    last = np.zeros(len(begin), bool)
+    last[first[1:] - 1] = True
+    lengths = end[word] - begin[word] + ~last[word]
+    stop = np.cumsum(lengths)
+    text = data[np.repeat(begin[word] - stop + lengths, lengths) + np.arange(lengths.sum())]
+    text[stop[~last[word]] - 1] = 32
+    starts = np.concatenate([[0], np.cumsum(text & 0xC0 != 0x80)])  # UTF-8 continues a character with 10xxxxxx
+    counts = np.zeros(len(sizes), np.int64)
+    counts[short] = np.diff(starts[np.concatenate([[0], stop[last[word]]])])
+    codes = np.frombuffer(text.tobytes().decode().encode("utf-32-le"), np.uint32)
+    return mixed((codes.astype(np.uint64) + np.uint64(1)) << np.uint64(32)), counts
+
 
 def _first_of(ask, name: str, keys: np.ndarray, line: np.ndarray, order: np.ndarray) -> np.ndarray:
     """Whether each key's line is the first one anywhere that has the key."""
@@ -57,20 +88,17 @@ def _first_of(ask, name: str, keys: np.ndarray, line: np.ndarray, order: np.ndar
     return here[which] & (line == line[first][which]) if len(keys) else np.zeros(0, bool)
 
 
-def repeated_lines(hashes: np.ndarray, first: np.ndarray, order: np.ndarray, ask) -> tuple[np.ndarray, np.ndarray]:
+def repeated_lines(lines: _Lines, characters: _Lines, order: np.ndarray, ask) -> tuple[np.ndarray, np.ndarray]:
     """Lines that an earlier one repeats exactly, and lines that are near an earlier one.
 
-    `first`: first word of each line (and the end); `order`: document of each line, as a number.
+    `characters`: the same lines, those of few words by their characters and the
+    others empty; `order`: document of each line, as a number.
     """
-    n = len(first) - 1
-    lines = _Lines(hashes, first)
-    whole, sizes = lines.whole(), np.diff(first)
-    exact = ~_first_of(ask, "lines", whole, np.arange(n), order)
-    long = ~exact & (sizes >= NEAR_FROM_WORDS)
-    word = np.flatnonzero(np.repeat(long, sizes))
-    line = np.repeat(np.flatnonzero(long), sizes[long])
-    keys = np.concatenate([whole[long], lines.without_one(line, word)])
-    line = np.concatenate([np.flatnonzero(long), line])
+    n = len(order)
+    exact = ~_first_of(ask, "lines", lines.whole(), np.arange(n), order)
+    by_word = lines.variants(~exact & (np.diff(lines.first) >= NEAR_FROM_WORDS))
+    by_character = characters.variants(~exact & (np.diff(characters.first) >= NEAR_FROM_CHARACTERS))
+    keys, line = (np.concatenate(x) for x in zip(by_word, by_character))
     distinct, which, counts = np.unique(keys, return_inverse=True, return_counts=True)
     shared = ask("variants", distinct, again=counts > 1)
     kept = shared[which] if len(keys) else np.zeros(0, bool)
@@ -83,6 +111,7 @@ def repeated_lines(hashes: np.ndarray, first: np.ndarray, order: np.ndarray, ask
 
 def _clean(block: Block, ask) -> pa.RecordBatch:
     hashes, line_begin, line_end, line_row, first = [np.zeros(0, np.uint64)], [], [], [], [np.zeros(1, np.int64)]
+    characters, n_characters = [np.zeros(0, np.uint64)], [np.zeros(1, np.int64)]
     n_words = base = 0
     data = []
     for chunk in chunks(block.texts):
@@ -94,10 +123,15 @@ def _clean(block: Block, ask) -> pa.RecordBatch:
         line_begin.append(lines.begin[filled] + base)
         line_end.append(lines.end[filled] + base)
         line_row.append(lines.row[filled] + chunk.start)
+        letters, counts = _characters(chunk.data, found.begin, found.end, np.append(start[:-1][filled], start[-1]))
+        characters.append(letters)
+        n_characters.append(counts)
         data.append(chunk.data)
         n_words, base = n_words + len(found.begin), base + len(chunk.data)
     begin, end, row = (np.concatenate(x) for x in (line_begin, line_end, line_row))
-    exact, near = repeated_lines(np.concatenate(hashes), np.concatenate(first), block.order[row], ask)
+    by_words = _Lines(np.concatenate(hashes), np.concatenate(first))
+    by_characters = _Lines(np.concatenate(characters), np.cumsum(np.concatenate(n_characters)))
+    exact, near = repeated_lines(by_words, by_characters, block.order[row], ask)
     whole = np.concatenate(data).tobytes()
     texts = block.texts.to_pylist()
     offset = np.cumsum([0, *(len(t.encode()) if t else 0 for t in texts)])
@@ -124,7 +158,9 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
     Lines are compared by their words; those without any always stay.  A line goes
     if an earlier one (smaller doc_id, or earlier in the document) has the same
-    words, or, from 10 words on, if one word deleted from each makes them equal.
+    words, or if at most one word deleted from each makes them equal.  For lines of
+    fewer than 10 words it is one character instead, from 10 characters on, with
+    one space between words.
     Lines are judged on the input.  The counts cover lines with words, those
     removed as exact repeats and those removed as near ones.  Null texts stay
     null; null ids come first.  Columns of `docs` with the names of the counts

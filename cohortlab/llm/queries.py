@@ -87,6 +87,6 @@ def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that stand earlier, exactly or but for one word."""
+    """Every document without the lines that stand earlier, exactly or but for one word or character."""
     cleaned = line_dedup.remove_repeated_lines(_documents(spark, tables_dir))
     return cleaned.select("doc_id", "n_lines", "n_repeated", "n_near", "text")
