@@ -1,7 +1,7 @@
 """The corpus operators applied to the tables of one folder.
 
-Each function takes (spark, tables_dir), reads whole tables and returns one row
-per document.
+Each function takes (spark, tables_dir) and reads whole tables.  The functions on
+documents return one row per document.
 """
 
 from __future__ import annotations
@@ -17,11 +17,13 @@ from cohortlab.llm import (
     edit_fingerprint,
     language,
     line_dedup,
+    near_vectors,
     repeated_bytes,
     repeated_passages,
     secret_scan,
     set_join,
     sharding,
+    whitening,
 )
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -90,3 +92,13 @@ def document_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the lines that stand earlier, exactly or but for one word or character."""
     cleaned = line_dedup.remove_repeated_lines(_documents(spark, tables_dir))
     return cleaned.select("doc_id", "n_lines", "n_repeated", "n_near", "text")
+
+
+def near_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Group of near copies of every embedding, among those of its label."""
+    return near_vectors.group_near_vectors(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first 16 principal components of every embedding, each with variance 1."""
+    return whitening.whiten(spark.read.parquet(f"{tables_dir}/embeddings.parquet"))
