@@ -1,4 +1,4 @@
-"""Exact evaluation of score rows: ROC AUC, ROC curve, accuracy.
+"""Exact evaluation of score rows: ROC AUC, ROC curve, accuracy, calibration.
 
 Scores are first reduced to one row per (model, distinct score) with its
 positive and negative counts; the ranks and the cumulative counts along the
@@ -65,3 +65,31 @@ def accuracy(scores: DataFrame, cutoff: float = 0.5) -> DataFrame:
     return scores.groupBy("model").agg(
         F.count(F.lit(1)).alias("n_train"), F.avg(correct).alias("accuracy")
     )
+
+
+def calibration(scores: DataFrame, groups: int = 10) -> DataFrame:
+    """(model, risk_group, n, mean_score, observed_rate): predicted and observed risk by group of scores.
+
+    Each model's rows are ordered by score, ties by encounter, and cut into `groups` groups
+    whose sizes differ by one at most, larger ones first.  A row's rank is the number of lower
+    scores plus its rank among the equal ones.  Both are running counts over ranges, so neither
+    a model nor a score that many encounters share has to pass through one task.
+    """
+    per = scores.groupBy("model", "score").agg(F.count("*").alias("_n"))
+    lower = running_sum(per, ["model"], [By("score")], {"_lower": F.col("_n")}, inclusive=False, period=_range())
+    ties = running_sum(
+        scores, ["model", "score"], [By("encounter")], {"_tied": F.lit(1)}, inclusive=False,
+        period=F.floor(F.col("encounter") / 100_000),
+    )
+    sizes = scores.groupBy("model").agg(F.count("*").alias("_all"))
+    rank = F.col("_lower") + F.col("_tied")
+    # the first `_all % groups` groups hold one row more than the others
+    size, larger = F.floor(F.col("_all") / groups), F.col("_all") % groups
+    in_larger = larger * (size + 1)
+    group = F.when(rank < in_larger, F.floor(rank / (size + 1))).otherwise(larger + F.floor(F.try_divide(rank - in_larger, size)))
+    return (
+        ties.join(lower.select("model", "score", "_lower"), ["model", "score"])
+        .join(F.broadcast(sizes), "model")
+        .groupBy("model", (group + 1).cast("int").alias("risk_group"))
+        .agg(F.count("*").alias("n"), F.avg("score").alias("mean_score"), F.avg((F.col("label") == 1).cast("int")).alias("observed_rate"))
+    )

@@ -178,3 +178,26 @@ def first_event_at_or_after(
         inclusive=True, period=F.date_trunc("quarter", "_t"),
     )
     return scanned.where(F.col("_kind") == 1).select("_probe.*", out)
+
+
+def latest_at_or_before(
+    probes: DataFrame, events: DataFrame, key: str, probe_time: str, event_time: str, value: str, out: str
+) -> DataFrame:
+    """For every probe row, `value` of the latest row of `events` with the same `key` at or before
+    the probe's time (NULL if none).  Events of one key have different times.
+
+    As in `first_event_at_or_after`, one ordered scan over both sides, so no pair of rows is formed.
+    """
+    p = probes.select(
+        F.col(key).alias("_k"), F.col(probe_time).alias("_t"), F.lit(1).alias("_kind"),
+        F.lit(None).cast(events.schema[value].dataType).alias("_ev"),
+        F.struct(*[F.col(c) for c in probes.columns]).alias("_probe"),
+    )
+    e = events.select(
+        F.col(key).alias("_k"), F.col(event_time).alias("_t"), F.lit(0).alias("_kind"),
+        F.col(value).alias("_ev"), F.lit(None).cast(p.schema["_probe"].dataType).alias("_probe"),
+    ).where(F.col("_t").isNotNull())
+    scanned = carry_last(
+        p.unionByName(e), ["_k"], [By("_t"), By("_kind")], F.col("_ev"), out, period=F.date_trunc("quarter", "_t")
+    )
+    return scanned.where(F.col("_kind") == 1).select("_probe.*", out)

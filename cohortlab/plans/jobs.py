@@ -19,11 +19,14 @@ from cohortlab.config import DEFAULT, Settings
 from cohortlab.operators import cohort as C
 from cohortlab.operators import metrics as Me
 from cohortlab.operators import models as M
+from cohortlab.operators import quality as Q
+from cohortlab.operators import recovery as Re
 from cohortlab.operators.assemble import indexed_wide
+from cohortlab.operators.refresh import cohort_changes
 from cohortlab.operators.selection import LABEL
 from cohortlab.plans.study import Study
 from cohortlab.sources.files import read_csv, read_stage, run_dir, write_csv, write_table
-from cohortlab.sources.tables import SCHEMAS
+from cohortlab.sources.tables import SCHEMAS, Tables, TablesBefore
 
 COHORT_SCHEMA = T.StructType(
     SCHEMAS["unit_stays"].fields + [T.StructField("readmission", T.IntegerType(), True)]
@@ -86,6 +89,52 @@ def unit_stays_validation(spark: SparkSession, tables_dir: str, out_dir: str | N
     return write_table(C.unit_stays_validation(units), f"{out}/unit_stays_problems")
 
 
+def warehouse_tables_validation(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the defective rows of the clinical event tables per table and problem.
+
+    Writes those rows with their problem to `quarantine_<table>`; the tables stay as they are.
+    """
+    out = _out(spark, out_dir, "validation")
+    tables = Tables(spark, tables_dir)
+    problems = None
+    for table in Q.EVENT_TABLES:
+        events = getattr(tables, table.name)
+        found = write_table(Q.event_problems(events, table, tables.person, tables.unit_stays), f"{out}/problems_{table.name}")
+        write_table(Q.defective_events(events, table, found), f"{out}/quarantine_{table.name}")
+        named = found.withColumn("table_name", F.lit(table.name))
+        problems = named if problems is None else problems.unionByName(named)
+    return write_table(Q.problem_counts(problems), f"{out}/problem_counts")
+
+
+def recovered_visit_ids(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Find the visits of encounters whose visit id the export lost; write `unit_stays` with them filled in."""
+    out = _out(spark, out_dir, "recovery")
+    tables = Tables(spark, tables_dir)
+    events = None
+    for table in Q.EVENT_TABLES:
+        part = getattr(tables, table.name).select("person_id", "visit_occurrence_id", F.col(table.time).alias("time"))
+        events = part if events is None else events.unionByName(part)
+    candidates = write_table(Re.visit_candidates(tables.unit_stays, events), f"{out}/visit_candidates")
+    found = write_table(Re.recovered_visits(tables.unit_stays, candidates), f"{out}/recovered_visits")
+    write_table(Re.with_recovered_visits(tables.unit_stays, found), f"{out}/unit_stays.parquet")
+    return found
+
+
+def cohort_refresh(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, settings: Settings | None = None,
+    known_until: datetime.datetime = datetime.datetime(2023, 1, 1),
+) -> DataFrame:
+    """Rebuild the cohort from the whole delivery and list what changed since the rows before `known_until`.
+
+    Writes the refreshed cohort, the earlier one under `before`, and the changes.
+    """
+    out = _out(spark, out_dir, "refresh")
+    new = _study(spark, tables_dir, out, settings)
+    known = TablesBefore(spark, tables_dir, known_until)
+    old = Study(spark, tables_dir, _settings(settings), out_dir=f"{out}/before", resume=out_dir is not None, tables=known)
+    return write_table(cohort_changes(old.cohort, new.cohort), f"{out}/cohort_changes")
+
+
 def readmission_feature_matrix(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Build the feature table from the written extracts and write it keyed by encounter."""
     study = _study(spark, tables_dir, _out(spark, out_dir, "features"))

@@ -85,6 +85,22 @@ def cohort_id_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.cohort_id_sets(_study(spark, tables_dir).cohort)
 
 
+def readmission_free_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of cohort stays not yet followed by another admission, per kidney-injury stage and day."""
+    from cohortlab.operators.followup import followed_stays, free_share_curve
+
+    s = _study(spark, tables_dir)
+    return free_share_curve(followed_stays(s.cohort, s.tables.unit_stays, s.tables.death))
+
+
+def baseline_characteristics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Characteristics of readmitted and other encounters side by side."""
+    from cohortlab.operators.baseline import baseline_characteristics as f
+
+    s = _study(spark, tables_dir)
+    return f(s.encounter_info, s.cohort, s.tables.person)
+
+
 # --- concepts and extracts -------------------------------------------------------------------
 
 
@@ -183,6 +199,14 @@ def continuous_measurement_stats(spark: SparkSession, tables_dir: str) -> DataFr
     return _study(spark, tables_dir).continuous_measurement_stats
 
 
+def measurement_day_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily means of every numeric measurement over each cohort stay, gaps carried forward."""
+    from cohortlab.operators.series import measurement_day_series as f
+
+    s = _study(spark, tables_dir)
+    return f(s.extract_measurements, s.cohort)
+
+
 def last_observation_before_discharge(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _study(spark, tables_dir).last_observation
 
@@ -305,6 +329,13 @@ def training_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
     return f(_study(spark, tables_dir).all_train_scores)
 
 
+def model_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted and observed readmission in ten risk groups of each model's test encounters."""
+    from cohortlab.operators.metrics import calibration
+
+    return calibration(_study(spark, tables_dir).all_test_scores)
+
+
 def forward_feature_select(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Greedy forward selection of pruned features for an L2 logistic model by 5-fold accuracy."""
     return _study(spark, tables_dir).forward_selected

@@ -35,9 +35,10 @@ class Study:
         settings: Settings = DEFAULT,
         out_dir: str | None = None,
         resume: bool = False,
+        tables: Tables | None = None,
     ):
         self.spark = spark
-        self.tables = Tables(spark, tables_dir)
+        self.tables = tables or Tables(spark, tables_dir)
         self.tables_dir = tables_dir
         self.settings = settings
         self._out_dir = out_dir
@@ -69,7 +70,7 @@ class Study:
 
     @cached_property
     def fingerprint(self) -> str:
-        return inputs_fingerprint(self.spark, self.tables_dir, self.settings)
+        return inputs_fingerprint(self.spark, self.tables_dir, (self.settings, self.tables.known_until))
 
     # --- cohort ------------------------------------------------------------------------------
 

@@ -12,6 +12,8 @@ drifts in type fails loudly instead of silently changing a join key.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -83,6 +85,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 class Tables:
     """Lazy accessor for the input tables of one folder: `Tables(spark, d).measurement`."""
 
+    known_until: datetime.datetime | None = None
+
     def __init__(self, spark: SparkSession, tables_dir: str):
         self.spark = spark
         self.tables_dir = tables_dir
@@ -91,3 +95,22 @@ class Tables:
         if name not in SCHEMAS:
             raise AttributeError(name)
         return read_table(self.spark, self.tables_dir, name)
+
+
+class TablesBefore(Tables):
+    """The tables as an earlier delivery held them: stays admitted, diagnoses started and
+    deaths recorded before `known_until`.  Other tables are whole."""
+
+    TIMES = {
+        "unit_stays": "hospital_admission_time", "condition_occurrence": "condition_start_datetime", "death": "death_datetime",
+    }
+
+    def __init__(self, spark: SparkSession, tables_dir: str, known_until: datetime.datetime):
+        super().__init__(spark, tables_dir)
+        self.known_until = known_until
+
+    def __getattr__(self, name: str) -> DataFrame:
+        table = super().__getattr__(name)
+        if name not in self.TIMES:
+            return table
+        return table.where(F.col(self.TIMES[name]) < F.lit(self.known_until.isoformat()).cast("timestamp_ntz"))

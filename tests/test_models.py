@@ -154,6 +154,6 @@ def test_features_differing_only_in_case_stay_apart(spark):
     from cohortlab.operators.assemble import wide
 
     w = wide(m, names)
-    assert w.columns == ["encounter", "person_id", *names]
+    assert w.columns == ["encounter", "person_id", "unit_MEDICAL ICU", "unit_Medical ICU__2", "unit_medical icu__3"]
     got = {tuple(r) for r in w.collect()}
     assert got == {(e, 10 + e, *[1.0 if e % 3 == i else 0.0 for i in range(3)]) for e in range(6)}

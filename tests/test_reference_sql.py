@@ -6,6 +6,7 @@ import pytest
 from compare import diff, duck
 from conftest import data_dir
 
+from cohortlab.plans import followup_sql as U
 from cohortlab.plans import jobs as J
 from cohortlab.plans import queries as Q
 from cohortlab.plans import reference_sql as R
@@ -53,6 +54,12 @@ CASES = {
     "continuous_feature_block": (Q.continuous_feature_block, R.CONTINUOUS_FEATURE_BLOCK_SQL),
     "categorical_feature_block": (Q.categorical_feature_block, R.CATEGORICAL_FEATURE_BLOCK_SQL),
     "readmission_feature_matrix": (J.readmission_feature_matrix, R.READMISSION_FEATURE_MATRIX_SQL),
+    "readmission_free_curve": (Q.readmission_free_curve, U.READMISSION_FREE_CURVE_SQL),
+    "measurement_day_series": (Q.measurement_day_series, U.MEASUREMENT_DAY_SERIES_SQL),
+    "cohort_refresh": (J.cohort_refresh, U.COHORT_REFRESH_SQL),
+    "warehouse_tables_validation": (J.warehouse_tables_validation, U.WAREHOUSE_TABLES_VALIDATION_SQL),
+    "recovered_visit_ids": (J.recovered_visit_ids, U.RECOVERED_VISIT_IDS_SQL),
+    "baseline_characteristics": (Q.baseline_characteristics, U.BASELINE_CHARACTERISTICS_SQL),
 }
 
 # the copy with nulls, repeated rows and repeated keys covers the queries whose rules meet them
@@ -60,7 +67,8 @@ ODD = [
     "readmission_labels", "days_to_next_admission", "aki_encounters", "in_stay_death_encounters", "aki_cohort",
     "unit_stays_validation", "cohort_csv_export", "extract_measurements", "extract_observations",
     "continuous_measurement_stats", "last_categorical_measurement", "last_observation_before_discharge",
-    "encounter_info", "readmission_feature_matrix",
+    "encounter_info", "readmission_feature_matrix", "readmission_free_curve", "measurement_day_series",
+    "cohort_refresh", "warehouse_tables_validation", "recovered_visit_ids", "baseline_characteristics",
 ]
 
 
