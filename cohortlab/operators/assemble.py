@@ -22,7 +22,9 @@ deviations, so the deviation over all N encounters is sqrt(M2 / (N - 1)).
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import json
+
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -34,14 +36,20 @@ def feature_list(cells: DataFrame) -> list[str]:
     return sorted(r[0] for r in cells.select("feature").distinct().collect())
 
 
-def grid(encounters: DataFrame, features: list[str], extra: tuple[str, ...] = ()) -> DataFrame:
+def grid(encounters: DataFrame, features: list[str]) -> DataFrame:
     """One row per (encounter, feature) for the given feature names."""
     if not features:
         schema = T.StructType(
-            [encounters.schema["encounter"], *[encounters.schema[c] for c in extra], T.StructField("feature", T.StringType())]
+            [encounters.schema["encounter"], T.StructField("feature", T.StringType())]
         )
         return encounters.sparkSession.createDataFrame([], schema)
-    return encounters.select("encounter", *extra, F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
+    return encounters.select("encounter", F.explode(F.array(*[F.lit(f) for f in features])).alias("feature"))
+
+
+def _listed(features: list[Row]) -> Column:
+    """Rows of FEATURE_STATE, a vocabulary-bounded list, as one array to explode on each encounter."""
+    fields = "array<struct<feature:string,block:string,mean:double,std:double>>"
+    return F.explode(F.from_json(F.lit(json.dumps([f.asDict() for f in features])), fields))
 
 
 def _count_rows(df: DataFrame) -> Column:
@@ -52,22 +60,23 @@ def _count_rows(df: DataFrame) -> Column:
 # --- continuous block ------------------------------------------------------------------------
 
 
-def continuous_cells(obs_features: DataFrame, meas_cells: DataFrame, cat_meas_features: DataFrame) -> DataFrame:
+def continuous_cells(
+    obs_features: DataFrame, meas_cells: DataFrame, cat_meas_features: DataFrame, cat_names: list[str]
+) -> DataFrame:
     """Present cells of the continuous block with their description.
 
-    Categorical-measurement features are completed with 0 over the encounters
-    that have any (their absent cells are zeros, not gaps).
+    The categorical-measurement features `cat_names` are completed with 0 over the
+    encounters that have any (their absent cells are zeros, not gaps).
     """
     cols = ["encounter", "feature", "value", "source", "statistic", "concept_id", "value_concept_id"]
     obs_num = obs_features.where(F.col("block") == "continuous").select(*cols)
-    cat_feats = feature_list(cat_meas_features)
     cat_enc = cat_meas_features.select("encounter").distinct()
-    cat_grid = grid(cat_enc, cat_feats).join(
+    cat_grid = grid(cat_enc, cat_names).join(
         cat_meas_features.select("encounter", "feature", "value"), ["encounter", "feature"], "left"
     )
     cat_desc = cat_meas_features.select("feature", "source", "statistic", "concept_id", "value_concept_id").dropDuplicates(["feature"])
     cat_full = cat_grid.select("encounter", "feature", F.coalesce("value", F.lit(0.0)).alias("value")).join(
-        F.broadcast(cat_desc), "feature"
+        F.broadcast(cat_desc), "feature", "left"
     ).select(*cols)
     return obs_num.unionByName(meas_cells.select(*cols)).unionByName(cat_full)
 
@@ -90,12 +99,9 @@ def scaling_parameters(cells: DataFrame, encounters: DataFrame) -> DataFrame:
 def continuous_block(cells: DataFrame, encounters: DataFrame, params: DataFrame | None = None) -> DataFrame:
     """One row per (encounter, kept feature): (x - mean) / std, a gap scoring exactly 0."""
     params = params if params is not None else scaling_parameters(cells, encounters)
-    kept = params.where("kept")
-    names = feature_list(kept)
-    g = grid(encounters.select("encounter").distinct(), names)
-    j = g.join(cells.select("encounter", "feature", "value"), ["encounter", "feature"], "left").join(
-        kept.select("feature", "mean", "std"), "feature"
-    )
+    kept = params.where("kept").select("feature", "mean", "std").orderBy("feature").collect()
+    g = encounters.select("encounter").distinct().select("encounter", _listed(kept).alias("_f")).select("encounter", "_f.*")
+    j = g.join(cells.select("encounter", "feature", "value"), ["encounter", "feature"], "left")
     x = F.coalesce(F.col("value"), F.col("mean"))
     return j.select("encounter", "feature", ((x - F.col("mean")) / F.col("std")).alias("value"))
 
@@ -122,63 +128,93 @@ def categorical_block(cells: DataFrame, encounters: DataFrame) -> DataFrame:
 INFO_FEATURES = ["readmission", "length_of_stay", "num_units", "num_previous_encounters", "hospital_admission", "kdigo"]
 STANDARDISED = ["age", "length_of_stay", "num_units"]
 
+#: What is learned from encounters and applied to these or later ones; one row per feature.
+FEATURE_STATE = "feature string, block string, mean double, std double"
+
+
+def _described(info: DataFrame, demographics: DataFrame) -> DataFrame:
+    """Encounters of `info` whose person has demographic features, with `age` and the names of the others."""
+    persons = demographics.groupBy("person_id").agg(
+        F.max(F.when(F.col("feature") == "age", F.col("value"))).alias("age"),
+        F.collect_set(F.when(F.col("feature") != "age", F.col("feature"))).alias("_codes"),
+    )
+    return info.join(persons, "person_id")
+
+
+def learn_features(info: DataFrame, demographics: DataFrame, scaling: DataFrame, categorical: DataFrame) -> DataFrame:
+    """FEATURE_STATE of the whole feature table, learned from the given encounters.
+
+    Attributes of the encounter or the person have the block 'info'; age, length_of_stay and
+    num_units are standardised, which needs a deviation above 0.  Attributes that are NULL on
+    every encounter are no features.
+    """
+    columns = [*INFO_FEATURES, "age"]
+    stats = _described(info, demographics).agg(*[
+        F.struct(F.lit(c).alias("feature"), F.avg(c).alias("mean"), F.stddev_samp(c).alias("std")).alias(c) for c in columns
+    ])
+    attributes = stats.select(F.explode(F.array(*columns)).alias("s")).select("s.*").where(F.col("mean").isNotNull())
+    standardised = F.col("feature").isin(STANDARDISED)
+    null = F.lit(None).cast("double")
+    parts = [
+        attributes.where(~standardised | (F.col("std") > 0)).select(
+            "feature", F.lit("info").alias("block"), "mean", F.when(standardised, F.col("std")).alias("std")
+        ),
+        info.where(F.col("careunit").isNotNull()).select(F.concat(F.lit("unit_"), "careunit"), F.lit("unit"), null, null).distinct(),
+        demographics.where(F.col("feature") != "age").select("feature", F.lit("person"), null, null).distinct(),
+        scaling.where("kept").select("feature", F.lit("continuous"), "mean", "std"),
+        categorical.select("feature", F.lit("categorical"), null, null).distinct(),
+    ]
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.union(part)
+    return out
+
+
+def _value(f: Row, fill: bool) -> Column:
+    """An encounter's value of an attribute, a care unit or a code of the person."""
+    if f.block == "unit":
+        return F.coalesce((F.concat(F.lit("unit_"), "careunit") == f.feature).cast("double"), F.lit(0.0))
+    if f.block == "person":
+        return F.array_contains("_codes", f.feature).cast("double")
+    value = F.col(f.feature).cast("double")
+    if fill:
+        value = F.coalesce(value, F.lit(f.mean))
+    return value if f.std is None else (value - F.lit(f.mean)) / F.lit(f.std)
+
 
 def feature_matrix(
-    info: DataFrame, demographics: DataFrame, cont_block: DataFrame, cat_block: DataFrame
+    info: DataFrame, demographics: DataFrame, continuous: DataFrame, categorical: DataFrame, features: list[Row], fill: bool = False
 ) -> DataFrame:
-    """(encounter, person_id, feature, value): the complete feature table.
+    """(encounter, person_id, feature, value): the complete feature table of the encounters in `info`.
 
-    Encounters: those of `info` whose person has demographic features.  age,
-    length_of_stay and num_units are z-scored over these encounters (a zero or
-    undefined deviation gives NULL); features NULL on every encounter are dropped.
-    """
-    persons = demographics.select("person_id").distinct()
-    kept = info.join(persons, "person_id", "left_semi")
-    keys = kept.select("encounter", "person_id")
-
-    info_long = kept.select(
-        "encounter", "person_id",
-        F.explode(F.array(*[
-            F.struct(F.lit(c).alias("feature"), F.col(c).cast("double").alias("value")) for c in INFO_FEATURES
-        ])).alias("_f"),
-    ).select("encounter", "person_id", "_f.*")
-
-    units = sorted(r[0] for r in info.where(F.col("careunit").isNotNull()).select("careunit").distinct().collect())
-    unit_grid = grid(kept, [f"unit_{u}" for u in units], extra=("person_id", "careunit"))
-    unit_long = unit_grid.select(
-        "encounter", "person_id", "feature",
-        F.when(F.concat(F.lit("unit_"), F.col("careunit")) == F.col("feature"), 1.0).otherwise(0.0).alias("value"),
-    )
+    `features` are rows of FEATURE_STATE, learned from these encounters or from others: means
+    and deviations are theirs, features they don't name are ignored, and those without a cell
+    here are complete all the same.  Encounters count if their person has demographic features.
+    With `fill`, missing encounter attributes take the learned mean as well.
 
-    demo_names = feature_list(demographics)
-    demo_long = (
-        grid(kept, demo_names, extra=("person_id",))
-        .join(demographics.select("person_id", "feature", "value"), ["person_id", "feature"], "left")
-        .select(
-            "encounter", "person_id", "feature",
-            F.when(F.col("feature") == "age", F.col("value")).otherwise(F.coalesce("value", F.lit(0.0))).alias("value"),
+    The feature list, bounded by the concept vocabulary, is exploded on the encounters together
+    with its means and deviations, so the many rows of the table meet their cells and nothing else.
+    """
+    encounters = _described(info, demographics)
+    narrow = [f for f in features if f.block in ("info", "unit", "person")]
+    wide = [f for f in features if f.block in ("continuous", "categorical")]
+    out = None
+    if narrow:
+        cells = F.explode(F.array(*[F.struct(F.lit(f.feature).alias("feature"), _value(f, fill).alias("value")) for f in narrow]))
+        out = encounters.select("encounter", "person_id", cells.alias("_f")).select("encounter", "person_id", "_f.*")
+    if wide:
+        cells = continuous.select("encounter", F.lit("continuous").alias("block"), "feature", "value").unionByName(
+            categorical.select("encounter", F.lit("categorical").alias("block"), "feature", "value")
         )
-    )
-    # Only encounter and person features can need scaling or be NULL throughout.
-    # The blocks come scaled and filled, with NULL only for features without spread,
-    # so their many rows pass through without another shuffle.
-    narrow = info_long.unionByName(demo_long)
-    stats = narrow.where(F.col("feature").isin(STANDARDISED)).groupBy("feature").agg(
-        F.avg("value").alias("_mean"), F.stddev_samp("value").alias("_std")
-    )
-    scaled = narrow.join(F.broadcast(stats), "feature", "left").select(
-        "encounter", "person_id", "feature",
-        F.when(
-            F.col("feature").isin(STANDARDISED), F.try_divide(F.col("value") - F.col("_mean"), F.col("_std"))
-        ).otherwise(F.col("value")).alias("value"),
-    )
-    non_empty = scaled.groupBy("feature").agg(F.count("value").alias("_c")).where(F.col("_c") > 0).select("feature")
-    blocks = cont_block.unionByName(cat_block).where(F.col("value").isNotNull()).join(keys, "encounter")
-    return (
-        scaled.join(non_empty, "feature", "left_semi").select("encounter", "person_id", "feature", "value")
-        .unionByName(unit_long)
-        .unionByName(blocks.select("encounter", "person_id", "feature", "value"))
-    )
+        grid_rows = encounters.select("encounter", "person_id", _listed(wide).alias("_f")).select("encounter", "person_id", "_f.*")
+        value = F.when(F.col("block") == "categorical", F.coalesce("value", F.lit(0.0))).otherwise(
+            (F.coalesce("value", "mean") - F.col("mean")) / F.col("std")
+        )
+        blocks = grid_rows.join(cells, ["encounter", "block", "feature"], "left").select("encounter", "person_id", "feature", value.alias("value"))
+        out = blocks if out is None else out.unionByName(blocks)
+    if out is None:
+        out = encounters.select("encounter", "person_id", F.lit("").alias("feature"), F.lit(0.0).alias("value")).limit(0)
+    return out
 
 
 def info_catalog(info: DataFrame, demographics: DataFrame) -> DataFrame:

@@ -56,7 +56,7 @@ def forest(n_trees: int = 100, seed: int = 42) -> RandomForestClassifier:
 
 
 def neural(n_features: int, hidden: tuple[int, ...] = (100, 1000), epochs: int = 80, seed: int = 42) -> Network:
-    return Network(n_features, hidden, epochs, seed)
+    return Network(max(n_features, 1), hidden, epochs, seed)
 
 
 def training_input(train: DataFrame, partitions: int) -> DataFrame:

@@ -143,11 +143,16 @@ def univariate_logit(
 
 
 def to_vectors(matrix: DataFrame, features: list[str], out: str = "features") -> DataFrame:
-    """(encounter, label, <out> vector) over the named features, in their order."""
+    """(encounter, label, <out> vector) over the named features, in their order.
+
+    Without features the vector is a single 0, from which a model learns the share of readmissions.
+    """
     cols = features + [LABEL]
     wide = indexed_wide(matrix.where(F.col("feature").isin(cols)), ["encounter"], cols)
     wide = wide.withColumn("label", F.col(f"_f{len(features)}").cast("double"))
     inputs = [f"_f{i}" for i in range(len(features))]
+    if not inputs:
+        inputs, wide = ["_none"], wide.withColumn("_none", F.lit(0.0))
     return VectorAssembler(inputCols=inputs, outputCol=out, handleInvalid="keep").transform(wide).select(
         "encounter", "label", out
     )

@@ -21,10 +21,10 @@ from cohortlab.operators import metrics as Me
 from cohortlab.operators import models as M
 from cohortlab.operators import quality as Q
 from cohortlab.operators import recovery as Re
-from cohortlab.operators.assemble import indexed_wide
 from cohortlab.operators.refresh import cohort_changes
-from cohortlab.operators.selection import LABEL
+from cohortlab.operators.selection import LABEL, to_vectors
 from cohortlab.plans.study import Study
+from cohortlab.plans.validation import PartOfStudy, learn_readmission, score_readmission
 from cohortlab.sources.files import read_csv, read_stage, run_dir, write_csv, write_table
 from cohortlab.sources.tables import SCHEMAS, Tables, TablesBefore
 
@@ -167,18 +167,6 @@ def export_features_labels(
     return write_table(x, f"{out}/X")
 
 
-def _vectors_from_export(x: DataFrame, y: DataFrame, features: list[str]) -> DataFrame:
-    from pyspark.ml.feature import VectorAssembler
-
-    wide = indexed_wide(x, ["encounter"], features).join(
-        y.select("encounter", F.col("readmission").cast("double").alias("label")), "encounter"
-    )
-    inputs = [f"_f{i}" for i in range(len(features))]
-    return VectorAssembler(inputCols=inputs, outputCol="features", handleInvalid="keep").transform(
-        wide
-    ).select("encounter", "label", "features")
-
-
 def readmission_model_training(
     spark: SparkSession, tables_dir: str, out_dir: str | None = None, settings: Settings | None = None
 ) -> DataFrame:
@@ -190,7 +178,8 @@ def readmission_model_training(
     x, y = read_stage(spark, f"{out}/X"), read_stage(spark, f"{out}/y")
     features = sorted(r[0] for r in x.select("feature").distinct().collect())
     split = M.train_test_split(y, s.test_share, s.seed)
-    data = write_table(_vectors_from_export(x, y, features).join(split, "encounter"), f"{out}/model_vectors")
+    labels = y.select("encounter", F.lit(LABEL).alias("feature"), F.col("readmission").cast("double").alias("value"))
+    data = write_table(to_vectors(x.unionByName(labels), features).join(split, "encounter"), f"{out}/model_vectors")
     train, test = data.where(~F.col("is_test")), data.where(F.col("is_test"))
     n_train = train.count()
     est = {
@@ -209,3 +198,20 @@ def readmission_model_training(
     )
     metrics = counts.join(Me.roc_auc(scores), "model", "left").select("model", "n_test", "n_positive", "auc")
     return write_table(metrics, f"{out}/metrics")
+
+
+def temporal_validation(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, settings: Settings | None = None,
+    split_time: datetime.datetime = datetime.datetime(2022, 1, 1),
+) -> DataFrame:
+    """Learn the readmission model from encounters admitted before `split_time`, score those admitted later.
+
+    Writes the learned state to `state` (see `plans.validation`), the scores and the area
+    under their ROC curve; returns the scores (encounter, label, score).
+    """
+    out = _out(spark, out_dir, "temporal")
+    whole = _study(spark, tables_dir, out, settings)
+    learn_readmission(PartOfStudy(whole, split_time, later=False), f"{out}/state")
+    scores = write_table(score_readmission(PartOfStudy(whole, split_time, later=True), f"{out}/state"), f"{out}/later_scores")
+    write_table(Me.roc_auc(scores.withColumn("model", F.lit("logistic"))), f"{out}/later_auc")
+    return scores

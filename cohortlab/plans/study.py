@@ -220,9 +220,14 @@ class Study:
                 self.observation_features,
                 Fe.continuous_measurement_cells(self.continuous_measurement_stats),
                 self.categorical_measurement_features,
+                self.coded_measurement_names,
             ),
         )
 
+    @cached_property
+    def coded_measurement_names(self) -> list[str]:
+        return A.feature_list(self.categorical_measurement_features)
+
     @cached_property
     def scaling_parameters(self) -> DataFrame:
         return A.scaling_parameters(self.continuous_cells, self.encounter_info)
@@ -247,14 +252,26 @@ class Study:
         return A.categorical_block(self.categorical_cells, self.encounter_info)
 
     @cached_property
-    def feature_matrix(self) -> DataFrame:
+    def feature_state(self) -> DataFrame:
+        """Names, means and deviations of all features, learned from this study's encounters."""
         return self.stage(
-            "feature_matrix",
-            lambda: A.feature_matrix(
-                self.encounter_info, self.demographic_features, self.continuous_block, self.categorical_block
+            "feature_state",
+            lambda: A.learn_features(
+                self.encounter_info, self.demographic_features, self.scaling_parameters, self.categorical_cells
             ),
         )
 
+    def matrix_of(self, features: DataFrame, fill: bool = False) -> DataFrame:
+        """Feature table of this study's encounters by a state learned here or elsewhere."""
+        return A.feature_matrix(
+            self.encounter_info, self.demographic_features, self.continuous_cells, self.categorical_cells,
+            features.orderBy("block", "feature").collect(), fill,
+        )
+
+    @cached_property
+    def feature_matrix(self) -> DataFrame:
+        return self.stage("feature_matrix", lambda: self.matrix_of(self.feature_state))
+
     @cached_property
     def feature_catalog(self) -> DataFrame:
         parts = (
