@@ -39,10 +39,10 @@ class Settings:
     test_share: float = 0.2
     seed: int = 42
     forest_trees: int = 100
-    # most training rows that the forest is grown from (its trees are kept on the driver)
+    # most training rows that the forest is grown from; every task that grows a tree holds them
     forest_rows: int = 200_000
-    # partitions of the training data; the forest's draws depend on them, so they don't follow the machine
-    fit_partitions: int = 32
+    # training rows in a partition; the network averages its weights over partitions after each pass
+    partition_rows: int = 8_192
     logistic_c: float = 1.0
     neural_hidden: tuple[int, ...] = (100, 1000)
     neural_epochs: int = 80

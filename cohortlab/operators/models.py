@@ -1,33 +1,29 @@
 """Readmission models on the selected features: split, fit, score.
 
-Two of the models are `pyspark.ml` estimators, so fitting is distributed
-(L-BFGS / OWL-QN gradients and tree statistics are tree-aggregated over the
-partitions); only the fitted parameters live on the driver.
-
-* logistic: L2-penalised logistic regression with intercept.  The penalty
-  "C = 1 on the summed log-loss" is Spark's objective (mean log-loss plus
-  regParam/2 |w|^2) with regParam = 1 / (C n), standardisation off.
-* forest: 100 trees, sqrt(p) features per split, grown to Spark's depth cap.
+* logistic: L2-penalised logistic regression with intercept, fitted by `pyspark.ml`,
+  which sums gradients over the partitions.  The penalty "C = 1 on the summed
+  log-loss" is Spark's objective (mean log-loss plus regParam/2 |w|^2) with
+  regParam = 1 / (C n), standardisation off.
+* forest: 100 trees, sqrt(p) features per split, grown until their leaves are pure
+  (`operators.forest`); Spark's own trees end at a depth of 30.
 * neural: a feed-forward network p -> 100 -> 1000 -> 1 with rectified units,
   dropout and a weight penalty (`operators.network`), 80 passes.
 """
 
 from __future__ import annotations
 
-import warnings
+import math
 
 from pyspark import StorageLevel
-from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT, Settings
+from cohortlab.operators.forest import Forest, ForestModel
 from cohortlab.operators.network import Network, NetworkModel
 
-#: Deepest tree that Spark can grow.
-MAX_DEPTH = 30
-
 MODELS = ("logistic", "forest", "neural")
 
 
@@ -47,12 +43,8 @@ def logistic(n_train: int, c: float = 1.0) -> LogisticRegression:
     )
 
 
-def forest(n_trees: int = 100, seed: int = 42) -> RandomForestClassifier:
-    return RandomForestClassifier(
-        featuresCol="features", labelCol="label", numTrees=n_trees, featureSubsetStrategy="sqrt",
-        maxDepth=MAX_DEPTH, minInstancesPerNode=1, impurity="gini", bootstrap=True, seed=seed,
-        cacheNodeIds=True, checkpointInterval=10,
-    )
+def forest(n_trees: int = 100, seed: int = 42) -> Forest:
+    return Forest(n_trees, seed)
 
 
 def neural(n_features: int, hidden: tuple[int, ...] = (100, 1000), epochs: int = 80, seed: int = 42) -> Network:
@@ -60,38 +52,34 @@ def neural(n_features: int, hidden: tuple[int, ...] = (100, 1000), epochs: int =
 
 
 def training_input(train: DataFrame, partitions: int) -> DataFrame:
-    """`train` in a fixed number of partitions, persisted for the fits' repeated passes.
+    """`train` in a number of partitions that depends on the data only, persisted for the fits' repeated passes.
 
-    Rows are hashed by encounter and sorted within partitions, so the forest's
-    per-partition bootstrap sees the same rows in the same order on every run and
-    every machine."""
+    Rows are hashed by encounter and sorted within partitions, so the network's
+    batches hold the same rows on every run and every machine."""
     return train.repartition(partitions, "encounter").sortWithinPartitions("encounter").persist(StorageLevel.MEMORY_AND_DISK)
 
 
-def bounded_rows(train: DataFrame, rows: int) -> DataFrame:
-    """About `rows` rows of `train` at most, chosen by a hash of the encounter."""
-    share = min(1.0, rows / max(train.count(), 1))
-    return train.where(F.pmod(F.xxhash64("encounter"), F.lit(1_000_003)) < share * 1_000_003)
+def bounded_rows(train: DataFrame, n: int, rows: int) -> DataFrame:
+    """About `rows` of the `n` rows of `train` at most, chosen by a hash of the encounter."""
+    return train.where(F.pmod(F.xxhash64("encounter"), F.lit(1_000_003)) < min(1.0, rows / max(n, 1)) * 1_000_003)
 
 
 def fit_all(estimators: dict, train: DataFrame, settings: Settings = DEFAULT) -> dict:
     """Fit every estimator of `estimators` (name -> estimator) on one persisted copy of `train`."""
-    data = training_input(train, settings.fit_partitions)
+    n = train.count()
+    data = training_input(train, max(1, math.ceil(n / settings.partition_rows)))
     try:
-        fitted = {
-            name: e.fit(bounded_rows(data, settings.forest_rows) if name == "forest" else data)
+        return {
+            name: e.fit(bounded_rows(data, n, settings.forest_rows) if isinstance(e, Forest) else data)
             for name, e in estimators.items()
         }
     finally:
         data.unpersist()
-    if "forest" in fitted and max(t.depth for t in fitted["forest"].trees) >= MAX_DEPTH:
-        warnings.warn(f"a tree reached the depth limit of {MAX_DEPTH}; some of its leaves are not pure", stacklevel=2)
-    return fitted
 
 
 def score(model, data: DataFrame) -> DataFrame:
     """(encounter, label, score): the predicted probability of readmission."""
-    if isinstance(model, NetworkModel):
+    if isinstance(model, (ForestModel, NetworkModel)):
         return model.score(data)
     out = model.transform(data)
     return out.select(
@@ -102,13 +90,12 @@ def score(model, data: DataFrame) -> DataFrame:
 
 def save(model, spark: SparkSession, path: str) -> None:
     """Write a fitted model, replacing earlier output."""
-    if isinstance(model, NetworkModel):
+    if isinstance(model, (ForestModel, NetworkModel)):
         model.save(spark, path)
     else:
         model.write().overwrite().save(path)
 
 
-def importances(model, features: list[str]) -> list[tuple[str, float]]:
+def importances(model: ForestModel, features: list[str]) -> list[tuple[str, float]]:
     """(feature, importance) of a fitted forest: mean impurity decrease, normalised to sum 1."""
-    imp = model.featureImportances.toArray()
-    return [(f, float(imp[i])) for i, f in enumerate(features)]
+    return list(zip(features, model.importances().tolist()))

@@ -80,6 +80,13 @@ def gradient(flat: np.ndarray, sizes: list[int], x: np.ndarray, y: np.ndarray, p
     return out
 
 
+def _without_traces(values: np.ndarray, scale: float) -> None:
+    """Round off what is below the precision of `scale`: the penalty drives many gradients towards 0, and
+    numbers too small for the normal format are many times slower to reckon with."""
+    values += scale
+    values -= scale
+
+
 class Network:
     """Estimator: `fit(train)` takes (features vector, label) rows and returns a `NetworkModel`."""
 
@@ -90,28 +97,32 @@ class Network:
         self.sizes = [n_features, *hidden, 1]
         self.epochs, self.seed, self.dropout, self.penalty, self.rate, self.batch = epochs, seed, dropout, penalty, rate, batch
 
-    def _one_pass(self, state: np.ndarray, epoch: int):
-        """Function of a partition's rows: its state after one pass, times its rows, and the rows."""
+    def _passes(self, state: np.ndarray, epochs: range):
+        """Function of a partition's rows: its state after the passes `epochs`, times its rows, and the rows."""
         sizes, seed, dropout, penalty, rate, batch = self.sizes, self.seed, self.dropout, self.penalty, self.rate, self.batch
 
         def run(it):
             import pandas as pd
 
-            rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
-            (flat, mean, square), steps, rows = state[:-1].reshape(3, -1).copy(), float(state[-1]), 0
-            for pdf in it:
-                order = rng.permutation(len(pdf))
-                x = np.nan_to_num(np.array(pdf["x"].tolist(), np.float32))
-                y = pdf["label"].to_numpy(np.float32)
-                for at in range(0, len(pdf), batch):
+            (flat, mean, square), steps = state[:-1].reshape(3, -1).copy(), float(state[-1])
+            parts = [(np.array(pdf["x"].tolist(), np.float32), pdf["label"].to_numpy(np.float32)) for pdf in it if len(pdf)]
+            rows = sum(len(y) for _, y in parts)
+            x = np.nan_to_num(np.concatenate([x for x, _ in parts])) if rows else None
+            y = np.concatenate([y for _, y in parts]) if rows else None
+            for epoch in epochs:
+                rng = np.random.default_rng([seed, epoch, TaskContext.get().partitionId()])
+                order = rng.permutation(rows)
+                for at in range(0, rows, batch):
                     some = order[at : at + batch]
                     kept = (rng.random((len(some), sizes[1])) >= dropout).astype(np.float32) / np.float32(1 - dropout)
                     g = gradient(flat, sizes, x[some], y[some], penalty, kept)
                     steps += 1
+                    _without_traces(g, 1e-11)
                     mean += 0.1 * (g - mean)
                     square += 0.001 * (g * g - square)
+                    _without_traces(mean, 1e-11)
+                    _without_traces(square, 1e-30)
                     flat -= rate * (mean / (1 - 0.9**steps)) / (np.sqrt(square / (1 - 0.999**steps)) + 1e-7)
-                rows += len(pdf)
             after = np.concatenate([flat, mean, square, [steps]]) * rows
             yield pd.DataFrame({"blob": [np.append(after, rows).astype(np.float32).tobytes()]})
 
@@ -121,8 +132,11 @@ class Network:
         data = train.select(vector_to_array("features").alias("x"), F.col("label").cast("double").alias("label"))
         flat = first_weights(self.sizes, self.seed)
         state = np.concatenate([flat, np.zeros(2 * len(flat) + 1, np.float32)])
-        for epoch in range(self.epochs):
-            total = summed_over_partitions(data, self._one_pass(state, epoch), np.float32)
+        # a single partition has nothing to average with, so it goes through all passes at once
+        at_once = self.epochs if data.rdd.getNumPartitions() == 1 else 1
+        for epoch in range(0, self.epochs, at_once):
+            passes = range(epoch, min(epoch + at_once, self.epochs))
+            total = summed_over_partitions(data, self._passes(state, passes), np.float32)
             if not total[-1]:
                 break  # no rows to learn from
             state = (total[:-1] / total[-1]).astype(np.float32)

@@ -167,12 +167,11 @@ def correlation_matrix(matrix: DataFrame, features: list[str]) -> DataFrame:
         return spark.createDataFrame([], schema)
     vec = to_vectors(matrix, names)
     r = Correlation.corr(vec, "features", "pearson").head()[0].toArray()
-    rows = []
-    for i, a in enumerate(names):
-        for j in range(i + 1, len(names)):
-            v = float(r[i, j])
-            rows.append((a, names[j], abs(v) if math.isfinite(v) else None))
-    return spark.createDataFrame(rows, schema)
+    # one row per feature leaves the driver; the pairs are made on the executors
+    rows = spark.createDataFrame([(i, a, r[i].tolist()) for i, a in enumerate(names)], "i int, feature_a string, r array<double>")
+    pairs = rows.select("i", "feature_a", F.posexplode("r").alias("j", "r")).where(F.col("j") > F.col("i"))
+    listed = F.array(*[F.lit(n) for n in names])
+    return pairs.select("feature_a", listed[F.col("j")].alias("feature_b"), F.when(~F.isnan("r"), F.abs("r")).alias("abs_r"))
 
 
 def correlation_prune(selected: DataFrame, pairs: DataFrame, threshold: float = 0.95) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import functions as F
 
+from cohortlab.operators import forest as Fo
 from cohortlab.operators import metrics as Me
 from cohortlab.operators import models as M
 from cohortlab.operators import network as N
@@ -138,6 +139,46 @@ def test_network_learns_and_is_saved(spark, tmp_path):
     assert {r["encounter"]: r["score"] for r in M.score(again, data).collect()} == scores
 
 
+def _gini(y):
+    return 2 * y.sum() * (1 - y.mean()) if len(y) else 0.0
+
+
+def test_first_split_is_the_best_of_all():
+    rng = np.random.default_rng(6)
+    x = rng.integers(0, 6, (60, 4)).astype(np.float32)
+    y = (x[:, 2] + rng.normal(size=60) > 3).astype(float)
+    decrease, column, cut = Fo._best_split(x, y)
+    every = [(_gini(y) - _gini(y[x[:, c] <= v]) - _gini(y[x[:, c] > v]), c) for c in range(4) for v in range(6)]
+    assert decrease == pytest.approx(max(every)[0]) and decrease == pytest.approx(
+        _gini(y) - _gini(y[x[:, column] <= cut]) - _gini(y[x[:, column] > cut])
+    )
+    assert Fo._best_split(np.ones((5, 2), np.float32), np.array([0, 1, 0, 1, 1.0])) is None
+
+
+def test_trees_grow_until_leaves_are_pure_or_rows_equal():
+    rng = np.random.default_rng(7)
+    x = np.repeat(np.arange(300, dtype=np.float32), 2)[:, None]  # alternating labels: no cut helps much, so trees get deep
+    y = np.repeat(np.arange(300) % 2, 2).astype(float)
+    y[0] = 1 - y[1]  # two equal rows of different label
+    feature, threshold, left, share, importance = Fo.grow(np.hstack([x, 0 * x]), y, rng)
+    leaves = share[feature < 0]
+    assert sorted(leaves[(leaves > 0) & (leaves < 1)]) == [0.5]
+    assert list(importance) == [1, 0]
+
+
+def test_forest_learns_and_is_saved(spark, tmp_path):
+    rnd = random.Random(4)
+    rows = [(e, float(e % 3 == 0), Vectors.dense([rnd.gauss(2 * (e % 3 == 0), 0.3), rnd.gauss(0, 1)])) for e in range(300)]
+    data = spark.createDataFrame(rows, ["encounter", "label", "features"])
+    model = M.fit_all({"forest": M.forest(20)}, data)["forest"]
+    scores = {r["encounter"]: r["score"] for r in M.score(model, data).collect()}
+    assert all((scores[e] > 0.5) == (e % 3 == 0) for e in scores)
+    assert dict(M.importances(model, ["a", "b"]))["a"] > 0.9
+    M.save(model, spark, str(tmp_path / "forest"))
+    again = Fo.ForestModel.load(spark, str(tmp_path / "forest"))
+    assert {r["encounter"]: r["score"] for r in M.score(again, data).collect()} == scores
+
+
 def test_features_differing_only_in_case_stay_apart(spark):
     # care units spelled with different letter case are different one-hot features
     names = ["unit_MEDICAL ICU", "unit_Medical ICU", "unit_medical icu"]
