@@ -234,6 +234,27 @@ def info_catalog(info: DataFrame, demographics: DataFrame) -> DataFrame:
     return fixed.unionByName(units).unionByName(demo)
 
 
+def catalog_of_sources(measurements: DataFrame, observations: DataFrame) -> DataFrame:
+    """(feature, source, block, statistic, concept_id, value_concept_id, shared, encounters) of two cell tables.
+
+    Both sources can produce the same name, where one code stands for a measurement and an
+    observation; it then has a row for each, and `shared` is true.  Features without a value in
+    any encounter are left out.
+    """
+    cells = measurements.select("encounter", "feature", "value", F.lit("measurement").alias("source")).unionByName(
+        observations.select("encounter", "feature", "value", F.lit("observation").alias("source"))
+    )
+    counted = cells.where(F.col("value").isNotNull()).groupBy("feature", "source").agg(F.count_distinct("encounter").alias("encounters"))
+    names = counted.groupBy("feature").agg((F.count("*") > 1).alias("shared"))
+    parts = F.split("feature", "_")
+    code = F.try_element_at(parts, F.lit(3)).cast("long")
+    indicator = (F.col("source") == "observation") & code.isNotNull()
+    return counted.join(names, "feature").select(
+        "feature", "source", F.when(indicator, "categorical").otherwise("continuous").alias("block"), parts[0].alias("statistic"),
+        F.try_element_at(parts, F.lit(2)).cast("long").alias("concept_id"), code.alias("value_concept_id"), "shared", "encounters",
+    )
+
+
 def block_catalog(cells: DataFrame, block: str) -> DataFrame:
     return cells.select(
         "feature", F.lit(block).alias("block"), "source", "statistic", "concept_id", "value_concept_id"
@@ -281,3 +302,23 @@ def wide(matrix: DataFrame, features: list[str] | None = None) -> DataFrame:
     keys = ["encounter", "person_id"]
     names = column_names(features, keys)
     return indexed_wide(matrix, keys, features).select(*keys, *[F.col(f"_f{i}").alias(n) for i, n in enumerate(names)])
+
+
+def column_description(table: DataFrame, features: list[str]) -> DataFrame:
+    """(feature, column_name, present, smallest, largest) of a table made by `wide` for `features`.
+
+    All columns are summed up in one pass over the table.
+    """
+    keys = ["encounter", "person_id"]
+    names = column_names(features, keys)
+    if not names:
+        return table.sparkSession.createDataFrame([], "feature string, column_name string, present long, smallest double, largest double")
+    columns = table.toDF(*keys, *[f"_f{i}" for i in range(len(names))])  # names may hold any character
+    summed = columns.agg(*[
+        F.struct(
+            F.lit(feature).alias("feature"), F.lit(name).alias("column_name"), F.count(f"_f{i}").alias("present"),
+            F.min(f"_f{i}").alias("smallest"), F.max(f"_f{i}").alias("largest"),
+        ).alias(f"_s{i}")
+        for i, (feature, name) in enumerate(zip(features, names))
+    ])
+    return summed.select(F.explode(F.array(*summed.columns)).alias("s")).select("s.*")

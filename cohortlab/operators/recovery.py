@@ -9,37 +9,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cohortlab.operators.intervals import events_during, stay_intervals
+
 
 def visit_candidates(unit_stays: DataFrame, events: DataFrame) -> DataFrame:
     """(encounter, visit_occurrence_id): visits unknown to `unit_stays` with an event during a stay without visit.
 
-    `events` has person_id, visit_occurrence_id and time.  Stays and events meet by person
-    and calendar day, so a person with many of both isn't paired with themselves throughout.
+    `events` has person_id, visit_occurrence_id and time.
     """
     known = unit_stays.where(F.col("visit_occurrence_id").isNotNull())
-    stays = (
-        unit_stays.join(known.select("encounter"), "encounter", "left_anti")
-        .where(F.col("hospital_discharge_time") >= F.col("hospital_admission_time"))
-        .select("encounter", "person_id", "hospital_admission_time", "hospital_discharge_time")
-        .distinct()
-    )
+    stays = stay_intervals(unit_stays.join(known.select("encounter"), "encounter", "left_anti"))
     unplaced = (
-        events.where(F.col("visit_occurrence_id").isNotNull() & F.col("time").isNotNull())
+        events.where(F.col("visit_occurrence_id").isNotNull())
         .join(stays, "person_id", "left_semi")
         .join(known, "visit_occurrence_id", "left_anti")
         .select("person_id", "visit_occurrence_id", "time")
         .distinct()
-        .withColumn("day", F.to_date("time"))
-    )
-    days = F.sequence(F.to_date("hospital_admission_time"), F.to_date("hospital_discharge_time"))
-    during = F.col("time").between(F.col("hospital_admission_time"), F.col("hospital_discharge_time"))
-    return (
-        stays.withColumn("day", F.explode(days))
-        .join(unplaced, ["person_id", "day"])
-        .where(during)
-        .select("encounter", "visit_occurrence_id")
-        .distinct()
     )
+    return events_during(stays, unplaced).select("encounter", "visit_occurrence_id").distinct()
 
 
 def recovered_visits(unit_stays: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -149,3 +149,97 @@ grouped AS (
 SELECT characteristic, level, n1 AS n_readmitted, n0 AS n_other, m1 AS mean_readmitted, m0 AS mean_other,
        CASE WHEN v1 + v0 > 0 THEN (m1 - m0) / sqrt((v1 + v0) / 2) END AS difference
 FROM grouped"""
+
+
+CREATININE_INJURY_STAGES_SQL = f"""WITH {_AKI},
+readings AS (
+  SELECT DISTINCT person_id, timezone('UTC', measurement_datetime) AS t, value_as_number AS value FROM measurement
+  WHERE measurement_concept_id = 8100001 AND measurement_datetime IS NOT NULL AND isfinite(value_as_number) AND value_as_number > 0
+),
+lows AS (
+  SELECT r.person_id, r.t, r.value, min(p.value) AS low7,
+         min(p.value) FILTER (p.t >= r.t - INTERVAL 48 HOUR) AS low2
+  FROM readings r JOIN readings p ON p.person_id = r.person_id AND p.t <= r.t AND p.t >= r.t - INTERVAL 7 DAY
+  GROUP BY r.person_id, r.t, r.value
+),
+risen AS (
+  SELECT *, CASE WHEN value + 1e-6 >= 3 * low7 THEN 3 WHEN value + 1e-6 >= 2 * low7 THEN 2
+                 WHEN value + 1e-6 >= 1.5 * low7 OR value + 1e-6 - low2 >= 26.5 THEN 1 ELSE 0 END AS risen
+  FROM lows
+),
+staged AS (SELECT *, CASE WHEN risen > 0 AND value + 1e-6 >= 353.6 THEN 3 ELSE risen END AS stage FROM risen)
+SELECT u.encounter, CAST(max(s.stage) AS INT) AS stage, min(s.t) FILTER (s.stage > 0) AS onset,
+       (SELECT max(kdigo) FROM unit_stays k WHERE k.encounter = u.encounter) AS recorded_stage,
+       u.encounter IN (SELECT encounter FROM aki_enc) AS diagnosed
+FROM unit_stays u JOIN staged s
+  ON s.person_id = u.person_id AND s.t BETWEEN u.hospital_admission_time AND u.hospital_discharge_time
+GROUP BY u.encounter"""
+
+MEASUREMENT_DRIFT_SQL = """WITH readings AS (
+  SELECT DISTINCT measurement_id, measurement_concept_id AS concept, timezone('UTC', measurement_datetime) AS t, value_as_number AS value
+  FROM measurement WHERE measurement_datetime IS NOT NULL AND value_as_number IS NOT NULL AND NOT isnan(value_as_number)
+),
+counts AS (
+  SELECT concept, CASE WHEN t >= TIMESTAMP '2022-01-01' THEN CAST(date_trunc('quarter', t) AS DATE) END AS quarter, value, count(*) AS n
+  FROM readings GROUP BY ALL
+),
+quarters AS (SELECT concept, quarter, sum(n) AS n FROM counts WHERE quarter IS NOT NULL GROUP BY ALL),
+grid AS (
+  SELECT q.concept, q.quarter, q.n, v.value,
+         coalesce((SELECT sum(n) FROM counts c WHERE c.concept = q.concept AND c.quarter = q.quarter AND c.value = v.value), 0) AS new,
+         coalesce((SELECT sum(n) FROM counts c WHERE c.concept = q.concept AND c.quarter IS NULL AND c.value = v.value), 0) AS old
+  FROM quarters q JOIN (SELECT DISTINCT concept, value FROM counts) v ON v.concept = q.concept
+),
+shares AS (
+  SELECT *, sum(new) OVER w / n AS new_share, sum(old) OVER w AS old_upto, sum(old) OVER (PARTITION BY concept, quarter) AS n_reference
+  FROM grid WINDOW w AS (PARTITION BY concept, quarter ORDER BY value)
+)
+SELECT concept AS measurement_concept_id, quarter, CAST(n AS BIGINT) AS n, CAST(n_reference AS BIGINT) AS n_reference,
+       CASE WHEN n_reference > 0 THEN max(abs(new_share - old_upto / n_reference)) END AS distance
+FROM shares GROUP BY concept, quarter, n, n_reference"""
+
+STAY_EVENT_SEQUENCES_SQL = f"""{_BASE},
+stays AS (
+  SELECT encounter, min(person_id) AS person_id, min(hospital_admission_time) AS adm, min(hospital_discharge_time) AS dis
+  FROM cohort GROUP BY encounter
+),
+events AS (
+  SELECT DISTINCT condition_occurrence_id AS id, person_id, timezone('UTC', condition_start_datetime) AS t,
+         'condition:' || condition_concept_id AS code FROM condition_occurrence
+  UNION ALL
+  SELECT DISTINCT procedure_occurrence_id, person_id, timezone('UTC', procedure_datetime), 'procedure:' || procedure_concept_id
+  FROM procedure_occurrence
+  UNION ALL
+  SELECT DISTINCT measurement_id, person_id, timezone('UTC', measurement_datetime),
+         'measurement:' || measurement_concept_id || coalesce('=' || nullif(value_as_concept_id, 0), '') FROM measurement
+  UNION ALL
+  SELECT DISTINCT observation_id, person_id, timezone('UTC', observation_datetime),
+         'observation:' || observation_concept_id || coalesce('=' || nullif(value_as_concept_id, 0), '') FROM observation
+)
+SELECT s.encounter, array_to_string(list(e.code ORDER BY e.t, e.code) FILTER (e.code IS NOT NULL), ' ') AS codes,
+       array_to_string(list(CAST(floor((epoch_us(e.t) - epoch_us(s.adm)) / 86400000000.0) AS INT) ORDER BY e.t, e.code)
+                       FILTER (e.code IS NOT NULL), ' ') AS days
+FROM stays s LEFT JOIN events e ON e.person_id = s.person_id AND e.t BETWEEN s.adm AND s.dis GROUP BY s.encounter"""
+
+MATCHED_COMPARISON_STAYS_SQL = f"""WITH {_ENCOUNTERS}, {_LABELS}, {_AKI},
+fatal AS (
+  SELECT u.person_id, u.encounter FROM unit_stays u JOIN death d ON d.person_id = u.person_id
+  WHERE timezone('UTC', d.death_datetime) BETWEEN u.hospital_admission_time AND u.hospital_discharge_time
+),
+stays AS (
+  SELECT p.*, p.encounter IN (SELECT encounter FROM aki_enc) AS injured,
+         p.person_id IN (SELECT u.person_id FROM unit_stays u JOIN aki_enc a ON a.encounter = u.encounter) AS ever_injured
+  FROM pairs p WHERE NOT EXISTS (SELECT 1 FROM fatal f WHERE f.person_id = p.person_id AND f.encounter = p.encounter)
+),
+firsts AS (
+  SELECT *, row_number() OVER (PARTITION BY person_id ORDER BY adm, encounter) AS k FROM stays WHERE injured OR NOT ever_injured
+),
+ranked AS (
+  SELECT f.*, p.gender_concept_id AS gender, p.year_of_birth // 10 AS decade, year(f.adm) AS y,
+         row_number() OVER (PARTITION BY f.injured, gender, decade, y ORDER BY f.adm, f.person_id) AS rank,
+         CASE WHEN EXISTS (SELECT 1 FROM labels l WHERE l.person_id = f.person_id AND l.encounter = f.encounter) THEN 1 ELSE 0 END AS readmitted
+  FROM firsts f JOIN person p ON p.person_id = f.person_id WHERE f.k = 1
+)
+SELECT a.person_id AS case_person_id, a.encounter AS case_encounter, b.person_id AS control_person_id, b.encounter AS control_encounter,
+       a.readmitted AS case_readmitted, b.readmitted AS control_readmitted
+FROM ranked a JOIN ranked b ON a.injured AND NOT b.injured AND a.gender = b.gender AND a.decade = b.decade AND a.y = b.y AND a.rank = b.rank"""

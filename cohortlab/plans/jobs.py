@@ -10,6 +10,7 @@ the same tables.
 from __future__ import annotations
 
 import datetime
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,10 +18,16 @@ from pyspark.sql import types as T
 
 from cohortlab.config import DEFAULT, Settings
 from cohortlab.operators import cohort as C
+from cohortlab.operators import creatinine as Cr
 from cohortlab.operators import metrics as Me
 from cohortlab.operators import models as M
 from cohortlab.operators import quality as Q
 from cohortlab.operators import recovery as Re
+from cohortlab.operators import sequences as Se
+from cohortlab.operators.assemble import column_description, feature_list, wide
+from cohortlab.operators.deidentify import released
+from cohortlab.operators.drift import measurement_drift as drift_of
+from cohortlab.operators.matching import matched_stays
 from cohortlab.operators.refresh import cohort_changes
 from cohortlab.operators.selection import LABEL, to_vectors
 from cohortlab.plans.study import Study
@@ -141,6 +148,82 @@ def readmission_feature_matrix(spark: SparkSession, tables_dir: str, out_dir: st
     return study.feature_matrix
 
 
+def feature_table_export(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the wide feature table and, beside it, a description of its columns as read back."""
+    out = _out(spark, out_dir, "feature_table")
+    matrix = _study(spark, tables_dir, out).feature_matrix
+    features = feature_list(matrix)
+    table = write_table(wide(matrix, features), f"{out}/feature_table")
+    return write_table(column_description(table, features), f"{out}/feature_columns")
+
+
+def creatinine_injury_stages(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, concept: int = Cr.CREATININE
+) -> DataFrame:
+    """Kidney injury by rises in creatinine, with its onset, beside the recorded stage and diagnosis; writes the stages."""
+    out = _out(spark, out_dir, "creatinine")
+    study = _study(spark, tables_dir, out)
+    readings = Cr.creatinine_readings(study.tables.measurement, concept)
+    return write_table(Cr.injury_stages(readings, study.tables.unit_stays, study.aki_encounters), f"{out}/injury_stages")
+
+
+def measurement_drift(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None,
+    split_time: datetime.datetime = datetime.datetime(2022, 1, 1),
+) -> DataFrame:
+    """How far each measurement has moved, quarter by quarter, since the readings before `split_time`; writes the distances."""
+    out = _out(spark, out_dir, "drift")
+    return write_table(drift_of(Tables(spark, tables_dir).measurement, split_time), f"{out}/measurement_drift")
+
+
+def stay_event_sequences(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write everything recorded during each cohort stay as one list of codes, and the codes with their counts."""
+    out = _out(spark, out_dir, "sequences")
+    study = _study(spark, tables_dir, out)
+    t = study.tables
+    events = Se.coded_events(t.condition_occurrence, t.measurement, t.observation, t.procedure_occurrence)
+    sequences = write_table(Se.event_sequences(study.cohort, events), f"{out}/sequences")
+    write_table(Se.vocabulary(sequences), f"{out}/vocabulary")
+    return sequences
+
+
+def matched_comparison_stays(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Pair patients with kidney injury with similar ones without it; writes the pairs and each side's readmitted share."""
+    out = _out(spark, out_dir, "matching")
+    study = _study(spark, tables_dir, out)
+    t = study.tables
+    pairs = write_table(
+        matched_stays(t.unit_stays, study.aki_encounters, t.death, t.person, study.readmission_labels), f"{out}/pairs"
+    )
+    shares = [F.avg(c).alias(c) for c in ("case_readmitted", "control_readmitted")]
+    write_table(pairs.agg(F.count("*").alias("pairs"), *shares), f"{out}/readmitted_shares")
+    return pairs
+
+
+def deidentified_cohort_release(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, key: str | None = None
+) -> DataFrame:
+    """Write the cohort and its extracts with replaced ids and shifted dates; return the cohort.
+
+    The same key gives the same ids and shifts.  Without one, a key is drawn and forgotten, so
+    the release can't be joined with any other.  Tables with real ids stay in the work folder.
+    """
+    out = _out(spark, out_dir, "release")
+    key = key or secrets.token_hex(32)
+    study = _study(spark, tables_dir, None)
+    extracts = {
+        "observations": study.extract_observations, "measurements": study.extract_measurements,
+        "procedures": study.extract_procedures, "conditions": study.extract_conditions, "demographics": study.extract_demographics,
+    }
+    for name, rows in extracts.items():
+        write_table(released(rows, key, ("value_as_string", "location_id")), f"{out}/{name}")
+    cohort = released(study.cohort, key).select(
+        "patient", "stay", "visit", "hospital_admission_time", "hospital_discharge_time", "careunit", "kdigo",
+        "hospital_admission", "readmission",
+    )
+    return write_table(cohort, f"{out}/cohort")
+
+
 def feature_selection_job(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Univariate filter, correlation prune and forest selection over the written feature table.
 

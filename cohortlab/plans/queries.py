@@ -258,6 +258,19 @@ def feature_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _study(spark, tables_dir).feature_catalog
 
 
+def feature_catalog_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Measurement and observation features by source, with bedside readings among the observations."""
+    from cohortlab.operators.assemble import catalog_of_sources
+    from cohortlab.operators.features import continuous_measurement_cells
+    from cohortlab.sources.tables import TablesWithBedside
+
+    s = _study(spark, tables_dir)
+    s.tables = TablesWithBedside(spark, tables_dir)
+    cells = ["encounter", "feature", "value"]
+    measured = continuous_measurement_cells(s.continuous_measurement_stats).select(cells)
+    return catalog_of_sources(measured.unionByName(s.categorical_measurement_features.select(cells)), s.observation_features)
+
+
 # --- selection ------------------------------------------------------------------------------
 
 

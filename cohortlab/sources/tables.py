@@ -63,6 +63,9 @@ SCHEMAS: dict[str, T.StructType] = {
 
 TABLE_NAMES = tuple(SCHEMAS)
 
+#: Bedside readings that the wards filed as observations; a table of its own that only some jobs read.
+BEDSIDE = "bedside_observation"
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
@@ -97,6 +100,17 @@ class Tables:
         return read_table(self.spark, self.tables_dir, name)
 
 
+class TablesWithBedside(Tables):
+    """The tables with the bedside readings among the observations."""
+
+    def __getattr__(self, name: str) -> DataFrame:
+        table = super().__getattr__(name)
+        if name != "observation":
+            return table
+        bedside = self.spark.read.schema(SCHEMAS[name]).parquet(table_path(self.tables_dir, BEDSIDE))
+        return table.unionByName(to_clock_schema(bedside))
+
+
 class TablesBefore(Tables):
     """The tables as an earlier delivery held them: stays admitted, diagnoses started and
     deaths recorded before `known_until`.  Other tables are whole."""

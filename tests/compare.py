@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -31,6 +32,8 @@ def _norm(v):
         return round(v, 6)
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
+    if type(v) is datetime.date:
+        return datetime.datetime(v.year, v.month, v.day)
     if hasattr(v, "item"):
         return _norm(v.item())
     return v

@@ -5,12 +5,20 @@ from __future__ import annotations
 import pytest
 from compare import diff, duck
 from conftest import data_dir
+from pyspark.sql import functions as F
 
 from cohortlab.plans import followup_sql as U
 from cohortlab.plans import jobs as J
 from cohortlab.plans import queries as Q
 from cohortlab.plans import reference_sql as R
 
+def _joined_sequences(spark, tables_dir):
+    """Lists as texts, which compare alike in both engines."""
+    lists = J.stay_event_sequences(spark, tables_dir)
+    texts = [F.when(F.size(c) > 0, F.array_join(F.col(c).cast("array<string>"), " ")).alias(c) for c in ("codes", "days")]
+    return lists.select("encounter", *texts)
+
+
 CASES = {
     "encounter_table": (Q.encounter_table, R.ENCOUNTER_TABLE_SQL),
     "unit_stays_validation": (J.unit_stays_validation, R.UNIT_STAYS_VALIDATION_SQL),
@@ -60,6 +68,10 @@ CASES = {
     "warehouse_tables_validation": (J.warehouse_tables_validation, U.WAREHOUSE_TABLES_VALIDATION_SQL),
     "recovered_visit_ids": (J.recovered_visit_ids, U.RECOVERED_VISIT_IDS_SQL),
     "baseline_characteristics": (Q.baseline_characteristics, U.BASELINE_CHARACTERISTICS_SQL),
+    "creatinine_injury_stages": (J.creatinine_injury_stages, U.CREATININE_INJURY_STAGES_SQL),
+    "measurement_drift": (J.measurement_drift, U.MEASUREMENT_DRIFT_SQL),
+    "stay_event_sequences": (_joined_sequences, U.STAY_EVENT_SEQUENCES_SQL),
+    "matched_comparison_stays": (J.matched_comparison_stays, U.MATCHED_COMPARISON_STAYS_SQL),
 }
 
 # the copy with nulls, repeated rows and repeated keys covers the queries whose rules meet them
@@ -69,6 +81,7 @@ ODD = [
     "continuous_measurement_stats", "last_categorical_measurement", "last_observation_before_discharge",
     "encounter_info", "readmission_feature_matrix", "readmission_free_curve", "measurement_day_series",
     "cohort_refresh", "warehouse_tables_validation", "recovered_visit_ids", "baseline_characteristics",
+    "creatinine_injury_stages", "measurement_drift", "stay_event_sequences", "matched_comparison_stays",
 ]
 
 
