@@ -178,8 +178,13 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
 
 
 def keep_new_lines(docs: DataFrame) -> DataFrame:
-    """`docs` without repeated lines; documents of which no word remains go, `n_chars` follows the text."""
-    left = remove_repeated_lines(docs).where(F.col("n_lines") > F.col("n_repeated") + F.col("n_near"))
+    """`docs` without repeated lines, with its own columns only.
+
+    Documents of which no word remains go, null texts among them; `n_chars` follows the text.
+    """
+    own = {name: f"own {name}" for name in ("n_lines", "n_repeated", "n_near") if name in docs.columns}
+    left = remove_repeated_lines(docs.withColumnsRenamed(own)).where(F.col("n_lines") > F.col("n_repeated") + F.col("n_near"))
+    left = left.drop("n_lines", "n_repeated", "n_near").withColumnsRenamed({new: name for name, new in own.items()})
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return left.select(docs.columns)

@@ -43,22 +43,52 @@ ALLOWED = (
 _SPAN = "array<struct<start:int,kind:int,end:int>>"
 
 
+def _running(values: Column, step, none: int) -> Column:
+    """`step` of all values up to each one, where `none` changes nothing.
+
+    Every round combines each result with the one twice as far back as before, so n values
+    take log n rounds and no array grows.
+    """
+    rounds = F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + F.lit(1.0))).cast("int"))
+
+    def double(state: Column, k: Column) -> Column:
+        back = F.slice(F.concat(F.array_repeat(F.lit(none), F.pow(F.lit(2), k).cast("int")), state), F.lit(1), F.size(state))
+        return F.zip_with(state, back, lambda a, b: step(a, b))
+
+    return F.aggregate(rounds, values, double)
+
+
 def _spans(kind: Column, found: Column, gaps: Column, kept: Column) -> Column:
     """Spans of the matches `found`, which stand between the texts `gaps`; `kept` says which count."""
+    lengths = F.transform(found, F.length)
+    ends = _running(F.zip_with(lengths, F.slice(gaps, F.lit(1), F.size(found)), lambda n, gap: n + F.length(gap)), lambda a, b: a + b, 0)
+    all_spans = F.arrays_zip(ends.alias("end"), lengths.alias("n"), kind.alias("kind"), kept.alias("kept"))
+    spans = F.transform(
+        F.filter(all_spans, lambda s: s["kept"]),
+        lambda s: F.struct((s["end"] - s["n"]).alias("start"), s["kind"].alias("kind"), s["end"].alias("end")),
+    )
+    return F.when(F.size(found) == 0, F.array().cast(_SPAN)).otherwise(spans)
 
-    def place(state: Column, i: Column) -> Column:
-        start = state["at"] + F.length(F.get(gaps, i))
-        end = start + F.length(F.get(found, i))
-        span = F.array(F.struct(start.alias("start"), F.get(kind, i).alias("kind"), end.alias("end")))
-        return F.struct(
-            end.alias("at"), F.when(F.get(kept, i), F.concat(state["spans"], span)).otherwise(state["spans"]).alias("spans")
-        )
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(_SPAN).alias("spans"))
-    steps = F.sequence(F.lit(0), F.size(found) - 1)
-    return F.when(F.size(found) == 0, F.array().cast(_SPAN)).otherwise(
-        F.aggregate(steps, start, place, lambda s: s["spans"])
-    )
+def _apart(spans: Column, taken: Column) -> Column:
+    """Those of `spans` that overlap none of `taken`.
+
+    In order of their starts, a span overlaps an earlier one if one of these ends after it
+    begins, and a later one if the next begins before it ends.
+    """
+    far = (1 << 31) - 1
+
+    def marked(array: Column, own: bool) -> Column:
+        return F.transform(array, lambda s: F.struct(s["start"].alias("start"), F.lit(own).alias("own"), s["end"].alias("end"), s["kind"].alias("kind")))
+
+    ordered = F.array_sort(F.concat(marked(taken, False), marked(spans, True)))
+    latest_end = _running(F.transform(ordered, lambda s: F.when(s["own"], -1).otherwise(s["end"])), F.greatest, -1)
+    starts = F.transform(F.reverse(ordered), lambda s: F.when(s["own"], far).otherwise(s["start"]))
+    next_start = F.reverse(_running(starts, F.least, far))
+    placed = F.arrays_zip(ordered.alias("s"), latest_end.alias("latest_end"), next_start.alias("next_start"))
+    free = F.filter(placed, lambda p: p["s"]["own"] & (p["latest_end"] <= p["s"]["start"]) & (p["next_start"] >= p["s"]["end"]))
+    kept = F.transform(free, lambda p: F.struct(p["s"]["start"].alias("start"), p["s"]["kind"].alias("kind"), p["s"]["end"].alias("end")))
+    return F.when((F.size(spans) == 0) | (F.size(taken) == 0), spans).otherwise(kept)
 
 
 def window_entropy(text: Column, window: int = WINDOW) -> Column:
@@ -70,13 +100,6 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
     def weight(count: Column) -> Column:
         return F.when(count > 1, count * F.log2(count.cast("double"))).otherwise(F.lit(0.0))
 
-    def symbol(i: Column) -> Column:
-        return F.instr(F.lit(SYMBOLS), F.substring(text, i, F.lit(1)))
-
-    def move(i: Column) -> Column:
-        leaves = F.when(i > window, symbol(i - window)).otherwise(F.lit(-1))
-        return F.struct(symbol(i).alias("enters"), leaves.alias("leaves"), (i >= window).alias("full"))
-
     def slide(state: Column, step: Column) -> Column:
         grown, shrunk = F.get(state["counts"], step["enters"]), F.get(state["counts"], step["leaves"])
         counts = F.transform(
@@ -93,8 +116,12 @@ def window_entropy(text: Column, window: int = WINDOW) -> Column:
     start = F.struct(
         F.array_repeat(F.lit(0), len(SYMBOLS) + 1).alias("counts"), F.lit(0.0).alias("total"), F.lit(0.0).alias("best")
     )
-    moves = F.transform(F.sequence(F.lit(1), F.length(text)), move)
-    return F.aggregate(moves, start, slide, lambda s: s["best"])
+    # the text is taken apart once; the characters that leave are those that enter, `window` places on
+    enters = F.transform(F.split(text, ""), lambda c: F.instr(F.lit(SYMBOLS), c))
+    leaves = F.slice(F.concat(F.array_repeat(F.lit(-1), window), enters), F.lit(1), F.length(text))
+    full = F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: i >= window)
+    moves = F.arrays_zip(enters.alias("enters"), leaves.alias("leaves"), full.alias("full"))
+    return F.when(F.length(text) < window, F.lit(0.0)).otherwise(F.aggregate(moves, start, slide, lambda s: s["best"]))
 
 
 def _entropy_kind(candidate: Column) -> Column:
@@ -151,10 +178,9 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
         _spans(F.col("random"), F.col("candidate"), F.col("candidate_gaps"), F.transform("random", F.isnotnull)).alias("random"),
     )
     base = F.concat("assign", "access", "hex")
-    added = F.filter("random", lambda r: ~F.exists("base", lambda b: (b["start"] < r["end"]) & (r["start"] < b["end"])))
     return placed.withColumn("base", base).select(
         "doc_id",
         *[F.size(k).cast("long").alias(f"n_{k}") for k in KINDS[:3]],
         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"),
-        _listed(F.concat("base", added)).alias("spans"),
+        _listed(F.concat("base", _apart(F.col("random"), F.col("base")))).alias("spans"),
     )

@@ -12,7 +12,8 @@ The rest is joined by size:
 
 The boundary is where the pairs of a set begin to outnumber its single shingles.
 A list's sets are compared by one product of their incidence matrices, cut into
-tiles, and only the links of a spanning forest leave the task: a group of n
+tiles; a list with more than LIST_SETS sets is cut into parts, which meet two by two
+in tasks of their own.  Only the links of a spanning forest leave the task: a group of n
 copies gives n - 1 rows.  Connected components of these links are the groups.
 
 A large set is entered in at most 28 lists.  Up to 135 shingles that finds every
@@ -39,6 +40,9 @@ WORDS = 5
 PERCENT = 80
 LISTS = 28
 
+#: Sets that a part of a list holds.  Longer lists are cut, and each two parts are a task.
+LIST_SETS = 8_192
+
 #: Sets and shingles in a tile of an incidence matrix.
 _TILE = 2048
 _COLUMNS = 4096
@@ -168,7 +172,7 @@ def _linked(sets: list[np.ndarray], sizes: np.ndarray) -> np.ndarray:
 
 
 def _link_lists(entries: pa.Table) -> pa.Table:
-    """Links between the sets of each list of one part of the lists."""
+    """Links between the sets of each list, or each two parts of a long list, in one part of the key space."""
     lists, ids = entries.column("list").to_numpy(), entries.column("set_id").to_numpy()
     order = np.lexsort((ids, lists))
     lists, ids = lists[order], ids[order]
@@ -227,8 +231,13 @@ def _groups(blocks: DataFrame, key: str, folder: str) -> tuple[DataFrame, DataFr
     # Shingles travel to lists of two or more different sets only.  Lists with the same
     # members find the same links, so one of them is enough.
     members = listed.groupBy("list").agg(F.count("*").alias("n"), F.bit_xor(F.xxhash64("set_id")).alias("members"))
-    shared = members.where("n > 1").groupBy("n", "members").agg(F.min("list").alias("list")).select("list")
-    entries = distinct.select("set_id", "n_shingles", "shingles").join(listed.join(shared, "list", "left_semi"), "set_id")
+    shared = members.where("n > 1").groupBy("n", "members").agg(F.min("list").alias("list")).select("list", "n")
+    cuts = F.ceil(F.col("n") / LIST_SETS)
+    own = F.pmod(F.xxhash64("set_id"), cuts)
+    others = F.when(cuts > 1, F.array_remove(F.sequence(F.lit(0).cast("long"), cuts - 1), own)).otherwise(F.array(own))
+    met = listed.join(shared, "list").select("set_id", "list", own.alias("own"), F.explode(others).alias("other"))
+    met = met.select("set_id", F.xxhash64("list", F.least("own", "other"), F.greatest("own", "other")).alias("list"))
+    entries = distinct.select("set_id", "n_shingles", "shingles").join(met, "set_id")
     links = (
         entries.withColumn("part", F.pmod(F.xxhash64("list"), F.lit(parts)))
         .groupBy("part")
