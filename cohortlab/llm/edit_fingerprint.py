@@ -26,19 +26,26 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cohortlab.llm.meetings import meetings
+from cohortlab.llm.set_join import _joined_labels, components
+from cohortlab.sources.files import run_dir, write_table
+
 SAMPLES = 128
 BANDS = 16
 ALIKE = 0.8
+#: Different fingerprints of a band that one task compares with each other or with as many others.
+BLOCK_ROWS = 4_096
 
 _STEPS_AT_ONCE = 1 << 14
 _CHARS_AT_ONCE = 4_000_000
+_FEW = 16
 
 
 @lru_cache(maxsize=64)
 def _coins(part: int) -> tuple[list, list]:
     """Multiplier of each step (its top bit is the coin), and whether the step can be sampled."""
     rng = np.random.default_rng([41, part])
-    return list(rng.integers(0, 1 << 32, _STEPS_AT_ONCE, dtype=np.uint32) | np.uint32(1)), _lowest(part)[1]
+    return (rng.integers(0, 1 << 32, _STEPS_AT_ONCE, dtype=np.uint32) | np.uint32(1)).tolist(), _lowest(part)[1]
 
 
 @lru_cache(maxsize=64)
@@ -50,6 +57,21 @@ def _lowest(part: int) -> tuple[np.ndarray, list]:
     return running[-1], (running[1:] < running[:-1]).ravel().tolist()
 
 
+def _walk_on(codes: list[int], step: int, print_: np.ndarray) -> None:
+    """The rest of one text's walk in plain numbers, from `step` on; the last code is 0."""
+    at, low = 0, (1 << 32) - 1
+    multipliers, sampled = _coins(step // _STEPS_AT_ONCE)
+    while code := codes[at]:
+        here = step % _STEPS_AT_ONCE
+        if not here:
+            multipliers, sampled = _coins(step // _STEPS_AT_ONCE)
+        if sampled[here]:
+            mixed = (code + step * 2654435761 & low) * 2246822519 & low
+            print_[step % SAMPLES] = (mixed >> 16) % 255 + 1
+        at += (code * multipliers[here] & low) >> 31
+        step += 1
+
+
 def fingerprints(texts: list[np.ndarray]) -> np.ndarray:
     """Fingerprint of each text (an array of code points), SAMPLES bytes a row; 0 where nothing was sampled."""
     out = np.zeros((len(texts), SAMPLES), np.uint8)
@@ -63,7 +85,9 @@ def fingerprints(texts: list[np.ndarray]) -> np.ndarray:
             on = flat[at] > 0
             if not on.all():
                 row, at = row[on], at[on]
-            if not len(row):
+            if len(row) <= _FEW:  # long texts walk on alone, which is faster than in step with few others
+                for i, start in zip(row, at):
+                    _walk_on(flat[start : starts[i] + len(texts[i]) + 1].tolist(), step, out[i])
                 return out
             if step % _STEPS_AT_ONCE == 0:
                 multipliers, sampled = _coins(step // _STEPS_AT_ONCE)
@@ -113,32 +137,47 @@ def _parts(texts: list[np.ndarray]) -> Iterator[slice]:
         yield slice(start, len(texts))
 
 
-def alike_documents(prints: DataFrame, least: float = ALIKE) -> DataFrame:
-    """Link documents whose fingerprints share a band and are at least `least` alike.
+def _link(entries: pa.Table) -> pa.Table:
+    """Links between the fingerprints of one band, or of two blocks of a crowded one."""
+    prints = np.frombuffer(b"".join(entries.column("fingerprint").to_pylist()), np.uint8).reshape(-1, SAMPLES)
+    ids, label = entries.column("print").to_numpy(), np.arange(len(prints))
+    for i in range(len(prints) - 1):
+        if (label[i:] == label[i]).all():
+            continue  # linked with all that follow
+        alike = i + 1 + np.flatnonzero(likeness(prints[i : i + 1], prints[i + 1 :]) >= ALIKE)
+        label = _joined_labels(label, np.full(len(alike), i), alike)
+    linked = np.flatnonzero(label != np.arange(len(label)))
+    return pa.table({"a": ids[label[linked]], "b": ids[linked]})
+
 
-    Rows: doc_id, like_id, likeness.  Each band's documents are compared with the
-    one of the smallest id among them, never with all others, so a group of n
-    copies gives fewer than n links a band.  Null ids take no part.
+def group_alike(prints: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """`prints` (doc_id, fingerprint, ...) with `like_id`, the least doc_id of the group of texts that are alike.
+
+    Fingerprints with an equal band are compared, and linked if their likeness is ALIKE or more;
+    groups are what links connect.  Equal fingerprints are one from the start.  At a likeness of
+    exactly ALIKE, a link is found with a probability of 0.95, at 0.9 with one of 0.9999.  Null
+    ids name a group only if it has no other.
     """
+    folder = run_dir(prints.sparkSession, "alike")
     width = SAMPLES // BANDS
     bands = F.transform(
         F.sequence(F.lit(0), F.lit(BANDS - 1)),
         lambda b: F.xxhash64(b, F.substring(F.col("fingerprint"), b * width + 1, F.lit(width))),
     )
-    rows = prints.where(F.col("doc_id").isNotNull()).select("doc_id", "fingerprint", F.explode(bands).alias("band"))
-    firsts = rows.groupBy("band").agg(F.min(F.struct("doc_id", "fingerprint")).alias("first"), F.count("*").alias("n"))
-    pairs = rows.join(firsts.where("n > 1").drop("n"), "band").where(F.col("doc_id") > F.col("first.doc_id"))
-    equal = F.size(
-        F.filter(
-            F.sequence(F.lit(1), F.lit(SAMPLES)),
-            lambda i: F.substring(F.col("fingerprint"), i, F.lit(1)) == F.substring(F.col("first.fingerprint"), i, F.lit(1)),
-        )
-    )
-    return (
-        pairs.select("doc_id", F.col("first.doc_id").alias("like_id"), (equal / SAMPLES).alias("likeness"))
-        .where(F.col("likeness") >= least)
-        .distinct()
+    key = F.xxhash64("fingerprint")
+    different = prints.groupBy(key.alias("print"), "fingerprint").agg(F.min("doc_id").alias("least"))
+    different = write_table(different, f"{folder}/different")
+    banded = different.select("print", F.explode(bands).alias("band"))
+    shared = banded.groupBy("band").agg(F.count("*").alias("n")).where("n > 1").select("band")
+    entries = banded.join(shared, "band", "left_semi").join(different.select("print", "fingerprint"), "print")
+    links = meetings(entries, ["band"], "print", block_rows).groupBy("band", "a", "b").applyInArrow(_link, "a long, b long")
+    named = (
+        different.join(components(links, folder), F.col("print") == F.col("node"), "left")
+        .select("print", "least", F.coalesce("component", "print").alias("component"))
     )
+    firsts = named.groupBy("component").agg(F.min("least").alias("like_id"))
+    found = named.join(firsts, "component").select("print", "like_id")
+    return prints.withColumn("print", key).join(found, "print").select(*prints.columns, F.coalesce("like_id", "doc_id").alias("like_id"))
 
 
 def compare_with_edited(docs: DataFrame, blocks: int | None = None) -> DataFrame:

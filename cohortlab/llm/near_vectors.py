@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from cohortlab.llm.meetings import meetings
 from cohortlab.llm.set_join import _joined_labels, components
 from cohortlab.sources.files import run_dir, write_table
 
@@ -186,19 +187,7 @@ def _links(distinct: DataFrame, cosine: float, recall: float, block_rows: int) -
     entries = distinct.mapInArrow(lambda batches: _entries(batches, index, width), schema)
     cell = ["label", "length", "cell"]
     entries = entries.withColumn("length", F.size("vector"))
-    crowded = entries.groupBy(*cell).agg(F.count("*").alias("n")).where(F.col("n") > block_rows)
-    blocks = F.coalesce(F.ceil(F.col("n") / block_rows), F.lit(1))
-    own = F.pmod(F.xxhash64("same"), F.col("blocks"))
-    placed = (
-        entries.join(crowded, cell, "left")
-        .withColumn("blocks", blocks)
-        .withColumn("own", own)
-        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
-        .select(
-            *cell, F.least("own", "other").alias("a"), F.greatest("own", "other").alias("b"),
-            "same", "copies", "vector", "at_home", (F.col("own") > F.col("other")).alias("second"),
-        )
-    )
+    placed = meetings(entries, cell, "same", block_rows)
     return placed.groupBy(*cell, "a", "b").applyInArrow(
         lambda table: _compare(table, width, cosine), "same long, links long, near long"
     )

@@ -25,6 +25,7 @@ from cohortlab.llm import (
     sharding,
     whitening,
 )
+from cohortlab.sources.files import run_dir, write_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
@@ -58,8 +59,14 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Edit-tolerant fingerprint of every document, compared with an edited copy's and the next document's."""
-    return edit_fingerprint.compare_with_edited(_documents(spark, tables_dir))
+    """Edit-tolerant fingerprint of every document, compared with an edited copy's and the next document's.
+
+    `like_id` is the least doc_id of the documents that are alike.
+    """
+    prints = ("fingerprint", "edited_fingerprint")
+    compared = edit_fingerprint.compare_with_edited(_documents(spark, tables_dir)).withColumns({c: F.unhex(c) for c in prints})
+    stored = write_table(compared, f"{run_dir(spark, 'fingerprints')}/compared")
+    return edit_fingerprint.group_alike(stored).withColumns({c: F.lower(F.hex(c)) for c in prints})
 
 
 def document_tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
