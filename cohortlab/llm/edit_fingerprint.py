@@ -23,7 +23,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlab.llm.meetings import meetings
@@ -139,6 +139,7 @@ def _parts(texts: list[np.ndarray]) -> Iterator[slice]:
 
 def _link(entries: pa.Table) -> pa.Table:
     """Links between the fingerprints of one band, or of two blocks of a crowded one."""
+    entries = entries.sort_by("print")  # so that the same few fingerprints are named first in all bands
     prints = np.frombuffer(b"".join(entries.column("fingerprint").to_pylist()), np.uint8).reshape(-1, SAMPLES)
     ids, label = entries.column("print").to_numpy(), np.arange(len(prints))
     for i in range(len(prints) - 1):
@@ -150,6 +151,17 @@ def _link(entries: pa.Table) -> pa.Table:
     return pa.table({"a": ids[label[linked]], "b": ids[linked]})
 
 
+def _thinned(links: DataFrame) -> DataFrame:
+    """Fewer links (a, b) that connect the same: each b is linked with its least a only, and that a with the others.
+
+    A text is linked once in each band, but mostly with the same few others.
+    """
+    least = F.min("a").over(Window.partitionBy("b"))
+    linked = links.distinct().withColumn("least", least)
+    to_least = linked.select(F.col("least").alias("a"), F.explode(F.array("a", "b")).alias("b"))
+    return to_least.where(F.col("a") != F.col("b")).distinct()
+
+
 def group_alike(prints: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """`prints` (doc_id, fingerprint, ...) with `like_id`, the least doc_id of the group of texts that are alike.
 
@@ -172,7 +184,7 @@ def group_alike(prints: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     entries = banded.join(shared, "band", "left_semi").join(different.select("print", "fingerprint"), "print")
     links = meetings(entries, ["band"], "print", block_rows).groupBy("band", "a", "b").applyInArrow(_link, "a long, b long")
     named = (
-        different.join(components(links, folder), F.col("print") == F.col("node"), "left")
+        different.join(components(_thinned(links), folder), F.col("print") == F.col("node"), "left")
         .select("print", "least", F.coalesce("component", "print").alias("component"))
     )
     firsts = named.groupBy("component").agg(F.min("least").alias("like_id"))
