@@ -61,15 +61,16 @@ def chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[Chunk]:
         start = stop
 
 
-@lru_cache(maxsize=4)
-def _powers(size: int, inverse: bool) -> np.ndarray:
-    out = np.full(size, _BASE_INVERSE if inverse else _BASE, np.uint64)
-    out[0] = 1
-    return np.multiply.accumulate(out)
+#: Powers of the base and of its inverse, as many as were needed so far; workers live long, so each stands here once.
+_powers: dict[bool, np.ndarray] = {}
 
 
 def _powers_to(size: int, inverse: bool) -> np.ndarray:
-    return _powers(1 << max(size, CHUNK_BYTES).bit_length(), inverse)[:size]
+    if inverse not in _powers or len(_powers[inverse]) < size:
+        out = np.full(1 << max(size, CHUNK_BYTES).bit_length(), _BASE_INVERSE if inverse else _BASE, np.uint64)
+        out[0] = 1
+        _powers[inverse] = np.multiply.accumulate(out, out=out)
+    return _powers[inverse][:size]
 
 
 @lru_cache(maxsize=1)
