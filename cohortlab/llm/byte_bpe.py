@@ -28,7 +28,7 @@ from pyspark.sql import types as T
 #: How a text is split before encoding: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED = 200_000
+_REMEMBERED = 50_000
 _SHORT = 64
 _NEVER = 1 << 62
 
