@@ -28,9 +28,10 @@ from pyspark.sql import types as T
 #: How a text is split before encoding: contractions, letters, digits, other signs, white space.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_REMEMBERED = 50_000
+_REMEMBERED = 200_000
 _SHORT = 64
 _NEVER = 1 << 62
+_RANKS = 1 << 30  # more than there are
 
 
 class _Memo(dict):
@@ -71,7 +72,7 @@ class ByteBPE:
         self.halves: dict[int, tuple[int, int] | None] = {}
         for rank in sorted(self.tokens):
             self._learn_merge(rank)
-        self.compatible = _Memo(self._compatible)
+        self.compatible = _Memo(lambda pair: self._compatible(divmod(pair, _RANKS)))  # one number takes less room than two
         self.pieces = _Memo(self._encode_piece, lambda piece: len(piece) <= _SHORT)
 
     def _shorter(self, token: bytes) -> int | None:
@@ -130,7 +131,7 @@ class ByteBPE:
         while place < size:
             while token is not None:
                 end = place + sizes[token]
-                if end not in dead and (not out or compatible[out[-1], token]):
+                if end not in dead and (not out or compatible[out[-1] * _RANKS + token]):
                     break
                 token = self.shorter[token]
             if token is not None:

@@ -30,10 +30,10 @@ UNKNOWN = "und"
 _CODE_POINTS = 0x110000
 _DENSE_CODES = 1 << 22
 #: Texts are worked on in smaller chunks than elsewhere: each byte takes about 50 in the arrays below.
-_CHUNK_BYTES = 1 << 20
+_CHUNK_BYTES = 1 << 19
 #: Trigrams counted at once, and cells of the table of texts and trigrams.
-_TRIGRAMS = 4096
-_CELLS = 1 << 22
+_TRIGRAMS = 2048
+_CELLS = 1 << 21
 
 
 @lru_cache(maxsize=1)
