@@ -4,8 +4,16 @@ from __future__ import annotations
 
 import contextlib
 import io
+import random
 
+import pytest
+from pyspark.ml.linalg import Vectors
+
+from cohortlab.operators import assemble as A
 from cohortlab.operators import concepts as K
+from cohortlab.operators import models as M
+from cohortlab.operators import selection as S
+from cohortlab.operators.univariate import univariate_logit_of_rows
 
 
 def _plan(df) -> str:
@@ -23,3 +31,44 @@ def test_measurement_profile_has_a_task_for_every_so_many_rows(spark):
     profile = K.measurement_row_kinds(measurement, units, task_rows=10)
     assert {tuple(r) for r in profile.collect()} == {("numeric", 40, 40, 40), ("categorical", 20, 20, 20), ("no_value", 20, 20, 20)}
     assert "hashpartitioning(visit_occurrence_id" in _plan(profile) and ", 10), REPARTITION_BY_NUM" in _plan(profile)
+
+
+def test_univariate_fits_of_rows_equal_those_of_cells(spark):
+    rnd = random.Random(8)
+    names = ["a", "twice", "holey", "readmission", "apart", "zero", "twice"]
+    rows = []
+    for e in range(500):
+        a, y = rnd.gauss(0, 1), float(rnd.random() < 0.4)
+        rows.append((e, [a + y, float(e % 3), None if e == 7 else a, y, 2 * y - 1, 0.0, 200 * a + y]))
+    table = spark.createDataFrame(rows, "encounter long, values array<double>").repartition(5)
+    want = {r["feature"]: r for r in S.univariate_logit_of_cells(S.labelled_cells_of_rows(table, names)).collect()}
+    got = {r["feature"]: r for r in univariate_logit_of_rows(table, names).collect()}
+    assert got.keys() == want.keys() and {f for f in got if got[f]["fit_ok"]} == {"a", "twice"}
+    for f in got:
+        assert [v is None for v in got[f]] == [v is None for v in want[f]]
+        assert [v for v in got[f][1:] if v is not None] == pytest.approx([v for v in want[f][1:] if v is not None], rel=1e-7)
+    assert univariate_logit_of_rows(table.limit(0), names).isEmpty() and univariate_logit_of_rows(table, ["x"] * 7).isEmpty()
+
+
+def test_forest_for_importances_leaves_its_nodes_on_the_executors(spark):
+    rows = [(e, float(e % 3 == 0), Vectors.dense([e % 3, e % 7])) for e in range(200)]
+    data = spark.createDataFrame(rows, ["encounter", "label", "features"])
+    whole, slim = M.forest(5).fit(data), M.forest(5, scores=False).fit(data)
+    assert M.importances(slim, ["a", "b"]) == M.importances(whole, ["a", "b"])
+    assert slim.trees.column_names == ["tree", "importance"]
+
+
+def test_coded_measurements_are_completed_with_zeros(spark):
+    described = "feature string, source string, statistic string, concept_id long, value_concept_id long"
+    none = spark.createDataFrame([], f"encounter long, value double, block string, {described}")
+    cells = [(1, 3.0, "count_5_6", 6), (1, 1.0, "last_5_6", 6), (2, 2.0, "count_5_7", 7), (2, 1.0, "unknown", 8)]
+    coded = spark.createDataFrame(
+        [(e, v, f, "measurement", f.split("_")[0], 5, c) for e, v, f, c in cells], f"encounter long, value double, {described}"
+    )
+    names = ["count_5_6", "count_5_7", "last_5_6", "learned"]
+    made = A.continuous_cells(none, none, coded, names)
+    assert _plan(made).count("Join") == 1  # with the descriptions; encounters are not joined with names
+    want = {(e, n): 0.0 for e in (1, 2) for n in names} | {(e, f): v for e, v, f, _ in cells if f in names}
+    rows = made.collect()
+    assert {(r["encounter"], r["feature"]): r["value"] for r in rows} == want and len(rows) == 8
+    assert {r["value_concept_id"] for r in rows if r["feature"] == "count_5_7"} == {7}
