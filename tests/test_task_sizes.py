@@ -8,9 +8,12 @@ import random
 
 import pytest
 from pyspark.ml.linalg import Vectors
+from pyspark.sql import DataFrame, Row
 
+from cohortlab.config import DEFAULT
 from cohortlab.operators import assemble as A
 from cohortlab.operators import concepts as K
+from cohortlab.operators import forest as Fo
 from cohortlab.operators import models as M
 from cohortlab.operators import selection as S
 from cohortlab.operators.univariate import univariate_logit_of_rows
@@ -72,3 +75,14 @@ def test_coded_measurements_are_completed_with_zeros(spark):
     rows = made.collect()
     assert {(r["encounter"], r["feature"]): r["value"] for r in rows} == want and len(rows) == 8
     assert {r["value_concept_id"] for r in rows if r["feature"] == "count_5_7"} == {7}
+
+
+def test_rows_of_a_forest_reach_the_driver_compressed(spark, monkeypatch):
+    rows = [(e, [0.0] * 50 + [float(e)]) for e in range(2_000)]
+    table = spark.createDataFrame(rows, "encounter long, x array<float>").repartition(3)
+    sent, collect = [], DataFrame.toArrow
+    monkeypatch.setattr(DataFrame, "toArrow", lambda df: sent.append(collect(df)) or sent[-1])
+    got = Fo._collected(table).sort_by("encounter")
+    assert list(zip(got["encounter"].to_pylist(), got["x"].to_pylist())) == rows
+    assert sum(t.nbytes for t in sent) < got.nbytes / 5
+    assert Fo._collected(table.where("encounter < 0")).column_names == ["encounter", "x"]
