@@ -86,3 +86,10 @@ def test_rows_of_a_forest_reach_the_driver_compressed(spark, monkeypatch):
     assert list(zip(got["encounter"].to_pylist(), got["x"].to_pylist())) == rows
     assert sum(t.nbytes for t in sent) < got.nbytes / 5
     assert Fo._collected(table.where("encounter < 0")).column_names == ["encounter", "x"]
+
+
+def test_logistic_fit_has_few_tasks(spark):
+    data = spark.range(100).withColumnRenamed("id", "encounter").repartition(20)
+    settings = DEFAULT.with_(partition_rows=5, logistic_partition_rows=40)
+    assert M.rows_for(M.logistic(100), data, 100, settings).rdd.getNumPartitions() == 3
+    assert M.rows_for(M.neural(1), data, 100, settings).rdd.getNumPartitions() == 20
