@@ -93,3 +93,18 @@ def test_logistic_fit_has_few_tasks(spark):
     settings = DEFAULT.with_(partition_rows=5, logistic_partition_rows=40)
     assert M.rows_for(M.logistic(100), data, 100, settings).rdd.getNumPartitions() == 3
     assert M.rows_for(M.neural(1), data, 100, settings).rdd.getNumPartitions() == 20
+
+
+def test_feature_rows_are_completed_without_sorting_cells(spark):
+    info = spark.createDataFrame([(e, e, None, 1) for e in range(5)], "encounter long, person_id long, careunit string, readmission int")
+    people = spark.createDataFrame([(e, "age", 50.0) for e in range(4)], "person_id long, feature string, value double")
+    cells = "encounter long, feature string, value double"
+    nan = float("nan")
+    measured = spark.createDataFrame([(0, "m", 5.0), (0, "m", None), (1, "m", nan), (1, "m", 7.0), (2, "m", nan)], cells)
+    counted = spark.createDataFrame([(0, "c", 2.0), (1, "c", None)], cells)
+    state = [Row(feature="c", block="categorical", mean=None, std=None), Row(feature="m", block="continuous", mean=3.0, std=2.0)]
+    rows = A.feature_rows(info, people, measured, counted, state)
+    assert "array_sort" not in _plan(rows)
+    got = {r["encounter"]: r["values"] for r in rows.collect()}
+    assert got.keys() == {0, 1, 2, 3} and got[0] == [2.0, 0.0] and got[1] == [0.0, 2.0] and got[3] == [0.0, 0.0]
+    assert got[2][0] == 0.0 and got[2][1] != got[2][1]
