@@ -4,17 +4,23 @@ from __future__ import annotations
 
 import contextlib
 import io
+import pickle
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
+from pyspark import RDD
 from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
 
 from cohortlab.config import DEFAULT
 from cohortlab.operators import assemble as A
 from cohortlab.operators import concepts as K
 from cohortlab.operators import forest as Fo
 from cohortlab.operators import models as M
+from cohortlab.operators import network as N
 from cohortlab.operators import selection as S
 from cohortlab.operators.univariate import univariate_logit_of_rows
 
@@ -108,3 +114,36 @@ def test_feature_rows_are_completed_without_sorting_cells(spark):
     got = {r["encounter"]: r["values"] for r in rows.collect()}
     assert got.keys() == {0, 1, 2, 3} and got[0] == [2.0, 0.0] and got[1] == [0.0, 2.0] and got[3] == [0.0, 0.0]
     assert got[2][0] == 0.0 and got[2][1] != got[2][1]
+
+
+def test_network_passes_are_averaged_on_the_executors(spark, monkeypatch):
+    rnd = random.Random(9)
+    rows = [(float(rnd.random() < 0.4), Vectors.dense([rnd.gauss(0, 1), rnd.gauss(0, 1)])) for _ in range(150)]
+    data = spark.createDataFrame(rows, ["label", "features"]).repartition(5).persist()
+    network = M.neural(2, hidden=(20, 30), epochs=6)
+    parts: dict[int, list] = {}
+    for r in data.withColumn("part", F.spark_partition_id()).collect():
+        parts.setdefault(r["part"], []).append((r["features"].toArray(), r["label"]))
+
+    sent = []
+    for kind in (RDD, type(data)):
+        collect = kind.collect
+        monkeypatch.setattr(kind, "collect", lambda it, collect=collect: sent.append(collect(it)) or sent[-1])
+    weights = network.fit(data).weights
+    assert len(pickle.dumps(sent)) < 2 * weights.nbytes  # the weights once, not after each of the passes
+
+    flat = N.first_weights(network.sizes, network.seed)
+    state = np.concatenate([flat, np.zeros(2 * len(flat) + 1, np.float32)])
+    for epoch in range(6):
+        packed = [
+            {"part": p, "x": np.array([x for x, _ in own], np.float32).tobytes(), "y": np.array([y for _, y in own], np.float32).tobytes()}
+            for p, own in parts.items()
+        ]
+        batch = pa.RecordBatch.from_pylist([row | {"state": state.tobytes()} for row in packed])
+        after = [np.frombuffer(b["state"][0].as_py(), np.float32) for b in network._passes(range(epoch, epoch + 1))([batch])]
+        total = np.sum(after, axis=0, dtype=float)
+        assert total[-1] == 150
+        state = (total[:-1] / total[-1]).astype(np.float32)
+    assert weights == pytest.approx(state[: len(flat)], abs=1e-5) and np.abs(weights - flat).max() > 1e-3
+    data.unpersist()
+    assert (network.fit(data.limit(0)).weights == flat).all()
